@@ -24,32 +24,32 @@ def ordered_position(df: DataFrame, key: list[str], order: list[str], bucket: st
     Rows are numbered inside each ``(key, bucket)`` and shifted by the row
     count of the key's earlier buckets.
     """
-    local = df.withColumn("_local", F.row_number().over(
+    local = df.withColumn("__local", F.row_number().over(
         Window.partitionBy(*key, bucket).orderBy(*_cols(order))))
     before = Window.partitionBy(*key).orderBy(bucket).rowsBetween(Window.unboundedPreceding, -1)
     offsets = (df.groupBy(*key, bucket).count()
-               .withColumn("_offset", F.coalesce(F.sum("count").over(before), F.lit(0)))
+               .withColumn("__offset", F.coalesce(F.sum("count").over(before), F.lit(0)))
                .drop("count"))
     return (local.join(offsets, [*key, bucket])
-            .withColumn(name, (F.col("_offset") + F.col("_local")).cast("bigint"))
-            .drop("_local", "_offset"))
+            .withColumn(name, (F.col("__offset") + F.col("__local")).cast("bigint"))
+            .drop("__local", "__offset"))
 
 
 def previous_value(df: DataFrame, key: list[str], order: list[str], bucket: str,
                    value: str, name: str) -> DataFrame:
     """Add ``name``: ``value`` of the previous row within ``key`` in ``order`` (NULL for the first)."""
     w = Window.partitionBy(*key, bucket).orderBy(*_cols(order))
-    order_struct = F.struct(*_cols(order))
+    order_key = F.struct(*_cols(order))
     last_of_bucket = (df.groupBy(*key, bucket)
-                      .agg(F.max_by(F.col(value), order_struct).alias("_last"))
-                      .withColumn("_carry", F.lag("_last").over(
+                      .agg(F.max_by(F.col(value), order_key).alias("__last"))
+                      .withColumn("__carry", F.lag("__last").over(
                           Window.partitionBy(*key).orderBy(bucket)))
-                      .drop("_last"))
-    return (df.withColumn("_prev", F.lag(value).over(w))
-            .withColumn("_first", F.row_number().over(w) == 1)
+                      .drop("__last"))
+    return (df.withColumn("__lag", F.lag(value).over(w))
+            .withColumn("__first", F.row_number().over(w) == 1)
             .join(last_of_bucket, [*key, bucket])
-            .withColumn(name, F.when(F.col("_first"), F.col("_carry")).otherwise(F.col("_prev")))
-            .drop("_prev", "_first", "_carry"))
+            .withColumn(name, F.when(F.col("__first"), F.col("__carry")).otherwise(F.col("__lag")))
+            .drop("__lag", "__first", "__carry"))
 
 
 def last_non_null(df: DataFrame, key: list[str], order: list[str], bucket: str,
@@ -60,17 +60,17 @@ def last_non_null(df: DataFrame, key: list[str], order: list[str], bucket: str,
     order_struct = F.struct(*_cols(order))
     carry = (df.filter(F.col(value).isNotNull())
              .groupBy(*key, bucket)
-             .agg(F.max_by(F.col(value), order_struct).alias("_last")))
+             .agg(F.max_by(F.col(value), order_struct).alias("__last")))
     carry = (df.select(*key, bucket).distinct()
              .join(carry, [*key, bucket], "left")
-             .withColumn("_carry", F.last("_last", ignorenulls=True).over(
+             .withColumn("__carry", F.last("__last", ignorenulls=True).over(
                  Window.partitionBy(*key).orderBy(bucket)
                  .rowsBetween(Window.unboundedPreceding, -1)))
-             .drop("_last"))
-    return (df.withColumn("_within", F.last(value, ignorenulls=True).over(w))
+             .drop("__last"))
+    return (df.withColumn("__within", F.last(value, ignorenulls=True).over(w))
             .join(carry, [*key, bucket])
-            .withColumn(name, F.coalesce(F.col("_within"), F.col("_carry")))
-            .drop("_within", "_carry"))
+            .withColumn(name, F.coalesce(F.col("__within"), F.col("__carry")))
+            .drop("__within", "__carry"))
 
 
 def trailing_arrays(df: DataFrame, key: list[str], position: str, value: str, length: int,
@@ -87,15 +87,15 @@ def trailing_arrays(df: DataFrame, key: list[str], position: str, value: str, le
     if chunk_rows <= length:
         raise ValueError("chunk_rows must exceed the window length")
     p0 = F.col(position) - 1
-    own = df.withColumn("_chunk", F.floor(p0 / chunk_rows)).withColumn("_ctx", F.lit(False))
+    own = df.withColumn("__chunk", F.floor(p0 / chunk_rows)).withColumn("__ctx", F.lit(False))
     context = (df.filter(F.pmod(p0, chunk_rows) >= chunk_rows - length)
-               .withColumn("_chunk", F.floor(p0 / chunk_rows) + 1)
-               .withColumn("_ctx", F.lit(True)))
-    w = (Window.partitionBy(*key, "_chunk").orderBy(position).rowsBetween(-length, -1))
+               .withColumn("__chunk", F.floor(p0 / chunk_rows) + 1)
+               .withColumn("__ctx", F.lit(True)))
+    w = (Window.partitionBy(*key, "__chunk").orderBy(position).rowsBetween(-length, -1))
     return (own.unionByName(context)
             .withColumn(name, F.collect_list(value).over(w))
-            .filter(~F.col("_ctx"))
-            .drop("_chunk", "_ctx"))
+            .filter(~F.col("__ctx"))
+            .drop("__chunk", "__ctx"))
 
 
 def order_struct(*names: str) -> Column:

@@ -42,13 +42,16 @@ def sliding_sequences(series: DataFrame, lookback: int = DAILY_LOOKBACK,
 
 def intraday_sequences(changes: DataFrame, lookback: int = INTRADAY_LOOKBACK,
                        chunk_rows: int = 8192) -> DataFrame:
-    """Windows over the price-change series: the previous ``lookback`` prices and the current one."""
+    """Windows over the price-change series: the previous ``lookback`` prices and the current one.
+
+    ``pos`` is the target's 1-based position in its symbol's change series.
+    """
     series = (changes.select("seq", "symbol", "time", "trading_date",
                              F.col("price").cast("double").alias("y")))
-    numbered = ordered_position(series, ["symbol"], ["time", "seq"], "trading_date", name="_pos")
-    windows = trailing_arrays(numbered, ["symbol"], "_pos", "y", lookback, "x", chunk_rows)
+    numbered = ordered_position(series, ["symbol"], ["time", "seq"], "trading_date", name="pos")
+    windows = trailing_arrays(numbered, ["symbol"], "pos", "y", lookback, "x", chunk_rows)
     return (windows.filter(F.size("x") == lookback)
-            .select("seq", "symbol", "time", "trading_date", "x", "y"))
+            .select("seq", "symbol", "time", "trading_date", "x", "y", "pos"))
 
 
 def last_sequence(series: DataFrame, lookback: int = DAILY_LOOKBACK,
