@@ -96,3 +96,116 @@ def market_overview_json(spark, base, as_of=AS_OF, n=5):
 def market_session_labels(spark, base):
     """Every tick's local date and market status."""
     return M.market_session_labels(ticks(spark, base))
+
+
+# Reference SQL (DuckDB dialect, UTC session) stating what the jobs above return
+# over tables registered under their names.  Tests compare each job with it.
+
+_LOCAL = "CAST(time AT TIME ZONE 'Africa/Nairobi' AS DATE)"
+
+DAILY_BARS_SQL = f"""
+SELECT symbol, {_LOCAL} AS trading_date,
+       arg_max_null(latest_price, (time, seq)) AS close_price,
+       max(high) AS daily_high, min(low) AS daily_low,
+       CAST(sum(volume) AS BIGINT) AS daily_volume, count(*) AS ticks
+FROM ticks
+WHERE time >= TIMESTAMPTZ '2025-05-05 00:00:00+00' - INTERVAL 120 DAY
+GROUP BY ALL
+"""
+
+ELIGIBLE_SYMBOLS_SQL = f"""
+SELECT symbol, count(*) AS days FROM ({DAILY_BARS_SQL}) GROUP BY symbol HAVING count(*) >= 45
+"""
+
+TOP_BY_LAST_VOLUME_SQL = f"""
+WITH last AS (
+  SELECT symbol, arg_max(daily_volume, trading_date) AS last_volume, max(trading_date) AS last_date
+  FROM ({DAILY_BARS_SQL}) WHERE daily_volume IS NOT NULL GROUP BY symbol)
+SELECT CAST(row_number() OVER (ORDER BY last_volume DESC, symbol) AS INT) AS rank,
+       symbol, last_volume, last_date
+FROM last QUALIFY rank <= 10
+"""
+
+CURRENT_PRICE_SQL = f"""
+SELECT symbol, max(trading_date) AS trading_date, arg_max(close_price, trading_date) AS price
+FROM ({DAILY_BARS_SQL}) WHERE close_price IS NOT NULL GROUP BY symbol
+"""
+
+NEXT_TRADING_DAY_SQL = f"""
+SELECT symbol, last_date,
+       CAST(last_date + CASE isodow(last_date) WHEN 5 THEN 3 WHEN 6 THEN 2 ELSE 1 END AS DATE)
+         AS target_date
+FROM (SELECT symbol, max(trading_date) AS last_date FROM ({DAILY_BARS_SQL})
+      WHERE close_price IS NOT NULL GROUP BY symbol)
+"""
+
+DAILY_AVERAGES_SQL = f"""
+SELECT symbol, {_LOCAL} AS trading_date, avg(CAST(latest_price AS DOUBLE)) AS avg_price,
+       avg(CAST(volume AS DOUBLE)) AS avg_volume, count(*) AS ticks
+FROM ticks
+WHERE time >= TIMESTAMPTZ '2025-05-05 00:00:00+00' - INTERVAL 30 DAY
+  AND time < TIMESTAMPTZ '2025-05-05 00:00:00+00'
+GROUP BY ALL
+"""
+
+MISSING_TRADING_DAYS_SQL = f"""
+WITH bars AS ({DAILY_BARS_SQL}),
+span AS (SELECT symbol, min(trading_date) AS f, max(trading_date) AS l FROM bars GROUP BY symbol),
+days AS (SELECT symbol, CAST(unnest(generate_series(f, l, INTERVAL 1 DAY)) AS DATE) AS trading_date
+         FROM span)
+SELECT symbol, trading_date FROM days
+WHERE isodow(trading_date) <= 5
+  AND trading_date NOT IN (SELECT holiday_date FROM holidays)
+  AND (symbol, trading_date) NOT IN (SELECT (symbol, trading_date) FROM bars)
+"""
+
+LATEST_QUOTES_SQL = """
+SELECT symbol, time, name, latest_price, prev_close, change_abs, change_pct, change_direction,
+       high, low, avg_price, volume, trade_time, seq, trading_date
+FROM ticks QUALIFY row_number() OVER (PARTITION BY symbol ORDER BY time DESC, seq DESC) = 1
+"""
+
+SYMBOL_QUOTE_SQL = """
+SELECT symbol, time, name, latest_price, change_pct, change_direction, volume, seq
+FROM ticks WHERE symbol = upper(trim('mvx '))
+ORDER BY time DESC, seq DESC LIMIT 1
+"""
+
+SYMBOL_HISTORY_SQL = """
+SELECT row_number() OVER (ORDER BY time, seq) AS ord, time, symbol, latest_price, high, low,
+       volume, seq
+FROM ticks
+WHERE symbol = upper(trim('mvx')) AND time >= TIMESTAMPTZ '2025-05-05 00:00:00+00' - INTERVAL 7 DAY
+"""
+
+MARKET_SUMMARY_SQL = f"""
+SELECT count(*) AS symbols, count(*) FILTER (change_direction = 'UP') AS gainers,
+       count(*) FILTER (change_direction = 'DOWN') AS losers,
+       count(*) FILTER (change_direction = 'NEUTRAL') AS unchanged,
+       CAST(sum(volume) AS BIGINT) AS total_volume, avg(CAST(change_pct AS DOUBLE)) AS avg_change_pct
+FROM ({LATEST_QUOTES_SQL})
+"""
+
+
+def _movers_sql(order: str) -> str:
+    return f"""
+SELECT CAST(row_number() OVER (ORDER BY {order}, symbol) AS INT) AS rank, symbol, name,
+       latest_price AS price, change_pct, volume
+FROM ({LATEST_QUOTES_SQL}) QUALIFY rank <= 5
+"""
+
+
+TOP_GAINERS_SQL = _movers_sql("change_pct DESC NULLS LAST")
+TOP_LOSERS_SQL = _movers_sql("change_pct ASC NULLS LAST")
+MOST_ACTIVE_SQL = _movers_sql("volume DESC NULLS LAST")
+
+MARKET_SESSION_LABELS_SQL = """
+SELECT seq, CAST(time AT TIME ZONE 'Africa/Nairobi' AS DATE) AS local_date,
+  CASE WHEN isodow(time AT TIME ZONE 'Africa/Nairobi') > 5 THEN 'closed'
+       WHEN hour(time AT TIME ZONE 'Africa/Nairobi') * 60 + minute(time AT TIME ZONE 'Africa/Nairobi')
+            BETWEEN 540 AND 569 THEN 'pre-open'
+       WHEN hour(time AT TIME ZONE 'Africa/Nairobi') * 60 + minute(time AT TIME ZONE 'Africa/Nairobi')
+            BETWEEN 570 AND 900 THEN 'open'
+       ELSE 'closed' END AS status
+FROM ticks
+"""
