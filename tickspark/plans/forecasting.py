@@ -14,6 +14,7 @@ from tickspark.operators import evaluate as E
 from tickspark.operators import predictions as P
 from tickspark.operators import windows as W
 from tickspark.operators.forecast import jobs as J
+from tickspark.plans import market as market_sql
 from tickspark.plans.defaults import AS_OF, DAYS_BACK, RUN_DATE
 from tickspark.plans.market import bars_of, ticks
 from tickspark.plans.series import changes_of, close_series_of, split_windows
@@ -242,3 +243,23 @@ def intraday_study(spark, base):
     sizes = W.split_summary(split, C.daily_last_price(changes), changes).select(
         "symbol", "seq_train", "daily_train")
     return E.metrics_table(eod, sizes)
+
+
+# Reference SQL (DuckDB dialect) for the model-table jobs; tests compare them.
+
+MODELS_TO_TRAIN_SQL = f"""
+WITH e AS ({market_sql.ELIGIBLE_SYMBOLS_SQL}),
+w AS (SELECT symbol, unnest(['lstm', 'rnn', 'prophet']) AS model FROM e)
+SELECT symbol, model FROM w
+WHERE (symbol, model) NOT IN (SELECT (symbol, model) FROM fitted_models WHERE status = 'ok')
+"""
+
+TRAINING_HISTORY_SQL = """
+SELECT symbol, model, h.epoch AS epoch, h.loss AS loss, h.val_loss AS val_loss
+FROM (SELECT symbol, model, unnest(history) AS h FROM fitted_models)
+"""
+
+RUN_SUMMARY_SQL = """
+SELECT count(*) AS processed, CAST(sum(ok) AS BIGINT) AS successful, count(*) - sum(ok) AS failed
+FROM (SELECT symbol, max(CAST(status = 'ok' AS INT)) AS ok FROM fitted_models GROUP BY symbol)
+"""

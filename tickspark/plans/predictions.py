@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tickspark.operators import predictions as P
 from tickspark.plans.defaults import RUN_DATE, SERVED_SYMBOL
+from tickspark.plans import market
 from tickspark.plans.market import bars_of, ticks
 from tickspark.sources import board as B
 from tickspark.sources.tables import read_table
@@ -69,3 +70,116 @@ def board_with_predictions(spark, base, today=RUN_DATE, days=7):
     return (keyed.join(fresh, "lookup_key", "left")
             .select("page_id", "row_pos", "lookup_key", "prediction",
                     P.display_text("prediction").alias("prediction_text")))
+
+
+# Reference SQL (DuckDB dialect) for the jobs above; tests compare them.
+
+
+def _nan_null(expr: str) -> str:
+    # NaN test through the text form: DuckDB's isnan misses some stored NaN payloads.
+    return f"CASE WHEN CAST({expr} AS VARCHAR) IN ('nan', '-nan') THEN NULL ELSE {expr} END"
+
+
+LATEST_PREDICTIONS_SQL = """
+SELECT symbol, trading_date, current_price, predicted_close, ensemble_pred, ensemble_confidence, signal,
+       model_version, prediction_time
+FROM predictions
+QUALIFY row_number() OVER (PARTITION BY symbol ORDER BY prediction_time DESC, trading_date DESC) = 1
+"""
+
+FRESH_PREDICTIONS_SQL = """
+SELECT symbol, trading_date, prediction_time,
+       coalesce(nullif(predicted_close, 0), nullif(ensemble_pred, 0)) AS price, signal
+FROM predictions WHERE trading_date >= DATE '2025-05-05' - INTERVAL 7 DAY
+QUALIFY row_number() OVER (PARTITION BY symbol ORDER BY trading_date DESC, prediction_time DESC) = 1
+"""
+
+HIGH_CONFIDENCE_SIGNALS_SQL = f"""
+SELECT symbol, trading_date, signal, ensemble_confidence, predicted_close, current_price
+FROM ({LATEST_PREDICTIONS_SQL}) WHERE ensemble_confidence > 0.7 AND signal IN ('BUY', 'SELL')
+"""
+
+PREDICTION_HISTORY_SQL = """
+SELECT CAST(row_number() OVER (ORDER BY prediction_time DESC, trading_date DESC) AS INT) AS rank,
+       symbol, trading_date, prediction_time, predicted_close, signal
+FROM predictions WHERE symbol = upper(trim('mvx')) QUALIFY rank <= 100
+"""
+
+_LATEST_RUNS = f"""
+SELECT symbol, model, trading_date, run_at, {_nan_null('prediction')} AS prediction,
+       {_nan_null('confidence')} AS confidence
+FROM (SELECT DISTINCT ON (symbol, model, run_at, trading_date) * FROM forecasts)
+QUALIFY run_at = max(run_at) OVER (PARTITION BY symbol, trading_date)
+"""
+
+_BLEND = f"""
+SELECT symbol, trading_date, run_at,
+  max(prediction) FILTER (model = 'lstm') AS lstm_pred, max(prediction) FILTER (model = 'rnn') AS rnn_pred,
+  max(prediction) FILTER (model = 'prophet') AS prophet_pred,
+  max(confidence) FILTER (model = 'lstm') AS lstm_confidence,
+  max(confidence) FILTER (model = 'rnn') AS rnn_confidence,
+  max(confidence) FILTER (model = 'prophet') AS prophet_confidence,
+  sum(prediction * confidence) FILTER (prediction <> 0 AND confidence <> 0)
+    / nullif(sum(confidence) FILTER (prediction <> 0 AND confidence <> 0), 0) AS ensemble_pred,
+  nullif(sum(confidence) FILTER (prediction <> 0 AND confidence <> 0), 0) / 3 AS ensemble_confidence
+FROM ({_LATEST_RUNS}) GROUP BY symbol, trading_date, run_at
+"""
+
+ENSEMBLE_FORECASTS_SQL = _BLEND
+
+SIGNAL_FROM_FORECAST_SQL = """
+WITH c AS (SELECT symbol, trading_date, signal AS stored,
+                  CASE WHEN predicted_close <> 0 AND current_price <> 0
+                       THEN (CAST(predicted_close AS DOUBLE) - CAST(current_price AS DOUBLE))
+                            / CAST(current_price AS DOUBLE) * 100 END AS change
+           FROM predictions)
+SELECT symbol, trading_date, change,
+       CASE WHEN change > 1 THEN 'BUY' WHEN change < -1 THEN 'SELL' ELSE 'HOLD' END AS signal,
+       coalesce(stored = (CASE WHEN change > 1 THEN 'BUY' WHEN change < -1 THEN 'SELL' ELSE 'HOLD' END), false)
+         AS agrees
+FROM c
+"""
+
+PUBLISH_PREDICTIONS_SQL = f"""
+WITH b AS ({_BLEND}),
+p AS (SELECT b.*, (SELECT arg_max(t.latest_price, (t.time, t.seq)) FROM ticks t
+                   WHERE t.symbol = b.symbol AND t.trading_date <= b.trading_date
+                     AND t.latest_price IS NOT NULL) AS cp FROM b),
+n AS (SELECT symbol, trading_date, CAST(cp AS DECIMAL(12,4)) AS current_price,
+        CAST(lstm_pred AS DECIMAL(12,4)) AS lstm_pred, CAST(rnn_pred AS DECIMAL(12,4)) AS rnn_pred,
+        CAST(prophet_pred AS DECIMAL(12,4)) AS prophet_pred,
+        CAST(ensemble_pred AS DECIMAL(12,4)) AS ensemble_pred,
+        CAST(ensemble_pred AS DECIMAL(12,4)) AS predicted_close,
+        CAST(lstm_confidence AS DECIMAL(5,4)) AS lstm_confidence,
+        CAST(rnn_confidence AS DECIMAL(5,4)) AS rnn_confidence,
+        CAST(prophet_confidence AS DECIMAL(5,4)) AS prophet_confidence,
+        CAST(ensemble_confidence AS DECIMAL(5,4)) AS ensemble_confidence,
+        CASE WHEN ensemble_pred <> 0 AND cp <> 0 AND (ensemble_pred - cp) / cp * 100 > 1 THEN 'BUY'
+             WHEN ensemble_pred <> 0 AND cp <> 0 AND (ensemble_pred - cp) / cp * 100 < -1 THEN 'SELL'
+             ELSE 'HOLD' END AS signal,
+        run_at AS prediction_time
+      FROM p),
+o AS (SELECT DISTINCT ON (symbol, trading_date) * FROM predictions)
+SELECT n.symbol, n.trading_date, n.current_price, n.lstm_pred, n.rnn_pred, n.prophet_pred, n.ensemble_pred,
+       n.predicted_close, n.lstm_confidence, n.rnn_confidence, n.prophet_confidence, n.ensemble_confidence,
+       n.signal, CASE WHEN o.symbol IS NULL THEN 'v1.0' ELSE o.model_version END AS model_version,
+       n.prediction_time
+FROM n LEFT JOIN o USING (symbol, trading_date)
+UNION ALL
+SELECT o.symbol, o.trading_date, o.current_price, o.lstm_pred, o.rnn_pred, o.prophet_pred, o.ensemble_pred,
+       o.predicted_close, o.lstm_confidence, o.rnn_confidence, o.prophet_confidence, o.ensemble_confidence,
+       o.signal, o.model_version, o.prediction_time
+FROM o ANTI JOIN n USING (symbol, trading_date)
+"""
+
+FORECAST_OVERLAY_SQL = f"""
+WITH bars AS (SELECT * FROM ({market.DAILY_BARS_SQL}) WHERE close_price IS NOT NULL),
+f AS (SELECT symbol, model, arg_max_null({_nan_null('prediction')}, run_at) AS value
+      FROM forecasts GROUP BY symbol, model),
+last AS (SELECT symbol, max(trading_date) AS d FROM bars GROUP BY symbol),
+pts AS (SELECT f.symbol, f.model AS series, CAST(last.d + 1 AS DATE) AS date, f.value
+        FROM f JOIN last USING (symbol) WHERE f.value IS NOT NULL)
+SELECT symbol, 'close' AS series, trading_date AS date, CAST(close_price AS DOUBLE) AS value
+FROM bars WHERE symbol IN (SELECT symbol FROM pts)
+UNION ALL SELECT * FROM pts
+"""
