@@ -19,7 +19,7 @@ from tickspark.plans.defaults import AS_OF, DAYS_BACK, RUN_DATE
 from tickspark.plans.market import bars_of, ticks
 from tickspark.plans.series import changes_of, close_series_of, split_windows
 from tickspark.schemas import MODEL_ORDER, MODELS
-from tickspark.session import checkpoint_dir
+from tickspark.session import materialize
 from tickspark.sources import exports as X
 from tickspark.sources import sinks
 from tickspark.sources.tables import read_table
@@ -27,18 +27,6 @@ from tickspark.sources.tables import read_table
 MODEL_COLUMNS = ["symbol", "model", "weights", "scale_min", "scale_max", "history", "status", "error"]
 
 
-def materialize(df: DataFrame) -> DataFrame:
-    """Compute ``df`` once for several consumers.
-
-    With a shared checkpoint folder configured the result is checkpointed
-    (lineage cut, survives executor loss); otherwise it is persisted, and lost
-    partitions are recomputed from lineage.
-    """
-    if checkpoint_dir(df.sparkSession):
-        return df.checkpoint(eager=True)
-    return df.persist()
-
-
 def stored(spark: SparkSession, base: str) -> DataFrame:
     return J.stored_models(read_table(spark, base, "fitted_models"))
 
