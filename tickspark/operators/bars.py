@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickspark.functions import local_date, next_weekday
-from tickspark.operators.sequential import order_struct
+from tickspark.operators.sequential import time_seq_key
 from tickspark.session import EXCHANGE_TZ
 
 BAR_COLUMNS = ["symbol", "trading_date", "close_price", "daily_high", "daily_low",
@@ -52,7 +52,7 @@ def daily_bars(ticks: DataFrame, as_of, days_back: int = 90, symbol: str | None
     return (src.select("symbol", "time", "seq", "latest_price", "high", "low", "volume")
             .withColumn("trading_date", local_date("time", tz))
             .groupBy("symbol", "trading_date")
-            .agg(F.max_by("latest_price", order_struct("time", "seq")).alias("close_price"),
+            .agg(F.max_by("latest_price", time_seq_key()).alias("close_price"),
                  F.max("high").alias("daily_high"),
                  F.min("low").alias("daily_low"),
                  F.sum("volume").cast("bigint").alias("daily_volume"),

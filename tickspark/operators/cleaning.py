@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from tickspark.functions import local_date
 from tickspark.operators.sequential import (
-    last_non_null, order_struct, ordered_position, previous_value,
+    last_non_null, ordered_position, previous_value, time_seq_key,
 )
 from tickspark.schemas import PRICE, PRICE_COLUMNS, TICK_COLUMNS
 from tickspark.session import EXCHANGE_TZ
@@ -53,15 +53,15 @@ def daily_last_price(changes: DataFrame) -> DataFrame:
     """Per symbol and UTC date of ``time``: the last price-change row's price and time."""
     return (changes.withColumn("date", F.to_date("time"))
             .groupBy("symbol", "date")
-            .agg(F.max_by("price", order_struct("time", "seq")).alias("price"),
+            .agg(F.max_by("price", time_seq_key()).alias("price"),
                  F.max("time").alias("time")))
 
 
 def latest_session_change(changes: DataFrame) -> DataFrame:
     """For each symbol's own latest trading date: first and last price and % change."""
     per_day = (changes.groupBy("symbol", "trading_date")
-               .agg(F.min_by("price", order_struct("time", "seq")).alias("first_price"),
-                    F.max_by("price", order_struct("time", "seq")).alias("last_price")))
+               .agg(F.min_by("price", time_seq_key()).alias("first_price"),
+                    F.max_by("price", time_seq_key()).alias("last_price")))
     latest = (per_day.groupBy("symbol")
               .agg(F.max_by(F.struct("trading_date", "first_price", "last_price"),
                             "trading_date").alias("r"))

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickspark.functions import model_confidence, nan_to_null
-from tickspark.operators.sequential import order_struct
+from tickspark.operators.sequential import time_seq_key
 from tickspark.schemas import MODEL_ORDER
 
 METRICS = ["RMSE", "MAE", "MAPE", "R2"]
@@ -21,12 +21,11 @@ BASELINE = "prophet"
 
 def eod_predictions(scored: DataFrame) -> DataFrame:
     """Per (symbol, model, trading_date): actual and forecast of the row with the greatest (time, seq)."""
-    last = F.max_by(F.struct("time", "actual", nan_to_null("predicted").alias("predicted")),
-                    order_struct("time", "seq"))
-    return (scored.groupBy("symbol", "model", "trading_date").agg(last.alias("r"))
-            .select("symbol", "model", "trading_date", F.col("r.time").alias("time"),
-                    nan_to_null("r.actual").alias("eod_actual"),
-                    F.col("r.predicted").alias("eod_predicted")))
+    key = time_seq_key()
+    return (scored.groupBy("symbol", "model", "trading_date")
+            .agg(F.max("time").alias("time"),
+                 F.max_by(nan_to_null("actual"), key).alias("eod_actual"),
+                 F.max_by(nan_to_null("predicted"), key).alias("eod_predicted")))
 
 
 def as_scored(eod: DataFrame) -> DataFrame:

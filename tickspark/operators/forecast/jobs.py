@@ -13,7 +13,6 @@ from __future__ import annotations
 
 import json
 import traceback
-from functools import partial
 
 import numpy as np
 import pandas as pd
@@ -99,7 +98,10 @@ def fit_daily_network(series: DataFrame, symbols: DataFrame, cell: str = "lstm",
     cfg = cfg or daily_config(cell)
     data = daily_training_windows(series.join(symbols.select("symbol"), "symbol", "left_semi"),
                                   cfg.lookback, test_size)
-    return data.groupBy("symbol").applyInPandas(partial(_fit_daily_group, cfg, cell), MODELS)
+    def fit_group(pdf: pd.DataFrame) -> pd.DataFrame:
+        return _fit_daily_group(cfg, cell, pdf)
+
+    return data.groupBy("symbol").applyInPandas(fit_group, MODELS)
 
 
 # ---------------------------------------------------------------- intraday network
@@ -166,7 +168,7 @@ def fit_intraday_network(split_windows: DataFrame, cfg: nets.NetConfig = INTRADA
     schema = T.StructType(MODELS.fields + [T.StructField("n", T.LongType())])
     per_chunk = (chunked.select("symbol", "_chunk", "pos", "xs", "ys", "lo", "hi")
                  .groupBy("symbol", "_chunk")
-                 .applyInPandas(partial(_fit_chunk_group, cfg, val_share), schema))
+                 .applyInPandas(lambda pdf: _fit_chunk_group(cfg, val_share, pdf), schema))
     return average_chunks(per_chunk)
 
 
@@ -193,7 +195,7 @@ def _fit_additive_group(cfg: additive.AdditiveConfig, pdf: pd.DataFrame) -> pd.D
 def fit_additive_model(train_rows: DataFrame, cfg: additive.AdditiveConfig = ADDITIVE) -> DataFrame:
     """One additive model per symbol on ``(symbol, date, value)`` training rows (two or more)."""
     return (train_rows.select("symbol", "date", F.col("value").cast("double").alias("value"))
-            .groupBy("symbol").applyInPandas(partial(_fit_additive_group, cfg), MODELS))
+            .groupBy("symbol").applyInPandas(lambda pdf: _fit_additive_group(cfg, pdf), MODELS))
 
 
 # ---------------------------------------------------------------- stored models

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickspark.functions import nan_to_null, pct_change, trading_signal
-from tickspark.operators.sequential import order_struct
+from tickspark.operators.sequential import order_struct, time_seq_key
 from tickspark.schemas import CONF, MODEL_ORDER, PRICE, PREDICTION_CONFIDENCES, PREDICTION_PRICES
 
 NEW_MODEL_VERSION = "v1.0"
@@ -146,7 +146,7 @@ def last_price_on_or_before(ticks: DataFrame, wanted: DataFrame) -> DataFrame:
     """
     daily = (ticks.filter(F.col("latest_price").isNotNull())
              .groupBy("symbol", "trading_date")
-             .agg(F.max_by("latest_price", order_struct("time", "seq")).alias("_p")))
+             .agg(F.max_by("latest_price", time_seq_key()).alias("_p")))
     keys = wanted.select("symbol", "trading_date").distinct().withColumn("_want", F.lit(True))
     both = daily.join(keys, ["symbol", "trading_date"], "full_outer")
     w = (Window.partitionBy("symbol").orderBy("trading_date")

@@ -98,6 +98,22 @@ def trailing_arrays(df: DataFrame, key: list[str], position: str, value: str, le
             .drop("__chunk", "__ctx"))
 
 
+# Room for any signed 64-bit tie-breaker between consecutive microseconds.
+_TIE_SPAN = 20000000000000000000
+_TIE_SHIFT = 9223372036854775808
+
+
+def time_seq_key(time: str = "time", seq: str = "seq") -> Column:
+    """One ``decimal(38,0)`` that orders rows by ``(time, seq)``.
+
+    Unlike a struct, a decimal ordering keeps ``max_by``/``min_by`` in a hash
+    aggregation (no sort of the input before the partial aggregate).
+    """
+    micros = F.unix_micros(F.col(time)).cast("decimal(38,0)")
+    tie = F.col(seq).cast("decimal(38,0)") + F.lit(str(_TIE_SHIFT)).cast("decimal(38,0)")
+    return (micros * F.lit(str(_TIE_SPAN)).cast("decimal(38,0)") + tie).cast("decimal(38,0)")
+
+
 def order_struct(*names: str) -> Column:
     """Struct of columns used as a lexicographic ordering key (e.g. ``time, seq``)."""
     return F.struct(*[F.col(n) for n in names])
