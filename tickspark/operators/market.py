@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from tickspark.functions import local_date, market_status
 from tickspark.operators.bars import ticks_since
-from tickspark.operators.sequential import order_struct, ordered_position
+from tickspark.operators.sequential import ordered_position, time_seq_key
 from tickspark.schemas import TICK_COLUMNS
 from tickspark.session import EXCHANGE_TZ
 
@@ -23,16 +23,23 @@ MOVER_COLUMNS = ["symbol", "name", "price", "change_pct", "volume"]
 QUOTE_COLUMNS = ["symbol"] + [c for c in TICK_COLUMNS if c != "symbol"]
 
 
-def _newest(df: DataFrame, key: list[str], order: list[str]) -> DataFrame:
-    cols = df.columns
-    return (df.groupBy(*key)
-            .agg(F.max_by(F.struct(*[F.col(c) for c in cols]), order_struct(*order)).alias("_r"))
-            .select("_r.*"))
+def _newest(df: DataFrame, key: list[str]) -> DataFrame:
+    """The row with the greatest ``(time, seq)`` per ``key``.
+
+    The newest ordering key per group comes from a hash aggregation that reads
+    only the key columns; the rows are then picked by an equi-join on it.
+    The per-group table has one row per key, so adaptive execution broadcasts
+    it when its measured size is small and falls back to a shuffle join when
+    it is not.  ``(time, seq)`` is unique, so exactly one row survives.
+    """
+    keyed = df.withColumn("_k", time_seq_key())
+    newest = keyed.groupBy(*key).agg(F.max("_k").alias("_k"))
+    return keyed.join(newest, [*key, "_k"], "left_semi").drop("_k")
 
 
 def latest_quotes(ticks: DataFrame) -> DataFrame:
     """Newest whole tick row per symbol by ``(time, seq)``, however old; NULL prices kept."""
-    return _newest(ticks.select(*QUOTE_COLUMNS), ["symbol"], ["time", "seq"])
+    return _newest(ticks.select(*QUOTE_COLUMNS), ["symbol"])
 
 
 def normalise_symbol(symbol: str) -> str:
@@ -42,7 +49,7 @@ def normalise_symbol(symbol: str) -> str:
 def symbol_quote(ticks: DataFrame, symbol: str) -> DataFrame:
     """Newest tick of one symbol (trimmed, upper-cased); no row if unknown."""
     one = ticks.filter(F.col("symbol") == normalise_symbol(symbol))
-    return _newest(one.select(*QUOTE_COLUMNS), ["symbol"], ["time", "seq"])
+    return _newest(one.select(*QUOTE_COLUMNS), ["symbol"])
 
 
 def symbol_history(ticks: DataFrame, symbol: str, as_of, days: int = 7,
