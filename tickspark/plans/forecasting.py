@@ -72,19 +72,42 @@ def daily_test_windows(series: DataFrame, lookback: int = 30, test_size: float =
     return seqs.filter(F.col("split") == "test").select("symbol", "trading_date", "x", "y")
 
 
+def resolved_models(spark: SparkSession, base: str) -> DataFrame:
+    """Stored ``ok`` models ready to apply.
+
+    Rows whose weights decode as their configured model are used as stored;
+    ``ok`` rows whose weights do not decode are refitted from the tables
+    (daily networks on the scaled daily closes, the additive model on daily
+    prices before the symbol's date cutoff).  Failed stored rows are skipped.
+    """
+    ok = stored(spark, base).filter(F.col("status") == "ok")
+    good = J.usable_models(ok).select(*MODELS.fieldNames())
+    bad = ok.join(good.select("symbol", "model"), ["symbol", "model"], "left_anti")
+    series = close_series_of(spark, base)
+    parts = [good]
+    for cell in J.NETWORKS:
+        parts.append(J.fit_daily_network(series, bad.filter(F.col("model") == cell).select("symbol"), cell))
+    prophet = bad.filter(F.col("model") == "prophet").select("symbol")
+    parts.append(J.fit_additive_model(additive_training_rows(spark, base).join(prophet, "symbol", "left_semi")))
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p.select(*MODELS.fieldNames()))
+    return materialize(out)
+
+
 def score_holdout(spark, base):
-    """Held-out forecasts of every stored usable model, in price units."""
+    """Held-out forecasts of every stored ok model, in price units."""
     changes = changes_of(spark, base)
     days = (C.daily_last_price(changes).join(W.date_cutoffs(changes), "symbol")
             .filter(F.col("date") >= F.col("cutoff"))
             .select("symbol", F.col("date").alias("trading_date"),
                     F.col("price").cast("double").alias("y")))
-    return J.score(stored(spark, base), daily_test_windows(close_series_of(spark, base)), days)
+    return J.score(resolved_models(spark, base), daily_test_windows(close_series_of(spark, base)), days)
 
 
 def predict_next(spark, base):
-    """Next-close forecast of every stored usable model, with the date it targets."""
-    return J.predict_next(stored(spark, base), close_series_of(spark, base))
+    """Next-close forecast of every stored ok model, with the date it targets."""
+    return J.predict_next(resolved_models(spark, base), close_series_of(spark, base))
 
 
 def models_to_train(spark, base, retrain=False):
