@@ -27,6 +27,7 @@ from tickspark.operators.windows import (
     last_sequence, minmax_by_position, minmax_scale, ratio_split, sliding_sequences,
 )
 from tickspark.schemas import MODEL_ORDER, MODELS
+from tickspark.session import materialize, spread_groups
 
 NETWORKS = ("lstm", "rnn")
 DAILY_NET = nets.NetConfig()
@@ -101,7 +102,7 @@ def fit_daily_network(series: DataFrame, symbols: DataFrame, cell: str = "lstm",
     def fit_group(pdf: pd.DataFrame) -> pd.DataFrame:
         return _fit_daily_group(cfg, cell, pdf)
 
-    return data.groupBy("symbol").applyInPandas(fit_group, MODELS)
+    return spread_groups(data, "symbol").groupBy("symbol").applyInPandas(fit_group, MODELS)
 
 
 # ---------------------------------------------------------------- intraday network
@@ -161,15 +162,17 @@ def fit_intraday_network(split_windows: DataFrame, cfg: nets.NetConfig = INTRADA
     ``split_windows`` are intraday windows with ``pos``, ``split`` and
     ``cutoff``.  Validation is the last ``val_share`` of each chunk's training
     windows.  ``scale_min``/``scale_max`` hold the 50 position bounds followed
-    by the target's.
+    by the target's.  The chunk fits are computed when this is called.
     """
     scaled = minmax_by_position(split_windows).filter(F.col("split") == "train")
     chunked = scaled.withColumn("_chunk", F.floor(F.col("pos") / chunk_windows))
     schema = T.StructType(MODELS.fields + [T.StructField("n", T.LongType())])
-    per_chunk = (chunked.select("symbol", "_chunk", "pos", "xs", "ys", "lo", "hi")
+    per_chunk = (spread_groups(chunked.select("symbol", "_chunk", "pos", "xs", "ys", "lo", "hi"),
+                               "symbol", "_chunk")
                  .groupBy("symbol", "_chunk")
                  .applyInPandas(lambda pdf: _fit_chunk_group(cfg, val_share, pdf), schema))
-    return average_chunks(per_chunk)
+    # The chunk fits feed two branches of the averaging; keep them so each trains once.
+    return average_chunks(materialize(per_chunk))
 
 
 # ---------------------------------------------------------------- additive model
@@ -194,7 +197,8 @@ def _fit_additive_group(cfg: additive.AdditiveConfig, pdf: pd.DataFrame) -> pd.D
 
 def fit_additive_model(train_rows: DataFrame, cfg: additive.AdditiveConfig = ADDITIVE) -> DataFrame:
     """One additive model per symbol on ``(symbol, date, value)`` training rows (two or more)."""
-    return (train_rows.select("symbol", "date", F.col("value").cast("double").alias("value"))
+    rows = train_rows.select("symbol", "date", F.col("value").cast("double").alias("value"))
+    return (spread_groups(rows, "symbol")
             .groupBy("symbol").applyInPandas(lambda pdf: _fit_additive_group(cfg, pdf), MODELS))
 
 
@@ -308,7 +312,8 @@ def score(models: DataFrame, net_windows: DataFrame, additive_days: DataFrame) -
                                               F.lit("day").alias("kind"))))
     usable = usable_models(models).select("symbol", "model", "config", "weights", "scale_min",
                                           "scale_max")
-    return (rows.groupBy("symbol").cogroup(usable.groupBy("symbol"))
+    return (spread_groups(rows, "symbol").groupBy("symbol")
+            .cogroup(spread_groups(usable, "symbol").groupBy("symbol"))
             .applyInPandas(_score_group, SCORED))
 
 
@@ -391,9 +396,19 @@ def _score_intraday_group(key, windows: pd.DataFrame, models: pd.DataFrame) -> p
                          "actual": windows["y"].astype(float), "predicted": pred})
 
 
-def score_intraday(models: DataFrame, scaled_windows: DataFrame) -> DataFrame:
-    """Forecast position-scaled intraday windows with each symbol's intraday network, in prices."""
+def score_intraday(models: DataFrame, scaled_windows: DataFrame,
+                   chunk_windows: int = 200_000) -> DataFrame:
+    """Forecast position-scaled intraday windows with each symbol's intraday network, in prices.
+
+    Windows are scored in chunks of at most ``chunk_windows`` consecutive
+    positions, each paired with a copy of its symbol's model row, so a busy
+    symbol's test windows spread over many tasks.
+    """
     ok = models.filter((F.col("status") == "ok") & (F.col("model") == "lstm"))
-    return (scaled_windows.select("seq", "symbol", "time", "trading_date", "xs", "y")
-            .groupBy("symbol").cogroup(ok.groupBy("symbol"))
+    windows = (scaled_windows.select("seq", "symbol", "pos", "time", "trading_date", "xs", "y")
+               .withColumn("_chunk", F.floor(F.col("pos") / chunk_windows)))
+    keys = windows.select(F.col("symbol").alias("symbol"), F.col("_chunk").alias("_chunk")).distinct()
+    per_chunk = (keys.join(ok.select("symbol", "config", "weights", "scale_min", "scale_max"), "symbol"))
+    return (spread_groups(windows.drop("pos"), "symbol", "_chunk").groupBy("symbol", "_chunk")
+            .cogroup(spread_groups(per_chunk, "symbol", "_chunk").groupBy("symbol", "_chunk"))
             .applyInPandas(_score_intraday_group, SCORED_TICKS))

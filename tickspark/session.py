@@ -59,3 +59,18 @@ def materialize(df: DataFrame) -> DataFrame:
     if checkpoint_dir(df.sparkSession):
         return df.checkpoint(eager=True)
     return df.persist()
+
+
+def spread_groups(df: DataFrame, *keys: str) -> DataFrame:
+    """Hash-partition ``df`` on ``keys`` into at least one partition per core.
+
+    Grouped Python work (model fits, scoring) is heavy per group but small in
+    bytes, so adaptive execution would otherwise coalesce its shuffle into a
+    few partitions and run the groups one after another.  A repartition with
+    an explicit count is left as it is, and the grouped operator reuses its
+    partitioning without another shuffle.
+    """
+    spark = df.sparkSession
+    n = max(spark.sparkContext.defaultParallelism,
+            int(spark.conf.get("spark.sql.shuffle.partitions")))
+    return df.repartition(n, *keys)
