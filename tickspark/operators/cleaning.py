@@ -149,6 +149,24 @@ def flag_anomalies(ticks: DataFrame, max_jump_pct: float = MAX_JUMP_PCT,
             .withColumn("anomalous", F.size("flags") > 0))
 
 
+ANOMALY_FLAGS = ["nonpositive_price", "negative_volume", "high_below_low", "price_outside_range",
+                 "change_mismatch", "direction_mismatch", "price_jump"]
+
+
+def anomaly_summary(flagged: DataFrame, tz: str = EXCHANGE_TZ) -> DataFrame:
+    """Per symbol and exchange-local day: ticks, anomalous ticks and the count of each flag.
+
+    ``flagged`` is the output of :func:`flag_anomalies`.  One hash
+    aggregation, partially aggregated before the shuffle, so a busy symbol
+    costs no more than its row count.
+    """
+    counts = [F.count_if(F.array_contains("flags", name)).alias(name) for name in ANOMALY_FLAGS]
+    return (flagged.withColumn("trading_date", local_date("time", tz))
+            .groupBy("symbol", "trading_date")
+            .agg(F.count(F.lit(1)).alias("ticks"),
+                 F.count_if("anomalous").alias("anomalous"), *counts))
+
+
 def _reasons(checks) -> F.Column:
     return F.array_compact(F.array(*[F.when(cond, F.lit(name)) for name, cond in checks]))
 

@@ -74,6 +74,11 @@ def flag_anomalies(spark, base):
     return C.flag_anomalies(ticks(spark, base))
 
 
+def flag_anomalies_summary(spark, base):
+    """Per symbol and day, how many ticks failed each anomaly check (feed quality over time)."""
+    return C.anomaly_summary(C.flag_anomalies(ticks(spark, base)))
+
+
 def dedupe_ticks(spark, base):
     return C.dedupe_ticks(ticks(spark, base))
 
