@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from tickspark.functions import local_date
 from tickspark.operators.sequential import (
-    last_non_null, ordered_position, previous_value, time_seq_key,
+    last_non_null, ordered_position, previous_value, time_bucket, time_seq_key,
 )
 from tickspark.schemas import PRICE, PRICE_COLUMNS, TICK_COLUMNS
 from tickspark.session import EXCHANGE_TZ
@@ -34,7 +34,7 @@ def drop_unchanged(ticks: DataFrame, tz: str = EXCHANGE_TZ) -> DataFrame:
     priced = (drop_missing_prices(ticks)
               .select("seq", "symbol", "time", F.col("latest_price").alias("price"))
               .withColumn("trading_date", local_date("time", tz)))
-    with_prev = previous_value(priced, ["symbol"], ORDER, "trading_date", "price", "_prev")
+    with_prev = previous_value(priced, ["symbol"], ORDER, time_bucket(), "price", "_prev")
     return (with_prev.filter(F.col("_prev").isNull() | (F.col("price") != F.col("_prev")))
             .select("seq", "symbol", "time", "price", "trading_date"))
 
@@ -99,7 +99,7 @@ def fill_missing(ticks: DataFrame, tz: str = EXCHANGE_TZ) -> DataFrame:
     """Forward-fill missing prices per symbol (across days) and zero-fill missing volumes."""
     src = (ticks.select("seq", "symbol", "time", "latest_price", "volume")
            .withColumn("_day", local_date("time", tz)))
-    filled = last_non_null(src, ["symbol"], ORDER, "_day", "latest_price", "price")
+    filled = last_non_null(src, ["symbol"], ORDER, time_bucket(), "latest_price", "price")
     return filled.select(
         "seq", "symbol", "price",
         F.coalesce(F.col("volume"), F.lit(0).cast("bigint")).alias("volume"),
@@ -124,7 +124,7 @@ def flag_anomalies(ticks: DataFrame, max_jump_pct: float = MAX_JUMP_PCT,
     src = ticks.withColumn("_day", local_date("time", tz))
     priced = (src.filter(F.col("latest_price").isNotNull())
               .select("seq", "symbol", "time", "_day", "latest_price"))
-    prev = previous_value(priced, ["symbol"], ORDER, "_day", "latest_price", "_prev_price")
+    prev = previous_value(priced, ["symbol"], ORDER, time_bucket(), "latest_price", "_prev_price")
     src = src.join(prev.select("seq", "_prev_price"), "seq", "left")
     lp, hi, lo = F.col("latest_price"), F.col("high"), F.col("low")
     prices_nonpositive = F.exists(F.array(*[F.col(c) for c in PRICE_COLUMNS if c != "change_abs"]),
@@ -223,5 +223,4 @@ def split_valid(rows: DataFrame, checked: DataFrame, key: list[str]) -> tuple[Da
 
 def positions(ticks: DataFrame, tz: str = EXCHANGE_TZ) -> DataFrame:
     """Ticks with ``pos``: 1-based position per symbol in ``(time, seq)`` order."""
-    return (ordered_position(ticks.withColumn("_day", local_date("time", tz)),
-                             ["symbol"], ORDER, "_day").drop("_day"))
+    return ordered_position(ticks, ["symbol"], ORDER, time_bucket())

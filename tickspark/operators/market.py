@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from tickspark.functions import local_date, market_status
 from tickspark.operators.bars import ticks_since
-from tickspark.operators.sequential import ordered_position, time_seq_key
+from tickspark.operators.sequential import ordered_position, time_bucket, time_seq_key
 from tickspark.schemas import TICK_COLUMNS
 from tickspark.session import EXCHANGE_TZ
 
@@ -56,9 +56,8 @@ def symbol_history(ticks: DataFrame, symbol: str, as_of, days: int = 7,
                    tz: str = EXCHANGE_TZ) -> DataFrame:
     """All ticks of one symbol from ``as_of - days`` on, oldest first, with 1-based ``ord``."""
     one = ticks_since(ticks.filter(F.col("symbol") == normalise_symbol(symbol)), as_of, days)
-    one = one.withColumn("_day", local_date("time", tz))
-    return (ordered_position(one, ["symbol"], ["time", "seq"], "_day", name="ord")
-            .drop("_day").orderBy("ord"))
+    return (ordered_position(one, ["symbol"], ["time", "seq"], time_bucket(), name="ord")
+            .orderBy("ord"))
 
 
 def market_summary(latest: DataFrame) -> DataFrame:

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tickspark.operators.sequential import previous_value
+from tickspark.operators.sequential import previous_value, time_bucket
 
 
 def dataset_profile(ticks: DataFrame) -> DataFrame:
@@ -62,11 +62,11 @@ def page_repeats(pages: DataFrame) -> DataFrame:
     """Per stored page: whether its HTML equals the previous page's (by capture time, then id).
 
     Pages are compared by a SHA-256 digest and ordered within each capture
-    date; the previous date's last digest covers the first page of a date.
+    hour; the previous hour's last digest covers the first page of an hour.
     """
-    digests = pages.select("page_id", "captured_at", F.sha2("html", 256).alias("digest"),
-                           F.to_date("captured_at").alias("_day"))
-    prev = previous_value(digests, [], ["captured_at", "page_id"], "_day", "digest", "_prev")
+    digests = pages.select("page_id", "captured_at", F.sha2("html", 256).alias("digest"))
+    prev = previous_value(digests, [], ["captured_at", "page_id"], time_bucket("captured_at"), "digest",
+                          "_prev")
     return prev.select("page_id", F.coalesce(F.col("digest") == F.col("_prev"), F.lit(False))
                        .alias("repeat"))
 

@@ -2,9 +2,10 @@
 
 A busy symbol can hold a large share of all ticks, so a window partitioned by
 symbol alone would run that symbol in a single task.  These helpers partition
-by ``(key, bucket)`` instead, where ``bucket`` (normally the exchange date)
-rises with the order, and repair what crosses bucket edges from small
-per-bucket aggregates (one row per key and bucket).
+by ``(key, bucket)`` instead, where ``bucket`` rises with the order (normally
+the hour of the order time, see :func:`time_bucket`), and repair what crosses
+bucket edges from small per-bucket aggregates (one row per key and bucket,
+so their size grows with the time span, not with the number of ticks).
 """
 
 from __future__ import annotations
@@ -13,31 +14,54 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
+BUCKET_UNIT = "hour"
+
+
 def _cols(names):
     return [F.col(n) if isinstance(n, str) else n for n in names]
 
 
+def time_bucket(time: str = "time", unit: str = BUCKET_UNIT) -> Column:
+    """The ``unit`` (default hour) that holds ``time``; rises with ``time``, so it can bucket a
+    ``(time, ...)`` order.  An hour of one busy symbol is a bounded share of its rows."""
+    return F.date_trunc(unit, F.col(time))
+
+
+def _with_bucket(df: DataFrame, bucket) -> tuple[DataFrame, str, bool]:
+    if isinstance(bucket, str):
+        return df, bucket, False
+    return df.withColumn("__bucket", bucket), "__bucket", True
+
+
+def _without(df: DataFrame, name: str, added: bool) -> DataFrame:
+    return df.drop(name) if added else df
+
+
 def ordered_position(df: DataFrame, key: list[str], order: list[str], bucket: str,
                      name: str = "pos") -> DataFrame:
     """Add ``name``: the 1-based position of each row within ``key`` in ``order``.
 
     Rows are numbered inside each ``(key, bucket)`` and shifted by the row
-    count of the key's earlier buckets.
+    count of the key's earlier buckets.  ``bucket`` is a column name or
+    expression that rises with ``order``.
     """
+    df, bucket, added = _with_bucket(df, bucket)
     local = df.withColumn("__local", F.row_number().over(
         Window.partitionBy(*key, bucket).orderBy(*_cols(order))))
     before = Window.partitionBy(*key).orderBy(bucket).rowsBetween(Window.unboundedPreceding, -1)
     offsets = (df.groupBy(*key, bucket).count()
                .withColumn("__offset", F.coalesce(F.sum("count").over(before), F.lit(0)))
                .drop("count"))
-    return (local.join(offsets, [*key, bucket])
-            .withColumn(name, (F.col("__offset") + F.col("__local")).cast("bigint"))
-            .drop("__local", "__offset"))
+    out = (local.join(offsets, [*key, bucket])
+           .withColumn(name, (F.col("__offset") + F.col("__local")).cast("bigint"))
+           .drop("__local", "__offset"))
+    return _without(out, bucket, added)
 
 
 def previous_value(df: DataFrame, key: list[str], order: list[str], bucket: str,
                    value: str, name: str) -> DataFrame:
     """Add ``name``: ``value`` of the previous row within ``key`` in ``order`` (NULL for the first)."""
+    df, bucket, added = _with_bucket(df, bucket)
     w = Window.partitionBy(*key, bucket).orderBy(*_cols(order))
     order_key = F.struct(*_cols(order))
     last_of_bucket = (df.groupBy(*key, bucket)
@@ -45,16 +69,18 @@ def previous_value(df: DataFrame, key: list[str], order: list[str], bucket: str,
                       .withColumn("__carry", F.lag("__last").over(
                           Window.partitionBy(*key).orderBy(bucket)))
                       .drop("__last"))
-    return (df.withColumn("__lag", F.lag(value).over(w))
-            .withColumn("__first", F.row_number().over(w) == 1)
-            .join(last_of_bucket, [*key, bucket])
-            .withColumn(name, F.when(F.col("__first"), F.col("__carry")).otherwise(F.col("__lag")))
-            .drop("__lag", "__first", "__carry"))
+    out = (df.withColumn("__lag", F.lag(value).over(w))
+           .withColumn("__first", F.row_number().over(w) == 1)
+           .join(last_of_bucket, [*key, bucket])
+           .withColumn(name, F.when(F.col("__first"), F.col("__carry")).otherwise(F.col("__lag")))
+           .drop("__lag", "__first", "__carry"))
+    return _without(out, bucket, added)
 
 
 def last_non_null(df: DataFrame, key: list[str], order: list[str], bucket: str,
                   value: str, name: str) -> DataFrame:
     """Add ``name``: the latest non-NULL ``value`` at or before each row within ``key``."""
+    df, bucket, added = _with_bucket(df, bucket)
     w = (Window.partitionBy(*key, bucket).orderBy(*_cols(order))
          .rowsBetween(Window.unboundedPreceding, 0))
     order_struct = F.struct(*_cols(order))
@@ -67,10 +93,11 @@ def last_non_null(df: DataFrame, key: list[str], order: list[str], bucket: str,
                  Window.partitionBy(*key).orderBy(bucket)
                  .rowsBetween(Window.unboundedPreceding, -1)))
              .drop("__last"))
-    return (df.withColumn("__within", F.last(value, ignorenulls=True).over(w))
-            .join(carry, [*key, bucket])
-            .withColumn(name, F.coalesce(F.col("__within"), F.col("__carry")))
-            .drop("__within", "__carry"))
+    out = (df.withColumn("__within", F.last(value, ignorenulls=True).over(w))
+           .join(carry, [*key, bucket])
+           .withColumn(name, F.coalesce(F.col("__within"), F.col("__carry")))
+           .drop("__within", "__carry"))
+    return _without(out, bucket, added)
 
 
 def trailing_arrays(df: DataFrame, key: list[str], position: str, value: str, length: int,

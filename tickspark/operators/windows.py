@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickspark.operators.bars import closes
-from tickspark.operators.sequential import ordered_position, trailing_arrays
+from tickspark.operators.sequential import ordered_position, time_bucket, trailing_arrays
 
 DAILY_LOOKBACK = 30
 INTRADAY_LOOKBACK = 50
@@ -48,7 +48,7 @@ def intraday_sequences(changes: DataFrame, lookback: int = INTRADAY_LOOKBACK,
     """
     series = (changes.select("seq", "symbol", "time", "trading_date",
                              F.col("price").cast("double").alias("y")))
-    numbered = ordered_position(series, ["symbol"], ["time", "seq"], "trading_date", name="pos")
+    numbered = ordered_position(series, ["symbol"], ["time", "seq"], time_bucket(), name="pos")
     windows = trailing_arrays(numbered, ["symbol"], "pos", "y", lookback, "x", chunk_rows)
     return (windows.filter(F.size("x") == lookback)
             .select("seq", "symbol", "time", "trading_date", "x", "y", "pos"))
