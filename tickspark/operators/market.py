@@ -104,10 +104,7 @@ def market_overview_json(latest: DataFrame, as_of, n: int = 5) -> DataFrame:
     The three top-n lists and the summary are stacked (at most ``3n + 1``
     rows) and folded into one row by a single aggregation.
     """
-    if isinstance(as_of, dt.datetime):
-        stamp = as_of.strftime("%Y-%m-%dT%H:%M:%SZ")
-    else:
-        stamp = str(as_of)
+    stamp = _stamp(as_of)
     item_type = "struct<symbol:string,name:string,price:decimal(12,4),change_pct:decimal(10,4),volume:bigint>"
     summary = market_summary(latest)
     stacked = summary.select(F.lit("summary").alias("kind"), F.lit(0).alias("rank"),
@@ -133,6 +130,43 @@ def market_overview_json(latest: DataFrame, as_of, n: int = 5) -> DataFrame:
     return folded.select(payload.alias("payload"))
 
 
+def _stamp(as_of) -> str:
+    if isinstance(as_of, dt.datetime):
+        return as_of.strftime("%Y-%m-%dT%H:%M:%SZ")
+    return str(as_of)
+
+
+# Instants keep their microseconds; the session zone is UTC, so they end in "Z".
+JSON_OPTIONS = {"ignoreNullFields": "false", "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"}
+
+
+def json_records(df: DataFrame) -> DataFrame:
+    """One ``record`` column: each row as a JSON object, NULLs written as null.
+
+    Computed row by row on the executors, so it serves results of any size
+    (for example written out as JSON lines).
+    """
+    return df.select(F.to_json(F.struct(*df.columns), JSON_OPTIONS).alias("record"))
+
+
+def json_envelope(df: DataFrame, as_of, order: list[str]) -> DataFrame:
+    """One row whose ``payload`` is ``{"timestamp", "count", "data"}`` with rows in ``order``.
+
+    Folds every row into one value, so it is meant for bounded results such
+    as one row per symbol; unbounded results are served with
+    :func:`json_records`.
+    """
+    keyed = F.struct(*[F.col(c).alias(f"_o{i}") for i, c in enumerate(order)],
+                     F.struct(*df.columns).alias("_row"))
+    folded = df.agg(F.count(F.lit(1)).alias("count"),
+                    F.sort_array(F.collect_list(keyed)).alias("_rows"))
+    payload = F.to_json(
+        F.struct(F.lit(_stamp(as_of)).alias("timestamp"), "count",
+                 F.transform("_rows", lambda r: r["_row"]).alias("data")),
+        JSON_OPTIONS)
+    return folded.select(payload.alias("payload"))
+
+
 def market_session_labels(ticks: DataFrame, tz: str = EXCHANGE_TZ) -> DataFrame:
     """Each tick's exchange-local date and market status (pre-open, open, closed)."""
     return ticks.select("seq", local_date("time", tz).alias("local_date"),

@@ -104,6 +104,18 @@ def _safe_range(lo, hi):
     return F.when(rng == 0, F.lit(1.0)).otherwise(rng)
 
 
+def minmax_invert(scaled, lo, hi) -> F.Column:
+    """Back to original units: ``scaled * (hi - lo) + lo`` (a zero range multiplies by 1)."""
+    lo, hi = (F.col(c) if isinstance(c, str) else c for c in (lo, hi))
+    s = F.col(scaled) if isinstance(scaled, str) else scaled
+    return s * _safe_range(lo, hi) + lo
+
+
+def ordered_head(df: DataFrame, n: int, order: list[str]) -> DataFrame:
+    """The first ``n`` rows in ``order`` (a top-n sort, not a full sort)."""
+    return df.orderBy(*order).limit(n)
+
+
 def minmax_scale(series: DataFrame, value: str = "close") -> DataFrame:
     """Scale each symbol's values by its own min and max; a zero range divides by 1."""
     w = Window.partitionBy("symbol")

@@ -93,6 +93,11 @@ def market_overview_json(spark, base, as_of=AS_OF, n=5):
     return M.market_overview_json(M.latest_quotes(ticks(spark, base)), as_of, n)
 
 
+def latest_quotes_json(spark, base, as_of=AS_OF):
+    """The latest quote of every symbol as one JSON envelope, symbols in order."""
+    return M.json_envelope(M.latest_quotes(ticks(spark, base)), as_of, ["symbol"])
+
+
 def market_session_labels(spark, base):
     """Every tick's local date and market status."""
     return M.market_session_labels(ticks(spark, base))
