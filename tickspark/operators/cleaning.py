@@ -6,12 +6,13 @@ partitions by ``(symbol, local date)`` so no symbol runs in a single task.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tickspark.functions import local_date
 from tickspark.operators.sequential import (
     last_non_null, ordered_position, previous_value, time_bucket, time_seq_key,
+    with_group_values,
 )
 from tickspark.schemas import PRICE, PRICE_COLUMNS, TICK_COLUMNS
 from tickspark.session import EXCHANGE_TZ
@@ -198,7 +199,6 @@ SIGNALS = ["BUY", "SELL", "HOLD"]
 
 def validate_predictions(predictions: DataFrame) -> DataFrame:
     """Prediction-table constraints per row: ordered reason codes and ``valid``."""
-    key_count = F.count(F.lit(1)).over(Window.partitionBy("symbol", "trading_date"))
     confs = ["lstm_confidence", "rnn_confidence", "prophet_confidence", "ensemble_confidence"]
     checks = [
         ("symbol_null", F.col("symbol").isNull()),
@@ -207,10 +207,12 @@ def validate_predictions(predictions: DataFrame) -> DataFrame:
         ("bad_signal", F.col("signal").isNotNull() & ~F.col("signal").isin(*SIGNALS)),
         ("confidence_out_of_range",
          F.exists(F.array(*[F.col(c) for c in confs]), lambda c: (c < 0) | (c > 1))),
-        ("duplicate_key", key_count > 1),
+        ("duplicate_key", F.col("_key_rows") > 1),
     ]
     reasons = _reasons([(n, F.coalesce(c, F.lit(False))) for n, c in checks])
-    return (predictions.select("symbol", "trading_date", "prediction_time", reasons.alias("reasons"))
+    counted = with_group_values(predictions, ["symbol", "trading_date"],
+                                F.count(F.lit(1)).alias("_key_rows"))
+    return (counted.select("symbol", "trading_date", "prediction_time", reasons.alias("reasons"))
             .withColumn("valid", F.size("reasons") == 0))
 
 

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickspark.functions import nan_to_null, pct_change, trading_signal
-from tickspark.operators.sequential import order_struct, time_seq_key
+from tickspark.operators.sequential import order_struct, time_seq_key, with_group_values
 from tickspark.schemas import CONF, MODEL_ORDER, PRICE, PREDICTION_CONFIDENCES, PREDICTION_PRICES
 
 NEW_MODEL_VERSION = "v1.0"
@@ -94,8 +94,7 @@ def prediction_history(predictions: DataFrame, symbol: str, n: int = 100) -> Dat
 def latest_runs(forecasts: DataFrame) -> DataFrame:
     """Forecast rows of the latest run per (symbol, trading_date); repeats once, NaN as NULL."""
     dedup = forecasts.dropDuplicates(["symbol", "model", "run_at", "trading_date"])
-    w = Window.partitionBy("symbol", "trading_date")
-    return (dedup.withColumn("_last", F.max("run_at").over(w))
+    return (with_group_values(dedup, ["symbol", "trading_date"], F.max("run_at").alias("_last"))
             .filter(F.col("run_at") == F.col("_last")).drop("_last")
             .withColumn("prediction", nan_to_null("prediction"))
             .withColumn("confidence", nan_to_null("confidence")))

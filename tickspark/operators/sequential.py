@@ -125,6 +125,23 @@ def trailing_arrays(df: DataFrame, key: list[str], position: str, value: str, le
             .drop("__chunk", "__ctx"))
 
 
+def with_group_values(df: DataFrame, keys: list[str], *aggs: Column) -> DataFrame:
+    """Add per-group aggregates to every row, as an unbounded window over ``keys`` would.
+
+    The aggregates come from a hash aggregation (partial before the shuffle)
+    joined back on null-safe key equality, so NULL keys form one group as in
+    a window.  A key holding a large share of the rows is streamed through
+    the join, which adaptive execution can split, instead of being buffered
+    in a single window task.
+    """
+    renamed = [f"__g{i}" for i in range(len(keys))]
+    groups = df.groupBy(*[F.col(k).alias(r) for k, r in zip(keys, renamed)]).agg(*aggs)
+    cond = F.lit(True)
+    for k, r in zip(keys, renamed):
+        cond = cond & F.col(k).eqNullSafe(F.col(r))
+    return df.join(groups, cond, "left").drop(*renamed)
+
+
 # Room for any signed 64-bit tie-breaker between consecutive microseconds.
 _TIE_SPAN = 20000000000000000000
 _TIE_SHIFT = 9223372036854775808
