@@ -27,7 +27,7 @@ from tickspark.operators.windows import (
     last_sequence, minmax_by_position, minmax_scale, ratio_split, sliding_sequences,
 )
 from tickspark.schemas import MODEL_ORDER, MODELS
-from tickspark.session import materialize, spread_groups
+from tickspark.session import balance_groups, materialize, spread_groups
 
 NETWORKS = ("lstm", "rnn")
 DAILY_NET = nets.NetConfig()
@@ -102,7 +102,7 @@ def fit_daily_network(series: DataFrame, symbols: DataFrame, cell: str = "lstm",
     def fit_group(pdf: pd.DataFrame) -> pd.DataFrame:
         return _fit_daily_group(cfg, cell, pdf)
 
-    return spread_groups(data, "symbol").groupBy("symbol").applyInPandas(fit_group, MODELS)
+    return balance_groups(data, "symbol").groupBy("symbol").applyInPandas(fit_group, MODELS)
 
 
 # ---------------------------------------------------------------- intraday network
@@ -167,8 +167,8 @@ def fit_intraday_network(split_windows: DataFrame, cfg: nets.NetConfig = INTRADA
     scaled = minmax_by_position(split_windows).filter(F.col("split") == "train")
     chunked = scaled.withColumn("_chunk", F.floor(F.col("pos") / chunk_windows))
     schema = T.StructType(MODELS.fields + [T.StructField("n", T.LongType())])
-    per_chunk = (spread_groups(chunked.select("symbol", "_chunk", "pos", "xs", "ys", "lo", "hi"),
-                               "symbol", "_chunk")
+    per_chunk = (balance_groups(chunked.select("symbol", "_chunk", "pos", "xs", "ys", "lo", "hi"),
+                                "symbol", "_chunk")
                  .groupBy("symbol", "_chunk")
                  .applyInPandas(lambda pdf: _fit_chunk_group(cfg, val_share, pdf), schema))
     # The chunk fits feed two branches of the averaging; keep them so each trains once.
@@ -198,7 +198,7 @@ def _fit_additive_group(cfg: additive.AdditiveConfig, pdf: pd.DataFrame) -> pd.D
 def fit_additive_model(train_rows: DataFrame, cfg: additive.AdditiveConfig = ADDITIVE) -> DataFrame:
     """One additive model per symbol on ``(symbol, date, value)`` training rows (two or more)."""
     rows = train_rows.select("symbol", "date", F.col("value").cast("double").alias("value"))
-    return (spread_groups(rows, "symbol")
+    return (balance_groups(rows, "symbol")
             .groupBy("symbol").applyInPandas(lambda pdf: _fit_additive_group(cfg, pdf), MODELS))
 
 

@@ -61,6 +61,11 @@ def materialize(df: DataFrame) -> DataFrame:
     return df.persist()
 
 
+def _group_tasks(spark: SparkSession) -> int:
+    return max(spark.sparkContext.defaultParallelism,
+               int(spark.conf.get("spark.sql.shuffle.partitions")))
+
+
 def spread_groups(df: DataFrame, *keys: str) -> DataFrame:
     """Hash-partition ``df`` on ``keys`` into at least one partition per core.
 
@@ -68,9 +73,21 @@ def spread_groups(df: DataFrame, *keys: str) -> DataFrame:
     bytes, so adaptive execution would otherwise coalesce its shuffle into a
     few partitions and run the groups one after another.  A repartition with
     an explicit count is left as it is, and the grouped operator reuses its
-    partitioning without another shuffle.
+    partitioning without another shuffle.  Both sides of a cogroup use this,
+    so they stay co-partitioned.
+    """
+    return df.repartition(_group_tasks(df.sparkSession), *keys)
+
+
+def balance_groups(df: DataFrame, *keys: str) -> DataFrame:
+    """Range-partition ``df`` on ``keys`` for one-sided grouped Python work.
+
+    The bounds come from a sample of the rows, so each task gets a contiguous
+    run of whole groups with about the same number of rows, and no two small
+    groups collide in one task while another task idles.  Unlike a hash
+    repartition, it is kept when the input is already hash-partitioned on the
+    same keys (there a repartition with the same count is dropped as
+    redundant, and the input's own exchange is then coalesced into a few
+    tasks).
     """
-    spark = df.sparkSession
-    n = max(spark.sparkContext.defaultParallelism,
-            int(spark.conf.get("spark.sql.shuffle.partitions")))
-    return df.repartition(n, *keys)
+    return df.repartitionByRange(_group_tasks(df.sparkSession), *keys)
