@@ -112,7 +112,7 @@ def formatted(segments: Column) -> Column:
 
 def read_turns(conversation: Column) -> Column:
     """Roles and texts of a formatted conversation, unescaped."""
-    turns = F.slice(F.split(conversation, r"<\|im_start\|>"), 2, 2 ** 31 - 1)
+    turns = F.slice(F.split(conversation, r"<\|im_start\|>"), 2, 1 << 30)
     def read(turn: Column) -> Column:
         split = F.locate("\n", turn)
         end = F.char_length(turn) - split - len(END) - 1

@@ -164,10 +164,10 @@ def find_benchmark_windows(docs: DataFrame, benchmark: DataFrame, text: str = "t
     parts = [F.col(f"found{k}") for k in range(len(blocks))]
     items = F.array_sort(F.array_distinct(F.concat(*[p["items"] for p in parts])))
     spans = parts[0]["spans"] if len(parts) == 1 else _merged(F.concat(*[p["spans"] for p in parts]))
-    hit = F.aggregate(F.sequence(F.lit(0), F.size("spans") - 1, F.lit(2)), F.lit(0).cast("long"),
-                      lambda a, i: a + F.get("spans", i + 1) - F.get("spans", i))
+    signed = F.transform("spans", lambda at, i: F.when(i % 2 == 1, at).otherwise(-at))
+    hit = F.aggregate(signed, F.lit(0).cast("long"), lambda a, x: a + x)
     return found.select("row", parts[0]["n_words"].alias("n_words"), items.alias("items"), spans.alias("spans")) \
-        .select("row", F.struct("n_words", F.when(F.size("spans") > 0, hit).otherwise(0).alias("n_hit"), "items",
+        .select("row", F.struct("n_words", hit.alias("n_hit"), "items",
                                 "spans").alias("found"))
 
 

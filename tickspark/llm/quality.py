@@ -46,7 +46,7 @@ def with_measures(docs: DataFrame, text: str, carry: list[str]) -> DataFrame:
     same = F.filter("_s", lambda s, j: (s["g"] == F.get("_s", j - 1)["g"]) | (s["g"] == F.get("_s", j + 1)["g"]))
     base = base.select(*kept, F.sort_array(same["i"]).alias("_i"))
     # A window adds three words, or as many as lie before the next repeated window.
-    steps = F.zip_with(F.slice("_i", 2, 2 ** 31 - 1), "_i", lambda after, at: F.least(F.lit(3), after - at))
+    steps = F.zip_with(F.slice("_i", 2, 1 << 30), "_i", lambda after, at: F.least(F.lit(3), after - at))
     return base.select(*kept, F.coalesce(F.aggregate(steps, F.lit(0), lambda a, x: a + F.coalesce(x, F.lit(3))),
                                          F.lit(0)).cast("long").alias("n_repeat_words"))
 
@@ -106,9 +106,11 @@ def judge(docs: DataFrame, text: str = "text", host: str = "source", carry: list
     whole = with_measures(rows, "text", ["row", "_host", "_text"]).join(lost, ["_host", "_text"], "left") \
         .withColumn("base_failed", base_failed())
     depleted = F.col("n_words") - F.coalesce("lost_words", F.lit(0)) < DEPLETED_SHARE * F.col("n_words")
+    # A filter on the verdict must not move below the measures: it would compute the windows anew for each of them.
+    # A row number (never negative) in the verdict holds it here.
+    kept = ~F.col("base_failed") & ~depleted & (F.monotonically_increasing_id() >= 0)
     return whole.select("row", F.struct("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
-                                        "base_failed", (~F.col("base_failed") & ~depleted).alias("kept"),
-                                        "lost_lines").alias("found"))
+                                        "base_failed", kept.alias("kept"), "lost_lines").alias("found"))
 
 
 def without_lines(text: Column, lost: Column) -> Column:
