@@ -80,21 +80,22 @@ class Tagger:
         d = (d_scores / n).astype(np.float32).transpose(1, 0, 2)
         grad = {"t": (pairs / n).astype(np.float32), "c": d.sum((0, 1)),
                 "o": np.stack([np.einsum("tnk,tnj->kj", outs[0], d), np.einsum("tnk,tnj->kj", outs[1, ::-1], d)]),
-                "x": np.zeros_like(self.p["x"]), "h": np.zeros_like(self.p["h"]), "b": np.zeros_like(self.p["b"])}
+                "h": np.zeros_like(self.p["h"]), "b": np.zeros_like(self.p["b"])}
         into = np.stack([d @ self.p["o"][0].T, (d @ self.p["o"][1].T)[::-1]])
         dh = dc = np.zeros((2, n, k), np.float32)
+        dzs = np.empty((2, size, n, 4 * k), np.float32)
         for t in range(size - 1, -1, -1):
             gates, was, th, h_was = steps[t]
             i, f, o, g = (gates[:, :, j * k:(j + 1) * k] for j in range(4))
             dh = dh + into[:, t]
             dc = dc + dh * o * (1 - th * th)
-            dz = np.concatenate([dc * g * i * (1 - i), dc * was * f * (1 - f), dh * th * o * (1 - o),
+            dz = dzs[:, t] = np.concatenate([dc * g * i * (1 - i), dc * was * f * (1 - f), dh * th * o * (1 - o),
                                  dc * i * (1 - g * g)], 2)
-            for way in (0, 1):
-                np.add.at(grad["x"][way], both[way, :, t], dz[way])
             grad["h"] += h_was.transpose(0, 2, 1) @ dz
             grad["b"] += dz.sum(1, keepdims=True)
             dh, dc = dz @ self.p["h"].transpose(0, 2, 1), dc * f
+        seen = np.eye(CLASSES, dtype=np.float32)[both.transpose(0, 2, 1).reshape(2, -1)]
+        grad["x"] = seen.transpose(0, 2, 1) @ dzs.reshape(2, size * n, 4 * k)
         return float((total - gold).mean()), grad
 
     def fit(self, x: np.ndarray, y: np.ndarray, steps: int = 300, batch: int = 64, rate: float = 0.02,
