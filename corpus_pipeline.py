@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickspark.llm import bpe, decontaminate, personal, quality, queries, simhash
@@ -12,9 +12,9 @@ from tickspark.session import checkpoint_dir
 from tickspark.sources.tables import read_table
 
 
-def _with_text(docs: DataFrame, text: F.Column) -> DataFrame:
-    """The documents with a new text and its length, if they keep one."""
-    docs = docs.withColumn("text", text)
+def _with_text(found: DataFrame, text: Column) -> DataFrame:
+    """The documents in ``row`` with a new text and its length, if they keep one."""
+    docs = found.select(F.col("row").withField("text", text).alias("row")).select("row.*")
     return docs.withColumn("n_chars", F.char_length("text").cast(docs.schema["n_chars"].dataType)) \
         if "n_chars" in docs.columns else docs
 
@@ -22,8 +22,7 @@ def _with_text(docs: DataFrame, text: F.Column) -> DataFrame:
 def drop_low_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that fail the quality rules; the others lose the lines that their host repeats everywhere."""
     judged = quality.judge(docs).filter("found.kept")
-    text = quality.without_lines(F.col("row.text"), F.col("found.lost_lines"))
-    return _with_text(judged.select("row.*", text.alias("_text")), F.col("_text")).select(docs.columns)
+    return _with_text(judged, quality.without_lines(F.col("row.text"), F.col("found.lost_lines")))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -46,8 +45,7 @@ def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 def redact_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Replace personal data by its kind in brackets."""
     found = personal.find_personal_data(docs, personal.fit(docs))
-    text = personal.redact(F.col("row.text"), F.col("found.spans"))
-    return _with_text(found.select("row.*", text.alias("_text")), F.col("_text")).select(docs.columns)
+    return _with_text(found, personal.redact(F.col("row.text"), F.col("found.spans")))
 
 
 def encode_texts(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -66,9 +66,10 @@ def labelled_windows(contexts: Iterable[str], n: int = 4000, seed: int = 11) ->
     look-alikes (dates, versions, amounts, hexadecimal keys) or nothing.
     """
     rng = np.random.default_rng(seed)
-    digits = lambda k: "".join(map(str, rng.integers(0, 10, k)))
-    word = lambda: "".join(chr(97 + c) for c in rng.integers(0, 26, rng.integers(2, 9)))
     pick = lambda *options: options[rng.integers(len(options))]
+    # Few different digits now and then, as in test numbers such as 4111 1111.
+    digits = lambda k: "".join(map(str, rng.choice(rng.integers(0, 10, pick(2, 10, 10)), k)))
+    word = lambda: "".join(chr(97 + c) for c in rng.integers(0, 26, rng.integers(2, 9)))
     number = lambda: str(rng.integers(0, 256))
     personal = [
         lambda: word() + pick(".", "_", "", "-") + pick(word(), digits(2)) + "@" + word() + pick("", digits(1)) + "."
@@ -152,14 +153,16 @@ def tagged_spans(tagger: Tagger, texts: list[str]) -> list[list[Span]]:
             same = (kind[r, a + 1:] == kind[r, a]) & ~begin[r, a + 1:]
             b = a + 1 + (len(same) if same.all() else int(np.argmin(same)))
             w, k = start[i + r], owner[i + r]
-            pieces[k].add((int(kind[r, a]) - 1, w + a, min(w + b, len(texts[k]))))
+            value = texts[k][w + a:w + b]
+            first = w + a + len(value) - len(value.lstrip())
+            pieces[k].add((int(kind[r, a]) - 1, first, first + len(value.strip())))
     return [reconcile(p) for p in pieces]
 
 
 def reconcile(pieces: Iterable[Span]) -> list[Span]:
     """Join the overlapping pieces of each kind, then keep the longest of overlapping spans."""
     joined: list[list[int]] = []
-    for kind, a, b in sorted(pieces):
+    for kind, a, b in sorted(p for p in pieces if p[1] < p[2]):
         if joined and joined[-1][0] == kind and a < joined[-1][2]:
             joined[-1][2] = max(joined[-1][2], b)
         else:
@@ -220,7 +223,7 @@ def find_personal_data(docs: DataFrame, tagger: Tagger, text: str = "text", carr
 def redact(text: F.Column, spans: F.Column) -> F.Column:
     """The text with each span replaced by its kind in brackets, such as [EMAIL].  Overlapping spans count as one."""
     @F.udf("string")
-    def replaced(value: str | None, found: list | None) -> str | None:
+    def replaced(value, found):
         out, at = [], 0
         for a, b, kind in sorted((s.start, s.end, s.kind) for s in found or ()):
             if a >= at:
