@@ -21,7 +21,7 @@ BAR_COLUMNS = ["symbol", "trading_date", "close_price", "daily_high", "daily_low
                "daily_volume", "ticks"]
 
 
-def _ts(value) -> F.Column:
+def instant(value) -> F.Column:
     if isinstance(value, F.Column):
         return value
     if isinstance(value, dt.datetime):
@@ -31,7 +31,7 @@ def _ts(value) -> F.Column:
 
 def ticks_since(ticks: DataFrame, as_of, days: int) -> DataFrame:
     """Ticks with ``time >= as_of - days``, with a matching ``trading_date`` bound for pruning."""
-    cutoff = _ts(as_of) - F.make_dt_interval(F.lit(days))
+    cutoff = instant(as_of) - F.make_dt_interval(F.lit(days))
     # Local dates are at most a day behind the UTC date in any zone, so this
     # bound keeps every qualifying row while letting the scan skip old files.
     return (ticks.filter(F.col("trading_date") >= F.date_sub(F.to_date(cutoff), 1))
@@ -97,7 +97,7 @@ def next_trading_day(bars: DataFrame) -> DataFrame:
 
 def daily_averages(ticks: DataFrame, as_of, days: int = 30, tz: str = EXCHANGE_TZ) -> DataFrame:
     """Per symbol and local day in ``[as_of - days, as_of)``: mean price, mean volume, tick count."""
-    src = ticks_since(ticks, as_of, days).filter(F.col("time") < _ts(as_of))
+    src = ticks_since(ticks, as_of, days).filter(F.col("time") < instant(as_of))
     return (src.select("symbol", "time", "latest_price", "volume")
             .withColumn("trading_date", local_date("time", tz))
             .groupBy("symbol", "trading_date")

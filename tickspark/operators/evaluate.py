@@ -125,8 +125,7 @@ def error_histogram(eod: DataFrame, bins: int = 15) -> DataFrame:
            .withColumn("hi", F.when(F.col("_flat"), F.col("hi") + 0.5).otherwise(F.col("hi")))
            .withColumn("w", (F.col("hi") - F.col("lo")) / bins)
            .drop("_flat"))
-    # One row per model: the table is as small as the set of model labels.
-    binned = (err.join(F.broadcast(rng), "model")
+    binned = (err.join(rng, "model")
               .withColumn("bin", F.least(F.floor((F.col("e") - F.col("lo")) / F.col("w")) + 1,
                                          F.lit(bins)).cast("int"))
               .groupBy("model", "bin").agg(F.count(F.lit(1)).alias("count")))
@@ -193,7 +192,8 @@ def metrics_table(eod: DataFrame, split_sizes: DataFrame,
     ``split_sizes`` carries ``symbol, seq_train, daily_train``: the training
     sample counts of the challenger and the baseline.
     """
-    m = eod_metrics(eod.filter(F.col("model").isin(challenger, baseline)))
+    compared = eod.filter(F.col("model").isin(challenger, baseline))
+    m = eod_metrics(compared)
     names = ["R2", "RMSE", "MAE", "MAPE", "accuracy"]
     long = m.select("symbol", "model", F.explode(F.array(*[
         F.struct(F.lit(i).alias("_o"), F.lit(n).alias("metric"), F.col(n).cast("double").alias("v"))
@@ -201,7 +201,10 @@ def metrics_table(eod: DataFrame, split_sizes: DataFrame,
     wide = long.groupBy("symbol", "_o", "metric").agg(
         F.max(F.when(F.col("model") == challenger, F.col("v"))).alias(challenger),
         F.max(F.when(F.col("model") == baseline, F.col("v"))).alias(baseline))
-    symbols = m.select("symbol").distinct()
+    # A symbol whose forecasts are all missing has no metrics but keeps its rows.
+    symbols = compared.select("symbol").distinct()
+    grid = symbols.select("symbol", F.posexplode(F.array(*map(F.lit, names))).alias("_o", "metric"))
+    wide = grid.join(wide, ["symbol", "_o", "metric"], "left")
     samples = (symbols.join(split_sizes, "symbol", "left")
                .select("symbol", F.lit(len(names)).alias("_o"), F.lit("train_samples").alias("metric"),
                        F.col("seq_train").cast("double").alias(challenger),

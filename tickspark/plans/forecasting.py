@@ -35,18 +35,31 @@ def eligible_of(spark, base, min_days=45):
     return B.eligible_symbols(bars_of(spark, base), min_days)
 
 
+def with_every_symbol(eligible: DataFrame, fitted: DataFrame, model: str) -> DataFrame:
+    """One model row per eligible symbol; one that has no readable closes is a failed fit."""
+    missing = F.col("status").isNull()
+    return (eligible.select("symbol").join(fitted.drop("model"), "symbol", "left")
+            .withColumn("model", F.lit(model))
+            .withColumn("history", F.when(missing, F.array().cast(fitted.schema["history"].dataType))
+                        .otherwise(F.col("history")))
+            .withColumn("error", F.when(missing, "no readable closes").otherwise(F.col("error")))
+            .withColumn("status", F.coalesce("status", F.lit("failed"))))
+
+
 def fit_daily_lstm(spark, base, min_days=45, **overrides):
     """One daily LSTM per eligible symbol."""
     series = close_series_of(spark, base)
-    cfg = J.daily_config("lstm", **overrides)
-    return J.fit_daily_network(series, eligible_of(spark, base, min_days), "lstm", cfg).select(*MODEL_COLUMNS)
+    cfg, eligible = J.daily_config("lstm", **overrides), eligible_of(spark, base, min_days)
+    fitted = J.fit_daily_network(series, eligible, "lstm", cfg)
+    return with_every_symbol(eligible, fitted, "lstm").select(*MODEL_COLUMNS)
 
 
 def fit_daily_rnn(spark, base, min_days=45, **overrides):
     """One daily simple recurrent network per eligible symbol."""
     series = close_series_of(spark, base)
-    cfg = J.daily_config("rnn", **overrides)
-    return J.fit_daily_network(series, eligible_of(spark, base, min_days), "rnn", cfg).select(*MODEL_COLUMNS)
+    cfg, eligible = J.daily_config("rnn", **overrides), eligible_of(spark, base, min_days)
+    fitted = J.fit_daily_network(series, eligible, "rnn", cfg)
+    return with_every_symbol(eligible, fitted, "rnn").select(*MODEL_COLUMNS)
 
 
 def fit_intraday_lstm(spark, base):
@@ -173,7 +186,7 @@ def forecast_run(ticks_df: DataFrame, fitted: DataFrame, existing: DataFrame, as
     priced = (wide.join(B.current_price(bars).select("symbol", F.col("price").alias("current_price")),
                         "symbol", "left")
               .withColumn("trading_date", F.lit(run_date))
-              .withColumn("run_at", F.lit(as_of).cast("timestamp")))
+              .withColumn("run_at", B.instant(as_of)))
     incoming = P.prediction_rows(priced)
     table = P.upsert_predictions(existing, incoming)
     rows = table.join(incoming.select("symbol", "trading_date"), ["symbol", "trading_date"], "left_semi")
