@@ -142,10 +142,11 @@ def test_documents_of_token_files(spark, tmp_path):
 @pytest.mark.parametrize("per_file", [7, 1000])
 def test_audit_finds_the_changed_records(spark, per_file):
     pages = [(i, f"http://example.com/{i}", None if i == 5 else f"page {i} " * 900) for i in range(300)]
-    original = fixity.warc_records(spark.createDataFrame(pages, "page_id long, url string, html string"), per_file)
+    df = spark.createDataFrame(pages, "page_id long, url string, html string")
+    original = fixity.warc_records(df, per_file)
     assert fixity.audit(original, original).count() == 0
-    replica = original.filter("record_id <> 40").withColumn("payload", F.when(
-        F.col("record_id").isin(0, 299), F.upper("payload")).otherwise(F.col("payload")))
+    damaged = df.withColumn("html", F.when(F.col("page_id").isin(0, 299), F.upper("html")).otherwise(F.col("html")))
+    replica = fixity.warc_records(damaged, per_file).filter("record_id <> 40")
     found = fixity.audit(original, replica).collect()
     assert sorted((r.record_id, r.status) for r in found) == [(0, "changed"), (40, "missing"), (299, "changed")]
     assert {r.status for r in fixity.audit(replica, original).collect()} == {"changed", "added"}

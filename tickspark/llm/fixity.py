@@ -13,20 +13,20 @@ FANOUT = 16
 
 def warc_records(pages: DataFrame, per_file: int = 1000, page: str = "page_id", url: str = "url",
                  html: str = "html") -> DataFrame:
-    """Pages as WARC response records: (file, offset, record_id, payload).
+    """Index of the pages' WARC response records: (file, offset, record_id, hash).
 
     Consecutive ids share an archive file; records follow each other in the
-    order of their ids.  Null urls and pages count as empty.
+    order of their ids.  Null urls and pages count as empty.  Records are
+    hashed (SHA-256) where they are read, so that only the index is shuffled.
     """
     body = F.coalesce(F.col(html), F.lit(""))
     payload = F.concat(F.lit("WARC/1.1\r\nWARC-Type: response\r\nWARC-Target-URI: "), F.coalesce(F.col(url), F.lit("")),
                        F.lit("\r\nContent-Length: "), F.octet_length(body).cast("string"), F.lit("\r\n\r\n"), body,
                        F.lit("\r\n\r\n"))
     rows = pages.select(F.floor(F.coalesce(F.col(page), F.lit(0)) / per_file).alias("file"), F.col(page).alias(
-        "record_id"), payload.alias("payload"))
-    before = Window.partitionBy("file").orderBy("record_id", "payload").rowsBetween(Window.unboundedPreceding, -1)
-    return rows.select("file", F.coalesce(F.sum(F.octet_length("payload")).over(before), F.lit(0)).alias("offset"),
-                       "record_id", "payload")
+        "record_id"), F.octet_length(payload).alias("size"), F.sha2(payload.cast("binary"), 256).alias("hash"))
+    before = Window.partitionBy("file").orderBy("record_id", "hash").rowsBetween(Window.unboundedPreceding, -1)
+    return rows.select("file", F.coalesce(F.sum("size").over(before), F.lit(0)).alias("offset"), "record_id", "hash")
 
 
 @dataclass
@@ -37,12 +37,6 @@ class HashTree:
     levels: list[DataFrame]
 
 
-def record_hashes(records: DataFrame) -> DataFrame:
-    """SHA-256 of each record, with the offset range that it starts in.  A null payload has its own hash."""
-    return records.select("file", "offset", "record_id", F.floor(F.col("offset") / RANGE_BYTES).alias("node"),
-                          F.coalesce(F.sha2(F.col("payload").cast("binary"), 256), F.lit("null")).alias("hash"))
-
-
 def hash_tree(records: DataFrame, height: int) -> HashTree:
     """Tree over the records of each file.
 
@@ -50,7 +44,7 @@ def hash_tree(records: DataFrame, height: int) -> HashTree:
     in order; a node hashes up to ``FANOUT`` neighbours below.  Ranges stay
     where they are if a record is lost, so replicas stay comparable.
     """
-    hashes = record_hashes(records).checkpoint()
+    hashes = records.withColumn("node", F.floor(F.col("offset") / RANGE_BYTES))
     together = lambda *parts: F.sha2(F.to_json(F.sort_array(F.collect_list(F.struct(*parts)))), 256).alias("hash")
     level = hashes.groupBy("file", "node").agg(together("offset", "hash"))
     levels = [level]
@@ -70,10 +64,11 @@ def audit(original: DataFrame, replica: DataFrame) -> DataFrame:
     """Records in which a replica differs: (file, offset, record_id, status, expected, found).
 
     ``status`` is changed, missing or added.  Both tables have file, offset,
-    record_id and payload; a record is known by its file and offset.  The roots
+    record_id and hash; a record is known by its file and offset.  The roots
     of all files are compared first, then only the nodes below those that
     differ, down to the records.  Equal replicas give no rows.
     """
+    original, replica = original.checkpoint(), replica.checkpoint()
     top = max(t.agg(F.max("offset")).first()[0] or 0 for t in (original, replica)) // RANGE_BYTES
     height = 0
     while FANOUT ** height <= top:
