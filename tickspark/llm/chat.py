@@ -53,10 +53,11 @@ def chosen_paths(tree: DataFrame, paths: int = 1) -> DataFrame:
     """The best ``paths`` root-to-leaf paths of each conversation, as rows (path, conversation, node, back).
 
     A path's score is the sum of its messages' scores; ties go to the smaller
-    leaf.  ``back`` counts the steps from the leaf.  Each round joins the table
-    of ancestors with itself and so doubles their distance, until no message
-    has one; paths then unfold from their leaves in as many rounds.  Messages
-    whose parent is missing are roots; messages on a cycle have no path.
+    leaf.  ``back`` counts the steps from the leaf.  Each round joins the
+    messages that still have an ancestor with the table of ancestors and so
+    doubles their distance, until none is left; paths then unfold from their
+    leaves in as many rounds.  Messages whose parent is missing are roots;
+    messages on a cycle have no path.
     """
     nodes = tree.select("conversation", "node", "parent", F.coalesce("score", F.lit(0.0)).alias("score"))
     known = nodes.select("conversation", F.col("node").alias("parent"))
@@ -64,22 +65,22 @@ def chosen_paths(tree: DataFrame, paths: int = 1) -> DataFrame:
     step = nodes.alias("a").join(known.alias("b"), same & (F.col("a.parent") == F.col("b.parent")), "left").select(
         "a.conversation", "a.node", F.col("b.parent").alias("up"), "a.score").checkpoint()
     levels, size, most = [], 1, step.count()
-    while step.filter("up is not null").limit(1).count() and size <= most:
-        levels.append((size, step))
+    active, done = step.filter("up is not null"), step.filter("up is null")
+    while not active.isEmpty() and size <= most:
+        levels.append((size, active))
         # The score so far covers the messages up to, but without, the ancestor.
-        step = step.alias("a").join(step.alias("b"), same & (F.col("a.up") == F.col("b.node")), "left").select(
-            "a.conversation", "a.node", F.col("b.up").alias("up"),
-            (F.col("a.score") + F.coalesce("b.score", F.lit(0.0))).alias("score")).checkpoint()
+        step = active.alias("a").join(active.unionByName(done).alias("b"), same & (F.col("a.up") == F.col("b.node"))) \
+            .select("a.conversation", "a.node", F.col("b.up").alias("up"),
+                    (F.col("a.score") + F.col("b.score")).alias("score")).checkpoint()
+        active, done = step.filter("up is not null"), done.unionByName(step.filter("up is null"))
         size *= 2
     answered = nodes.select("conversation", F.col("parent").alias("node")).distinct()
-    leaves = step.filter("up is null").alias("a").join(
-        answered.alias("b"), same & (F.col("a.node") == F.col("b.node")), "left_anti")
+    leaves = done.alias("a").join(answered.alias("b"), same & (F.col("a.node") == F.col("b.node")), "left_anti")
     best = Window.partitionBy("conversation").orderBy(F.desc("score"), "node")
     path = leaves.withColumn("path", F.row_number().over(best)).filter(F.col("path") <= paths) \
         .select("path", "conversation", "node", F.lit(0).cast("long").alias("back"))
     for size, ancestors in reversed(levels):
-        above = path.alias("a").join(ancestors.filter("up is not null").alias("b"),
-                                     same & (F.col("a.node") == F.col("b.node"))) \
+        above = path.alias("a").join(ancestors.alias("b"), same & (F.col("a.node") == F.col("b.node"))) \
             .select("a.path", "a.conversation", F.col("b.up").alias("node"), (F.col("a.back") + size).alias("back"))
         path = path.unionByName(above).checkpoint()
     return path
