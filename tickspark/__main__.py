@@ -3,11 +3,17 @@
     spark-submit --py-files tickspark.zip -m tickspark run daily_bars \\
         --tables s3://bucket/tables --out s3://bucket/reports/daily_bars
 
+    python -m tickspark forecast --tables s3://bucket/tables --out s3://bucket/forecasts \\
+        --date 2025-05-05 --top 10
+
     python -m tickspark list
 
 ``run`` reads the tables the job needs from ``--tables`` (``<name>.parquet``
 each), runs it and writes the result to ``--out`` as Parquet (default), CSV
-with a header, or JSON lines.  The session is the one ``spark-submit`` builds,
+with a header, or JSON lines.  ``forecast`` runs the daily forecast for a date
+and stores its models, predictions and reports under ``--out``, where the next
+run finds them; ``--symbol`` or ``--top`` narrow it and ``--retrain`` fits all
+models anew.  The session is the one ``spark-submit`` builds,
 so cluster settings (shuffle partitions, checkpoint folder, executors) come
 from the submit configuration; the web UI is kept off.
 """
@@ -15,6 +21,7 @@ from the submit configuration; the web UI is kept off.
 from __future__ import annotations
 
 import argparse
+import datetime as dt
 import inspect
 import sys
 from collections.abc import Callable
@@ -22,6 +29,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 
 from tickspark.plans import evaluation, forecasting, indicators, ingest, market, predictions, series
+from tickspark.plans.defaults import RUN_DATE
 from tickspark.session import use_utc
 
 PLAN_MODULES = (market, series, evaluation, predictions, ingest, forecasting, indicators)
@@ -60,6 +68,13 @@ def main(argv: list[str] | None = None) -> int:
     run.add_argument("--tables", required=True, help="folder holding <table>.parquet")
     run.add_argument("--out", required=True, help="where the result is written")
     run.add_argument("--format", choices=["parquet", "csv", "json"], default="parquet")
+    daily = sub.add_parser("forecast", help="run the daily forecast and store its models and predictions")
+    daily.add_argument("--tables", required=True, help="folder holding <table>.parquet")
+    daily.add_argument("--out", required=True, help="folder of the stored models, predictions and reports")
+    daily.add_argument("--date", type=dt.date.fromisoformat, default=RUN_DATE, help="day the run is for")
+    daily.add_argument("--symbol", help="forecast this symbol only")
+    daily.add_argument("--top", type=int, help="forecast the symbols with the largest last daily volume only")
+    daily.add_argument("--retrain", action="store_true", help="fit all models, also those that are stored")
     args = parser.parse_args(argv)
 
     known = jobs()
@@ -68,10 +83,15 @@ def main(argv: list[str] | None = None) -> int:
             doc = (inspect.getdoc(fn) or "").split("\n")[0]
             print(f"{name:28s} {doc}")
         return 0
-    if args.job not in known:
-        parser.error(f"unknown job {args.job!r}; see 'list'")
-    spark = use_utc(SparkSession.builder.appName(f"tickspark-{args.job}")
+    job = args.job if args.command == "run" else "run_daily_forecast"
+    if args.command == "run" and job not in known:
+        parser.error(f"unknown job {job!r}; see 'list'")
+    spark = use_utc(SparkSession.builder.appName(f"tickspark-{job}")
                     .config("spark.ui.enabled", "false").getOrCreate())
+    if args.command == "forecast":
+        forecasting.run_daily_forecast(spark, args.tables, args.out, as_of=f"{args.date} 00:00:00",
+                                       run_date=args.date, symbol=args.symbol, top=args.top, retrain=args.retrain)
+        return 0
     write(known[args.job](spark, args.tables), args.out, args.format)
     return 0
 

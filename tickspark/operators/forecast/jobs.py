@@ -12,7 +12,6 @@ one task.  With a single chunk this is an ordinary fit.
 from __future__ import annotations
 
 import json
-import traceback
 
 import numpy as np
 import pandas as pd
@@ -38,7 +37,7 @@ INTRADAY_VALIDATION_SHARE = 0.2
 SCORED = T.StructType([
     T.StructField("symbol", T.StringType()), T.StructField("model", T.StringType()),
     T.StructField("trading_date", T.DateType()), T.StructField("actual", T.DoubleType()),
-    T.StructField("predicted", T.DoubleType()),
+    T.StructField("predicted", T.DoubleType()), T.StructField("error", T.StringType()),
 ])
 
 
@@ -184,7 +183,7 @@ def _fit_additive_group(cfg: additive.AdditiveConfig, pdf: pd.DataFrame) -> pd.D
     y = pdf["value"].to_numpy(float)
     lo, hi = [float(np.min(y))], [float(np.max(y))]
     try:
-        params = additive.fit(pd.to_datetime(pdf["date"]).to_numpy(), y, cfg)
+        params = additive.fit(pd.to_datetime(pdf["date"]).to_numpy(), (y - lo[0]) / ((hi[0] - lo[0]) or 1.0), cfg)
         fitted = additive.predict(params, pd.to_datetime(pdf["date"]).to_numpy(), cfg)
         if not np.all(np.isfinite(fitted)):
             raise FloatingPointError("fitted values are not finite")
@@ -221,16 +220,25 @@ def expected_weights() -> F.Column:
     rest = (layers - 1) * ((units + units) * gates * units + gates * units)
     net = first + rest + units * dense + dense + dense + 1
     order = _cfg_int("weekly_order", 3)
-    n_cp = F.col("weights")[3].cast("int")
-    add = 6 + 2 * n_cp + 2 * order
+    add = 4 + 2 * _cfg_int("n_changepoints", ADDITIVE.n_changepoints) + 2 * order
     return (F.when(F.col("model").isin(*NETWORKS), net)
             .when(F.col("model") == "prophet", add))
 
 
+def model_problem() -> F.Column:
+    """Why a daily model row cannot be applied as it is stored; NULL if it can."""
+    def whole(name: str, size) -> F.Column:
+        filled = F.forall(name, lambda v: v.isNotNull())
+        return F.coalesce(filled & (F.size(name) == size), F.lit(False))
+
+    return (F.when(~whole("weights", expected_weights()), "stored weights are missing or incomplete")
+            .when(~(whole("scale_min", F.lit(1)) & whole("scale_max", F.lit(1))),
+                  "stored bounds are missing or incomplete"))
+
+
 def usable_models(models: DataFrame) -> DataFrame:
-    """Stored rows with status ok whose weights match the network their config describes."""
-    return models.filter((F.col("status") == "ok") & F.col("weights").isNotNull()
-                         & (F.size("weights") == expected_weights()))
+    """Stored rows with status ok that can be applied as they are."""
+    return models.filter((F.col("status") == "ok") & model_problem().isNull())
 
 
 def models_to_train(eligible: DataFrame, models: DataFrame, retrain: bool = False,
@@ -262,103 +270,96 @@ def run_summary(models: DataFrame) -> DataFrame:
 
 # ---------------------------------------------------------------- scoring
 
-def _net_predict(row, x: np.ndarray) -> np.ndarray:
-    cfg = nets.NetConfig.from_json(row["config"])
-    cfg = nets.NetConfig(**{**cfg.__dict__, "cell": row["model"]})
-    params = nets.unflatten(cfg, row["weights"])
+def _apply_model(row, x: np.ndarray, dates: np.ndarray) -> tuple[np.ndarray, str | None]:
+    """Prices one stored model forecasts, from windows ``x`` or from ``dates``, and what went wrong.
+
+    Forecasts that cannot be made are NaN.
+    """
+    none = np.full(len(dates), np.nan)
+    if isinstance(row["problem"], str):
+        return none, row["problem"]
     lo, hi = float(row["scale_min"][0]), float(row["scale_max"][0])
     rng = (hi - lo) or 1.0
-    return nets.predict(cfg, params, (x - lo) / rng) * rng + lo
+    try:
+        if row["model"] in NETWORKS:
+            cfg = nets.NetConfig(**{**nets.NetConfig.from_json(row["config"]).__dict__, "cell": row["model"]})
+            scaled = nets.predict(cfg, nets.unflatten(cfg, row["weights"]), (x - lo) / rng)
+        else:
+            scaled = additive.predict(row["weights"], dates, additive.AdditiveConfig.from_json(row["config"]))
+    except Exception as exc:  # a failing model must not stop the others
+        return none, f"{type(exc).__name__}: {exc}"
+    prices = scaled * rng + lo
+    fine = np.isfinite(prices)
+    return np.where(fine, prices, np.nan), None if fine.all() else "forecast is not finite"
+
+
+APPLIED = ["symbol", "model", "config", "weights", "scale_min", "scale_max"]
 
 
 def _score_group(key, windows: pd.DataFrame, models: pd.DataFrame) -> pd.DataFrame:
     out = []
-    if len(windows) == 0:
-        return pd.DataFrame(columns=SCORED.fieldNames())
     for _, m in models.iterrows():
-        try:
-            if m["model"] in NETWORKS:
-                w = windows[windows["kind"] == "window"]
-                if len(w) == 0:
-                    continue
-                pred = _net_predict(m, _stack(w["x"]))
-            else:
-                w = windows[windows["kind"] == "day"]
-                if len(w) == 0:
-                    continue
-                cfg = additive.AdditiveConfig.from_json(m["config"])
-                pred = additive.predict(m["weights"], pd.to_datetime(w["trading_date"]).to_numpy(), cfg)
-        except Exception:
-            traceback.print_exc()
-            continue
-        keep = np.isfinite(pred)
-        out.append(pd.DataFrame({"symbol": w["symbol"].to_numpy()[keep], "model": m["model"],
-                                 "trading_date": w["trading_date"].to_numpy()[keep],
-                                 "actual": w["y"].to_numpy(float)[keep], "predicted": pred[keep]}))
+        w = windows[windows["kind"] == ("window" if m["model"] in NETWORKS else "day")]
+        if len(w):
+            pred, error = _apply_model(m, _stack(w["x"]) if m["model"] in NETWORKS else None,
+                                       pd.to_datetime(w["trading_date"]).to_numpy())
+            out.append(pd.DataFrame({"symbol": w["symbol"], "model": m["model"],
+                                     "trading_date": w["trading_date"], "actual": w["y"].astype(float),
+                                     "predicted": pred, "error": error}))
     return pd.concat(out) if out else pd.DataFrame(columns=SCORED.fieldNames())
 
 
 def score(models: DataFrame, net_windows: DataFrame, additive_days: DataFrame) -> DataFrame:
-    """Held-out forecasts in price units.
+    """Held-out forecasts in price units of every model with status ok.
 
     ``net_windows``: ``(symbol, trading_date, x, y)`` unscaled test windows,
     predicted by the symbol's networks from their true previous values.
     ``additive_days``: ``(symbol, trading_date, y)`` test days, predicted by
-    the additive model from the date alone.
+    the additive model from the date alone.  A model that cannot be applied
+    keeps its rows, with a NULL forecast and the reason in ``error``.
     """
     rows = (net_windows.select("symbol", "trading_date", "x", "y", F.lit("window").alias("kind"))
             .unionByName(additive_days.select("symbol", "trading_date",
                                               F.lit(None).cast("array<double>").alias("x"), "y",
                                               F.lit("day").alias("kind"))))
-    usable = usable_models(models).select("symbol", "model", "config", "weights", "scale_min",
-                                          "scale_max")
+    ok = models.filter(F.col("status") == "ok").select(*APPLIED, model_problem().alias("problem"))
     return (spread_groups(rows, "symbol").groupBy("symbol")
-            .cogroup(spread_groups(usable, "symbol").groupBy("symbol"))
+            .cogroup(spread_groups(ok, "symbol").groupBy("symbol"))
             .applyInPandas(_score_group, SCORED))
 
 
 FORECAST = T.StructType([
     T.StructField("symbol", T.StringType()), T.StructField("model", T.StringType()),
-    T.StructField("prediction", T.DoubleType()),
+    T.StructField("trading_date", T.DateType()), T.StructField("last_date", T.DateType()),
+    T.StructField("target_date", T.DateType()), T.StructField("prediction", T.DoubleType()),
+    T.StructField("error", T.StringType()),
 ])
 
 
 def _predict_rows(batches):
     for pdf in batches:
-        preds = []
-        for _, r in pdf.iterrows():
-            try:
-                if r["model"] in NETWORKS:
-                    p = float(_net_predict(r, np.asarray(r["x"], dtype=float)[None, :])[0])
-                else:
-                    cfg = additive.AdditiveConfig.from_json(r["config"])
-                    p = float(additive.predict(r["weights"], np.array([r["target_date"]],
-                                                                      dtype="datetime64[D]"), cfg)[0])
-                preds.append(p if np.isfinite(p) else None)
-            except Exception:
-                preds.append(None)
-        yield pd.DataFrame({"symbol": pdf["symbol"], "model": pdf["model"], "prediction": preds})
+        done = [_apply_model(r, None if r["x"] is None else np.asarray(r["x"], dtype=float)[None, :],
+                             np.array([r["target_date"]], dtype="datetime64[D]")) for _, r in pdf.iterrows()]
+        yield pdf[["symbol", "model", "last_date", "target_date"]].assign(
+            trading_date=pdf["last_date"], prediction=[float(p[0]) for p, _ in done],
+            error=[e for _, e in done])[FORECAST.fieldNames()]
 
 
 def predict_next(models: DataFrame, series: DataFrame, lookback: int = 30) -> DataFrame:
-    """One next-close forecast per usable stored model of a symbol with daily closes.
+    """One next-close forecast per stored ok model of a symbol with daily closes.
 
     Networks read the symbol's last ``lookback`` closes; the additive model is
     evaluated at the next weekday after the last close.  ``trading_date`` (the
-    storage key) is the last close date.
+    storage key) is the last close date.  A model that cannot be applied keeps
+    its row, with a NULL forecast and the reason in ``error``.
     """
     last = series.groupBy("symbol").agg(F.max("trading_date").alias("last_date"))
     seqs = last_sequence(series, lookback).select("symbol", "x")
-    rows = (usable_models(models).join(last, "symbol")
-            .join(seqs, "symbol", "left")
-            .withColumn("target_date", next_weekday("last_date"))
-            .filter(~F.col("model").isin(*NETWORKS) | F.col("x").isNotNull()))
-    preds = (rows.select("symbol", "model", "config", "weights", "scale_min", "scale_max", "x",
-                         "target_date")
-             .mapInPandas(_predict_rows, FORECAST))
-    return (preds.join(rows.select("symbol", "model", "last_date", "target_date"), ["symbol", "model"])
-            .select("symbol", "model", F.col("last_date").alias("trading_date"), "last_date",
-                    "target_date", "prediction"))
+    short = F.when(F.col("model").isin(*NETWORKS) & F.col("x").isNull(), f"fewer than {lookback} closes")
+    rows = (models.filter(F.col("status") == "ok").join(last, "symbol").join(seqs, "symbol", "left")
+            .select(*APPLIED, "x", "last_date", next_weekday("last_date").alias("target_date"),
+                    F.coalesce(model_problem(), short).alias("problem")))
+    return rows.mapInPandas(_predict_rows, FORECAST)
 
 
 def fresh_confidence(scored: DataFrame) -> DataFrame:

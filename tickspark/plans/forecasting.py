@@ -85,42 +85,23 @@ def daily_test_windows(series: DataFrame, lookback: int = 30, test_size: float =
     return seqs.filter(F.col("split") == "test").select("symbol", "trading_date", "x", "y")
 
 
-def resolved_models(spark: SparkSession, base: str) -> DataFrame:
-    """Stored ``ok`` models ready to apply.
-
-    Rows whose weights decode as their configured model are used as stored;
-    ``ok`` rows whose weights do not decode are refitted from the tables
-    (daily networks on the scaled daily closes, the additive model on daily
-    prices before the symbol's date cutoff).  Failed stored rows are skipped.
-    """
-    ok = stored(spark, base).filter(F.col("status") == "ok")
-    good = J.usable_models(ok).select(*MODELS.fieldNames())
-    bad = ok.join(good.select("symbol", "model"), ["symbol", "model"], "left_anti")
-    series = close_series_of(spark, base)
-    parts = [good]
-    for cell in J.NETWORKS:
-        parts.append(J.fit_daily_network(series, bad.filter(F.col("model") == cell).select("symbol"), cell))
-    prophet = bad.filter(F.col("model") == "prophet").select("symbol")
-    parts.append(J.fit_additive_model(additive_training_rows(spark, base).join(prophet, "symbol", "left_semi")))
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p.select(*MODELS.fieldNames()))
-    return materialize(out)
+def loadable(spark: SparkSession, base: str) -> DataFrame:
+    """The stored daily forecasters, each holding a whole model."""
+    return J.stored_models(read_table(spark, base, "model_store"))
 
 
 def score_holdout(spark, base):
-    """Held-out forecasts of every stored ok model, in price units."""
-    changes = changes_of(spark, base)
-    days = (C.daily_last_price(changes).join(W.date_cutoffs(changes), "symbol")
-            .filter(F.col("date") >= F.col("cutoff"))
-            .select("symbol", F.col("date").alias("trading_date"),
-                    F.col("price").cast("double").alias("y")))
-    return J.score(resolved_models(spark, base), daily_test_windows(close_series_of(spark, base)), days)
+    """Held-out forecasts of every stored ok model, in price units; nothing is fitted."""
+    series = close_series_of(spark, base)
+    days = (series.join(W.date_cutoffs(changes_of(spark, base)), "symbol")
+            .filter(F.col("trading_date") >= F.col("cutoff"))
+            .select("symbol", "trading_date", F.col("close").alias("y")))
+    return J.score(loadable(spark, base), daily_test_windows(series), days).drop("error")
 
 
 def predict_next(spark, base):
-    """Next-close forecast of every stored ok model, with the date it targets."""
-    return J.predict_next(resolved_models(spark, base), close_series_of(spark, base))
+    """Next-close forecast of every stored ok model, with the date it targets; nothing is fitted."""
+    return J.predict_next(loadable(spark, base), close_series_of(spark, base)).drop("error")
 
 
 def models_to_train(spark, base, retrain=False):
@@ -148,12 +129,21 @@ class ForecastRun:
 def forecast_run(ticks_df: DataFrame, fitted: DataFrame, existing: DataFrame, as_of=AS_OF,
                  run_date: dt.date = RUN_DATE, min_days: int = 45, lookback: int = 30,
                  test_size: float = 0.2, retrain: bool = False, days_back: int = DAYS_BACK,
-                 net_overrides: dict | None = None) -> ForecastRun:
-    """The daily batch: bars, eligible symbols, fit or reuse three models, forecast, blend, upsert."""
+                 net_overrides: dict | None = None, symbol: str | None = None,
+                 top: int | None = None) -> ForecastRun:
+    """The daily batch: bars, eligible symbols, fit or reuse three models, forecast, blend, upsert.
+
+    ``symbol`` limits the run to one symbol, ``top`` to those with the largest
+    last daily volume.
+    """
     overrides = dict(net_overrides or {})
     overrides.setdefault("lookback", lookback)
     bars = B.daily_bars(ticks_df, as_of, days_back)
     eligible = B.eligible_symbols(bars, min_days)
+    if symbol is not None:
+        eligible = eligible.filter(F.col("symbol") == symbol.strip().upper())
+    if top is not None:
+        eligible = eligible.join(B.top_by_last_volume(bars, top), "symbol", "left_semi")
     series = W.close_series(bars).join(eligible.select("symbol"), "symbol", "left_semi")
     models = J.stored_models(fitted).join(eligible.select("symbol"), "symbol", "left_semi")
     reuse = (J.usable_models(models).filter(F.col("model").isin(*MODEL_ORDER))
@@ -172,7 +162,7 @@ def forecast_run(ticks_df: DataFrame, fitted: DataFrame, existing: DataFrame, as
 
     test_days = (ranked.filter(F.col("split") == "test")
                  .select("symbol", "trading_date", F.col("close").alias("y")))
-    scored = J.score(fresh, daily_test_windows(series, lookback, test_size), test_days)
+    scored = materialize(J.score(fresh, daily_test_windows(series, lookback, test_size), test_days))
     metrics = E.regression_metrics(scored)
     fresh_ok = fresh.filter(F.col("status") == "ok")
     conf = (fresh_ok.select("symbol", "model")
@@ -180,7 +170,8 @@ def forecast_run(ticks_df: DataFrame, fitted: DataFrame, existing: DataFrame, as
             .select("symbol", "model", F.coalesce("confidence", F.lit(0.0)).alias("confidence"))
             .unionByName(J.reused_confidences(reuse)))
     usable = fresh_ok.select(*MODELS.fieldNames()).unionByName(reuse.select(*MODELS.fieldNames()))
-    nxt = J.predict_next(usable, series, lookback).filter(F.col("prediction").isNotNull())
+    tried = materialize(J.predict_next(usable, series, lookback))
+    nxt = tried.filter(F.col("prediction").isNotNull())
     long = nxt.join(conf, ["symbol", "model"]).select("symbol", "model", "prediction", "confidence")
     wide = P.blend(long, ["symbol"])
     priced = (wide.join(B.current_price(bars).select("symbol", F.col("price").alias("current_price")),
@@ -191,10 +182,14 @@ def forecast_run(ticks_df: DataFrame, fitted: DataFrame, existing: DataFrame, as
     table = P.upsert_predictions(existing, incoming)
     rows = table.join(incoming.select("symbol", "trading_date"), ["symbol", "trading_date"], "left_semi")
 
+    problems = [df.filter(F.col("error").isNotNull()).select("symbol", F.concat_ws(": ", "model", "error").alias("error"))
+                for df in (fresh, scored, tried)]
+    errors = (problems[0].unionByName(problems[1]).unionByName(problems[2]).groupBy("symbol")
+              .agg(F.concat_ws("; ", F.sort_array(F.collect_set("error"))).alias("error")))
     status = (eligible.select("symbol")
-              .join(fresh.groupBy("symbol").agg(
-                  F.max((F.col("status") == "ok").cast("int")).alias("_fresh_ok"),
-                  F.concat_ws("; ", F.collect_list("error")).alias("error")), "symbol", "left")
+              .join(fresh.groupBy("symbol").agg(F.count_if(F.col("status") == "ok").alias("_fresh_ok")),
+                    "symbol", "left")
+              .join(errors, "symbol", "left")
               .join(reuse.groupBy("symbol").agg(F.count(F.lit(1)).alias("_reused")), "symbol", "left")
               .join(nxt.groupBy("symbol").agg(F.count(F.lit(1)).alias("_forecasts")), "symbol", "left")
               .select("symbol",
@@ -202,7 +197,7 @@ def forecast_run(ticks_df: DataFrame, fitted: DataFrame, existing: DataFrame, as
                       .alias("status"),
                       F.coalesce("_fresh_ok", F.lit(0)).alias("fresh_ok"),
                       F.coalesce("_reused", F.lit(0)).alias("reused"),
-                      F.when(F.col("error") != "", F.col("error")).alias("error")))
+                      "error"))
     results = (metrics.join(nxt.select("symbol", "model", "prediction"), ["symbol", "model"], "full_outer")
                .select("symbol", "model", "prediction", "MSE", "RMSE", "MAE", "R2", "MAPE"))
     return ForecastRun(rows, table, fresh, status, results)
@@ -219,20 +214,29 @@ def daily_forecast_run(spark, base, as_of=AS_OF, run_date=RUN_DATE, min_days=45,
     return run.predictions.select(*PREDICTION_RUN_COLUMNS)
 
 
-def run_daily_forecast(spark: SparkSession, base: str, out: str, **params) -> ForecastRun:
-    """Run the daily batch and store its outputs under ``out``.
+def run_daily_forecast(spark: SparkSession, base: str, out: str, **params) -> DataFrame:
+    """Run the daily batch, store its outputs under ``out`` and return the status of each symbol.
 
-    Writes newly fitted models (``models``), per-symbol status (``run_status``),
-    model results as a headed CSV (``model_results``) and upserts the
-    prediction table (``predictions``, only the touched date partitions).
+    Models and predictions that earlier runs stored under ``out`` are used
+    again; the first run starts from the tables in ``base``.  Writes newly
+    fitted models (``models``), per-symbol status (``run_status``), model
+    results as a headed CSV (``model_results``) and upserts the prediction
+    table (``predictions``, only the touched date partitions).
     """
-    run = forecast_run(ticks(spark, base), read_table(spark, base, "fitted_models"),
-                       read_table(spark, base, "predictions"), **params)
+    models = sinks.read_if_stored(spark, f"{out}/models")
+    known = sinks.read_if_stored(spark, f"{out}/predictions")
+    run = forecast_run(ticks(spark, base),
+                       read_table(spark, base, "fitted_models") if models is None else sinks.newest_models(models),
+                       read_table(spark, base, "predictions") if known is None else known, **params)
+    status = materialize(run.status)
     sinks.save_models(run.models, f"{out}/models")
-    run.status.write.mode("append").parquet(f"{out}/run_status")
+    status.write.mode("append").parquet(f"{out}/run_status")
     sinks.write_report(run.results, f"{out}/model_results")
-    sinks.write_upsert(run.table, run.predictions.select("trading_date"), f"{out}/predictions")
-    return run
+    if known is None:
+        sinks.overwrite_partitions(run.table, f"{out}/predictions")
+    else:
+        sinks.write_upsert(run.table, run.predictions.select("trading_date"), f"{out}/predictions")
+    return status
 
 
 def intraday_study(spark, base):
@@ -259,7 +263,7 @@ def intraday_study(spark, base):
                          F.col("price").cast("double").alias("y")))
     empty_windows = test_days.select("symbol", "trading_date",
                                      F.lit(None).cast("array<double>").alias("x"), "y").limit(0)
-    day_scores = J.score(base_model, empty_windows, test_days)
+    day_scores = J.score(base_model, empty_windows, test_days).drop("error")
     eod = (E.eod_predictions(tick_scores)
            .unionByName(E.eod_predictions(
                day_scores.withColumn("time", F.col("trading_date").cast("timestamp"))
