@@ -152,10 +152,10 @@ def feature_table(bars: DataFrame) -> DataFrame:
     t = (p.join(m, ["symbol", "trading_date"]).join(v, ["symbol", "trading_date"])
          .join(vol, ["symbol", "trading_date"]))
     nxt = F.lead("close").over(_w())
-    return (t.withColumn("macd_rel", F.col("macd") / F.col("close"))
-            .withColumn("macd_hist_rel", F.col("macd_hist") / F.col("close"))
-            .withColumn("atr_rel", F.col("atr_14") / F.col("close"))
-            .withColumn("target", (nxt - F.col("close")) / F.col("close") * 100.0))
+    return (t.withColumn("macd_rel", F.try_divide("macd", "close"))
+            .withColumn("macd_hist_rel", F.try_divide("macd_hist", "close"))
+            .withColumn("atr_rel", F.try_divide("atr_14", "close"))
+            .withColumn("target", F.try_divide(nxt - F.col("close"), F.col("close")) * 100.0))
 
 
 def feature_importance(bars: DataFrame, trees: int = 50, seed: int = 7) -> DataFrame:
@@ -193,3 +193,47 @@ def feature_importance(bars: DataFrame, trees: int = 50, seed: int = 7) -> DataF
                                            F.row_number().over(w_gbt)))
             .withColumn("mean_importance", (F.col("rf_importance") + F.col("gbt_importance")) / 2)
             .orderBy(F.desc_nulls_last("mean_importance"), "feature"))
+
+
+# Stands for an indicator without a value; below every real one, so that trees can set it apart.
+NO_VALUE = -1e9
+
+
+def forecast_cases(bars: DataFrame) -> DataFrame:
+    """Each positive close that has a later one, with that one's date and value and the day's indicators."""
+    series = (closes(bars).filter(F.col("close_price") > 0)
+              .select("symbol", "trading_date", F.col("close_price").cast("double").alias("close"))
+              .withColumn("next_date", F.lead("trading_date").over(_w()))
+              .withColumn("actual", F.lead("close").over(_w())).filter(F.col("actual").isNotNull()))
+    found = feature_table(bars).select("symbol", "trading_date", *FEATURES)
+    filled = [F.coalesce(F.when(~F.isnan(c), F.col(c)), F.lit(NO_VALUE)).alias(c) for c in FEATURES]
+    return series.join(found, ["symbol", "trading_date"], "left").select(*series.columns, *filled)
+
+
+def case_cutoff(cases: DataFrame, train_percent: int = 80):
+    """The case date that ``train_percent`` of all case dates precede; None without cases."""
+    days = F.sort_array(F.collect_set("trading_date"))
+    return cases.agg(F.get(days, F.floor(F.size(days) * train_percent / 100).cast("int"))).first()[0]
+
+
+def fit_indicator_model(cases: DataFrame, cutoff, trees: int = 100, depth: int = 5, seed: int = 7):
+    """A random forest of the next close's relative change, for all symbols together.
+
+    It learns only from cases whose next close is dated before ``cutoff``.
+    """
+    from pyspark.ml import Pipeline
+    from pyspark.ml.feature import VectorAssembler
+    from pyspark.ml.regression import RandomForestRegressor
+
+    known = (cases.filter(F.col("next_date") < F.lit(cutoff))
+             .withColumn("change", F.ln(F.col("actual") / F.col("close"))))
+    forest = RandomForestRegressor(labelCol="change", predictionCol="predicted_change", numTrees=trees,
+                                   maxDepth=depth, minInstancesPerNode=20, seed=seed)
+    return Pipeline(stages=[VectorAssembler(inputCols=FEATURES, outputCol="features"), forest]).fit(known)
+
+
+def apply_indicator_model(model, cases: DataFrame, cutoff) -> DataFrame:
+    """Forecast next closes, in price units, of the cases dated on or after ``cutoff``."""
+    return (model.transform(cases.filter(F.col("trading_date") >= F.lit(cutoff)))
+            .select("symbol", "trading_date", "close", "next_date", "actual",
+                    (F.col("close") * F.exp("predicted_change")).alias("predicted")))

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tickspark.operators.sequential import previous_value, time_bucket
+from tickspark.operators.sequential import last_non_null, previous_value, time_bucket
 
 
 def dataset_profile(ticks: DataFrame) -> DataFrame:
@@ -97,3 +97,48 @@ def collection_quality(capture_log: DataFrame, pages: DataFrame) -> DataFrame:
         "latency_mean",
         F.col("_p")[0].alias("latency_p50"), F.col("_p")[1].alias("latency_p95"),
         F.col("_p")[2].alias("latency_p99"))
+
+
+def collection_outages(capture_log: DataFrame) -> DataFrame:
+    """Every unbroken run of unsuccessful captures, with its length and causes.
+
+    The attempts of a run share the ``ok`` attempt that ends it; it is looked
+    up within each hour, and across hours from one row per hour.  A run at the
+    end of the log has no end yet.
+    """
+    ok = F.col("status").eqNullSafe("ok")
+    log = (capture_log.select("cycle_id", "started_at", "status", "error",
+                              F.when(ok, F.struct("started_at", "cycle_id")).alias("_ok"),
+                              (-F.unix_micros("started_at")).alias("_back"), (-F.col("cycle_id")).alias("_back_id"))
+           .withColumn("_hour", -F.unix_micros(time_bucket("started_at"))))
+    runs = last_non_null(log, [], ["_back", "_back_id"], "_hour", "_ok", "_next").filter(~ok)
+    first = F.min(F.struct("started_at", "cycle_id"))
+    found = runs.groupBy("_next").agg(
+        first.alias("_first"), F.count(F.lit(1)).alias("attempts"),
+        F.count_if(F.col("status") == "failed").alias("failed"),
+        F.count_if(F.col("status") == "rejected").alias("rejected"),
+        F.sort_array(F.collect_set("error")).alias("errors"))
+    start, end = F.col("_first.started_at"), F.col("_next.started_at")
+    return found.select(F.col("_first.cycle_id").alias("first_cycle_id"), start.alias("outage_start"),
+                        end.alias("outage_end"),
+                        ((F.unix_micros(end) - F.unix_micros(start)) / 1e6).alias("seconds"),
+                        "attempts", "failed", "rejected", "errors")
+
+
+def collection_uptime(capture_log: DataFrame) -> DataFrame:
+    """Share of the time between the first and the last capture that lies outside outages.
+
+    ``uptime`` is NULL if the log spans no time.
+    """
+    outages = collection_outages(capture_log)
+    rows = (capture_log.select("started_at")
+            .unionByName(outages.select("outage_start", "outage_end", "seconds"), allowMissingColumns=True))
+    seconds = lambda a, b: (F.unix_micros(b) - F.unix_micros(a)) / 1e6
+    open_since = F.max(F.when(F.col("outage_end").isNull(), F.col("outage_start")))
+    totals = rows.agg(F.min("started_at").alias("first_attempt"), F.max("started_at").alias("last_attempt"),
+                      F.count("outage_start").alias("outages"), F.sum("seconds").alias("_ended"),
+                      open_since.alias("_open"))
+    down = F.coalesce("_ended", F.lit(0.0)) + F.coalesce(seconds(F.col("_open"), F.col("last_attempt")), F.lit(0.0))
+    whole = seconds(F.col("first_attempt"), F.col("last_attempt"))
+    return totals.select("first_attempt", "last_attempt", "outages", down.alias("seconds_down"),
+                         (1 - F.try_divide(down, whole)).alias("uptime"))

@@ -14,6 +14,7 @@ from tickspark.operators import evaluate as E
 from tickspark.operators import predictions as P
 from tickspark.operators import windows as W
 from tickspark.operators.forecast import jobs as J
+from tickspark.operators.forecast import replay as R
 from tickspark.plans import market as market_sql
 from tickspark.plans.defaults import AS_OF, DAYS_BACK, RUN_DATE
 from tickspark.plans.market import bars_of, ticks
@@ -104,6 +105,57 @@ def predict_next(spark, base):
     return J.predict_next(loadable(spark, base), close_series_of(spark, base)).drop("error")
 
 
+def catch_up_predictions(spark, base, symbol=None, top=None):
+    """Predictions missing for past weekdays, from the models stored by then; nothing is fitted."""
+    return catch_up(spark, base, read_table(spark, base, "predictions"), symbol, top)
+
+
+def catch_up(spark: SparkSession, base: str, known: DataFrame, symbol: str | None = None,
+             top: int | None = None) -> DataFrame:
+    """Rows missing from ``known``, for all symbols, one, or the ``top`` with the largest last volume."""
+    bars = bars_of(spark, base)
+    if symbol is not None:
+        bars = bars.filter(F.col("symbol") == symbol.strip().upper())
+    if top is not None:
+        bars = bars.join(B.top_by_last_volume(bars, top), "symbol", "left_semi")
+    return R.catch_up_predictions(loadable(spark, base), bars, known)
+
+
+def run_catch_up(spark: SparkSession, base: str, out: str, symbol: str | None = None,
+                 top: int | None = None) -> None:
+    """Add the missing predictions to the table under ``out``, which starts as a copy of that in ``base``.
+
+    Stored predictions stay as they are, so a second run adds nothing.
+    """
+    path = f"{out}/predictions"
+    if sinks.read_if_stored(spark, path) is None:
+        read_table(spark, base, "predictions").write.partitionBy("trading_date").parquet(path)
+    missing = catch_up(spark, base, spark.read.parquet(path), symbol, top)
+    rows = (P.prediction_rows(missing.withColumn("run_at", F.current_timestamp()))
+            .withColumn("model_version", F.lit(P.NEW_MODEL_VERSION)))
+    rows.write.mode("append").partitionBy("trading_date").parquet(path)
+
+
+def walk_forward(spark: SparkSession, base: str) -> tuple[DataFrame, DataFrame]:
+    series = close_series_of(spark, base).join(eligible_of(spark, base), "symbol", "left_semi")
+    return R.walk_forward(series)
+
+
+def walk_forward_validation(spark, base):
+    """Test closes forecast by models that are fitted anew every five days on the past only."""
+    return walk_forward(spark, base)[0]
+
+
+def run_walk_forward(spark: SparkSession, base: str, out: str) -> None:
+    """Store the forecasts, their errors beside the naive forecast's, and failed fits under ``out``."""
+    rows, models = walk_forward(spark, base)
+    rows = materialize(rows)
+    rows.write.parquet(f"{out}/forecasts")
+    R.walk_forward_report(rows).write.parquet(f"{out}/report")
+    (models.filter(F.col("status") == "failed").select("symbol", "fold", "model", "error")
+     .write.parquet(f"{out}/failed_fits"))
+
+
 def models_to_train(spark, base, retrain=False):
     return J.models_to_train(eligible_of(spark, base), stored(spark, base), retrain)
 

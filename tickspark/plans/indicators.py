@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from tickspark.operators import indicators as I
 from tickspark.plans.market import bars_of
+from tickspark.session import materialize
 
 
 def price_features(spark, base):
@@ -26,6 +27,22 @@ def feature_importance(spark, base):
     return I.feature_importance(bars_of(spark, base))
 
 
+def indicator_forecasts(spark, base, model_path=None):
+    """Held-out next closes forecast from technical indicators by one forest for all symbols.
+
+    With ``model_path``, the fitted forest is stored there and applied as it is read back.
+    """
+    from pyspark.ml import PipelineModel
+
+    cases = materialize(I.forecast_cases(bars_of(spark, base)))
+    cutoff = I.case_cutoff(cases)
+    model = I.fit_indicator_model(cases, cutoff)
+    if model_path:
+        model.save(model_path)
+        model = PipelineModel.load(model_path)
+    return I.apply_indicator_model(model, cases, cutoff)
+
+
 # Reference SQL (DuckDB dialect) for the fixed-output indicator jobs; tests compare them.
 
 _BARS = """

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tickspark.operators import outcomes as O
 from tickspark.operators import predictions as P
 from tickspark.plans.defaults import RUN_DATE, SERVED_SYMBOL
 from tickspark.plans import market
@@ -72,6 +73,16 @@ def board_with_predictions(spark, base, today=RUN_DATE, days=7):
                     P.display_text("prediction").alias("prediction_text")))
 
 
+def prediction_track_record(spark, base):
+    """Errors and direction of the published predictions against the closes that followed."""
+    return O.track_record(stored(spark, base), bars_of(spark, base))
+
+
+def signal_backtest(spark, base):
+    """What following the published BUY and SELL signals would have earned per symbol."""
+    return O.signal_backtest(stored(spark, base), bars_of(spark, base))
+
+
 # Reference SQL (DuckDB dialect) for the jobs above; tests compare them.
 
 
@@ -183,3 +194,47 @@ SELECT symbol, 'close' AS series, trading_date AS date, CAST(close_price AS DOUB
 FROM bars WHERE symbol IN (SELECT symbol FROM pts)
 UNION ALL SELECT * FROM pts
 """
+
+_WEEKDAY_CLOSES = f"""
+SELECT symbol, trading_date, CAST(close_price AS DOUBLE) AS close FROM ({market.DAILY_BARS_SQL})
+WHERE close_price IS NOT NULL AND isodow(trading_date) < 6
+"""
+
+PREDICTION_TRACK_RECORD_SQL = f"""
+WITH c AS ({_WEEKDAY_CLOSES}),
+p AS (SELECT DISTINCT ON (symbol, trading_date) * FROM predictions),
+o AS (SELECT p.*, CAST(current_price AS DOUBLE) AS now,
+             (SELECT arg_min(c.close, c.trading_date) FROM c
+              WHERE c.symbol = p.symbol AND c.trading_date > p.trading_date) AS outcome FROM p),
+f AS (SELECT symbol, outcome, now, 'lstm' AS forecaster, CAST(nullif(lstm_pred, 0) AS DOUBLE) AS forecast FROM o
+      UNION ALL SELECT symbol, outcome, now, 'rnn', CAST(nullif(rnn_pred, 0) AS DOUBLE) FROM o
+      UNION ALL SELECT symbol, outcome, now, 'prophet', CAST(nullif(prophet_pred, 0) AS DOUBLE) FROM o
+      UNION ALL SELECT symbol, outcome, now, 'ensemble',
+                       CAST(coalesce(nullif(predicted_close, 0), nullif(ensemble_pred, 0)) AS DOUBLE) FROM o)
+SELECT symbol, forecaster, count(*) AS n, avg(abs(outcome - forecast)) AS MAE,
+       CASE WHEN count(*) FILTER (WHERE outcome = 0) = 0
+            THEN 100 * avg(abs((outcome - forecast) / outcome)) END AS MAPE,
+       100 * avg(CAST((forecast > now) = (outcome > now) AS INT)) AS direction_accuracy,
+       avg(abs(outcome - now)) AS naive_MAE
+FROM f WHERE outcome IS NOT NULL AND forecast IS NOT NULL GROUP BY ALL
+"""
+
+SIGNAL_BACKTEST_SQL = f"""
+WITH p AS (SELECT DISTINCT symbol, trading_date, signal FROM predictions),
+c AS (SELECT w.* FROM ({_WEEKDAY_CLOSES}) w JOIN (SELECT symbol, min(trading_date) AS d FROM p GROUP BY ALL) s
+      ON s.symbol = w.symbol AND w.trading_date >= s.d WHERE close > 0),
+acts AS (SELECT p.symbol, min(c.trading_date) AS d, p.trading_date AS said, any_value(p.signal) AS signal
+         FROM p JOIN c ON c.symbol = p.symbol AND c.trading_date >= p.trading_date
+         WHERE p.signal IN ('BUY', 'SELL') GROUP BY p.symbol, p.trading_date),
+a AS (SELECT symbol, d, arg_max(signal, said) AS signal FROM acts GROUP BY ALL),
+t AS (SELECT *, lag(signal) OVER (PARTITION BY symbol ORDER BY d) AS prev FROM a),
+e AS (SELECT t.*, c.close, lead(c.close) OVER (PARTITION BY t.symbol ORDER BY d) AS next_close
+      FROM t JOIN c ON c.symbol = t.symbol AND c.trading_date = t.d WHERE signal IS DISTINCT FROM prev),
+l AS (SELECT symbol, min(trading_date) AS first_date, max(trading_date) AS last_date,
+             arg_min(close, trading_date) AS f, arg_max(close, trading_date) AS l FROM c GROUP BY ALL),
+h AS (SELECT e.symbol, e.close AS bought, coalesce(next_close, l.l) AS sold
+      FROM e JOIN l USING (symbol) WHERE signal = 'BUY')
+SELECT symbol, first_date, last_date, count(bought) AS trades, count(*) FILTER (WHERE sold > bought) AS winning_trades,
+       coalesce(product(sold / bought), 1) - 1 AS strategy_return, any_value(l.l / l.f) - 1 AS buy_hold_return
+FROM l LEFT JOIN h USING (symbol) GROUP BY ALL
+"""

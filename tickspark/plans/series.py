@@ -62,6 +62,16 @@ def collection_quality(spark, base):
                                 read_table(spark, base, "board_pages"))
 
 
+def collection_outages(spark, base):
+    """Every unbroken run of unsuccessful captures, with its length and causes."""
+    return P.collection_outages(read_table(spark, base, "capture_log"))
+
+
+def collection_uptime(spark, base):
+    """Share of the logged time in which collection worked."""
+    return P.collection_uptime(read_table(spark, base, "capture_log"))
+
+
 def derive_changes(spark, base):
     return C.derive_changes(ticks(spark, base))
 
@@ -341,3 +351,27 @@ SELECT symbol, cutoff, seq_train, seq_test, coalesce(daily_train, 0) AS daily_tr
        coalesce(daily_test, 0) AS daily_test, changes / closes AS per_close
 FROM w LEFT JOIN d USING (symbol) LEFT JOIN n USING (symbol)
 """
+
+COLLECTION_OUTAGES_SQL = """
+WITH a AS (SELECT *, count(*) FILTER (WHERE status = 'ok') OVER (ORDER BY started_at, cycle_id) AS g
+           FROM capture_log),
+r AS (SELECT g, arg_min(cycle_id, (started_at, cycle_id)) AS first_cycle_id, min(started_at) AS outage_start,
+             count(*) AS attempts, count(*) FILTER (WHERE status = 'failed') AS failed,
+             count(*) FILTER (WHERE status = 'rejected') AS rejected,
+             coalesce(list_sort(list(DISTINCT error) FILTER (WHERE error IS NOT NULL)), []) AS errors
+      FROM a WHERE status <> 'ok' GROUP BY g)
+SELECT first_cycle_id, outage_start, e.started_at AS outage_end,
+       (epoch_us(e.started_at) - epoch_us(outage_start)) / 1e6 AS seconds, attempts, failed, rejected, errors
+FROM r LEFT JOIN (SELECT g, started_at FROM a WHERE status = 'ok') e ON e.g = r.g + 1
+"""
+
+COLLECTION_UPTIME_SQL = f"""
+WITH s AS (SELECT min(started_at) AS first_attempt, max(started_at) AS last_attempt FROM capture_log),
+o AS (SELECT count(*) AS outages,
+             coalesce(sum(epoch_us(coalesce(outage_end, last_attempt)) - epoch_us(outage_start)) / 1e6, 0)
+               AS seconds_down
+      FROM ({COLLECTION_OUTAGES_SQL}), s)
+SELECT first_attempt, last_attempt, outages, seconds_down,
+       1 - seconds_down / ((epoch_us(last_attempt) - epoch_us(first_attempt)) / 1e6) AS uptime
+FROM s, o
+"""
