@@ -12,17 +12,18 @@ from tickspark.session import checkpoint_dir
 from tickspark.sources.tables import read_table
 
 
-def _with_text(found: DataFrame, text: Column) -> DataFrame:
-    """The documents in ``row`` with a new text and its length, if they keep one."""
-    docs = found.select(F.col("row").withField("text", text).alias("row")).select("row.*")
-    return docs.withColumn("n_chars", F.char_length("text").cast(docs.schema["n_chars"].dataType)) \
-        if "n_chars" in docs.columns else docs
+def _with_text(found: DataFrame, text: Column, docs: DataFrame) -> DataFrame:
+    """The documents in ``row`` with a new text and its length, if they keep one, in the columns of ``docs``."""
+    new = found.select(*[(text if c == "text" else F.col(f"row.`{c}`")).alias(c) for c in docs.columns])
+    if "n_chars" in docs.columns:
+        new = new.withColumn("n_chars", F.char_length("text").cast(docs.schema["n_chars"].dataType))
+    return new
 
 
 def drop_low_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that fail the quality rules; the others lose the lines that their host repeats everywhere."""
     judged = quality.judge(docs).filter("found.kept")
-    return _with_text(judged, quality.without_lines(F.col("row.text"), F.col("found.lost_lines")))
+    return _with_text(judged, quality.without_lines(F.col("row.text"), F.col("found.lost_lines")), docs)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -44,8 +45,8 @@ def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 def redact_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Replace personal data by its kind in brackets."""
-    found = personal.find_personal_data(docs, personal.fit(docs))
-    return _with_text(found, personal.redact(F.col("row.text"), F.col("found.spans")))
+    found = personal.redact(docs, personal.fit(docs), carry=[c for c in docs.columns if c != "text"])
+    return _with_text(found, F.col("found.text"), docs)
 
 
 def encode_texts(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

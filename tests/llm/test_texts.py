@@ -137,9 +137,9 @@ def test_tagger_adds_what_the_rules_miss(spark, odd_docs, tagger):
     docs = spark.createDataFrame(rows([text, "so it is said " * 9]), COLUMNS)
     first, second = personal.find_personal_data(docs, tagger).collect()
     assert first.found.base == [] and [tuple(s) for s in first.found.spans] == [(2, 24, 40)] and second.found.spans == []
-    found = personal.find_personal_data(docs, tagger)
-    assert found.select(personal.redact(F.col("row.text"), F.col("found.spans"))).first()[0] == text.replace(
-        "4111111111111112", "[CARD]")
+    assert [r.found.text for r in personal.redact(docs, tagger).collect()] == [
+        text.replace("4111111111111112", "[CARD]"), "so it is said " * 9]
+    assert [r.found.text for r in personal.redact(odd_docs, tagger).collect()] == [r.text for r in odd_docs.collect()]
     assert all(r.found.spans == [] for r in personal.find_personal_data(odd_docs, tagger).collect())
 
 

@@ -155,10 +155,12 @@ def find_benchmark_windows(docs: DataFrame, benchmark: DataFrame, text: str = "t
     """
     kept = docs.columns if carry is None else list(carry)
     blocks = item_blocks(benchmark, item, item_text, block_bytes)
-    found = docs.select(F.struct(*[F.col(f"`{c}`") for c in kept]).alias("row"), F.col(f"`{text}`").alias("text"))
+    row = F.struct(*[F.col(f"`{c}`") for c in kept]).alias("row")
+    apart = text not in kept
+    found = docs.select(row, F.col(f"`{text}`").alias("text")) if apart else docs.select(row)
     for k, rows in enumerate(blocks):
         items = [tuple(r) for r in rows.collect()]
-        out = annotate(found, "text", lambda items=items: WindowSearch(items, window), _FOUND,
+        out = annotate(found, "text" if apart else ("row", text), lambda items=items: WindowSearch(items, window), _FOUND,
                        carry=found.columns if k < len(blocks) - 1 else [c for c in found.columns if c != "text"])
         found = out.select("row.*", F.col("found").alias(f"found{k}"))
     parts = [F.col(f"found{k}") for k in range(len(blocks))]

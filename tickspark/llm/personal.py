@@ -197,6 +197,18 @@ def plausible(text: str, kind: int, start: int, end: int) -> bool:
             7 <= digits <= 15)[kind]
 
 
+def spans_of(tagger: Tagger, texts: list[bytes | None]) -> tuple[list[list[Span]], list[list[Span]]]:
+    """For each text, the rules' spans, and these with the tagger's that don't overlap them."""
+    base: list[list[Span]] = [[] for _ in texts]
+    spans = list(base)
+    some = [i for i, t in enumerate(texts) if t and re.search(rb"[0-9@]", t)]
+    whole = [texts[i].decode() for i in some]
+    for i, t, more in zip(some, whole, tagged_spans(tagger, whole)):
+        base[i] = rule_spans(t)
+        spans[i] = sorted(base[i] + free_of(base[i], [s for s in more if plausible(t, *s)]))
+    return base, spans
+
+
 def find_personal_data(docs: DataFrame, tagger: Tagger, text: str = "text", carry: list[str] | None = None) -> DataFrame:
     """Find personal data in every whole text: ``found`` beside the carried columns in ``row``.
 
@@ -207,30 +219,31 @@ def find_personal_data(docs: DataFrame, tagger: Tagger, text: str = "text", carr
     """
     def annotator():
         def work(texts: list) -> dict:
-            base: list[list[Span]] = [[] for _ in texts]
-            spans = list(base)
-            some = [i for i, t in enumerate(texts) if t and re.search(rb"[0-9@]", t)]
-            whole = [texts[i].decode() for i in some]
-            for i, t, more in zip(some, whole, tagged_spans(tagger, whole)):
-                base[i] = rule_spans(t)
-                spans[i] = sorted(base[i] + free_of(base[i], [s for s in more if plausible(t, *s)]))
             return {k: [[dict(zip(("kind", "start", "end"), s)) for s in row] for row in v]
-                    for k, v in (("base", base), ("spans", spans))}
+                    for k, v in zip(("base", "spans"), spans_of(tagger, texts))}
         return work
     return annotate(docs, text, annotator, _FOUND, carry=carry)
 
 
-def redact(text: F.Column, spans: F.Column) -> F.Column:
+def redacted(text: str, spans: Iterable[Span]) -> str:
     """The text with each span replaced by its kind in brackets, such as [EMAIL].  Overlapping spans count as one."""
-    @F.udf("string")
-    def replaced(value, found):
-        out, at = [], 0
-        for a, b, kind in sorted((s.start, s.end, s.kind) for s in found or ()):
-            if a >= at:
-                out += [value[at:a], f"[{KINDS[kind].upper()}]"]
-            at = max(at, b)
-        return "".join([*out, value[at:]]) if out else value
-    return F.when(F.size(spans) > 0, replaced(text, spans)).otherwise(text)
+    out, at = [], 0
+    for kind, a, b in sorted(spans, key=lambda s: (s[1], s[2], s[0])):
+        if a >= at:
+            out += [text[at:a], f"[{KINDS[kind].upper()}]"]
+        at = max(at, b)
+    return "".join([*out, text[at:]])
+
+
+def redact(docs: DataFrame, tagger: Tagger, text: str = "text", carry: list[str] | None = None) -> DataFrame:
+    """Every whole text without its personal data: ``found.text`` beside the carried columns in ``row``.
+
+    Texts without personal data, null and empty ones stay as they are.
+    """
+    def annotator():
+        return lambda texts: {"text": [redacted(t.decode(), s) if s else t
+                                       for t, s in zip(texts, spans_of(tagger, texts)[1])]}
+    return annotate(docs, text, annotator, T.StructType([T.StructField("text", T.StringType())]), carry=carry)
 
 
 def written(spans: F.Column) -> F.Column:

@@ -14,43 +14,60 @@ from pyspark.sql import types as T
 BLOCK_BYTES = 4 << 20
 
 
-def slices(batch: pa.RecordBatch, column: str, limit: int = BLOCK_BYTES) -> Iterator[pa.RecordBatch]:
-    """Cut a batch so that the texts of each slice have at most ``limit`` bytes; a longer text is alone."""
-    values = batch.column(column)
+def slices(batch: pa.RecordBatch, values: pa.Array, limit: int = BLOCK_BYTES) -> Iterator[tuple[pa.RecordBatch, pa.Array]]:
+    """Cut a batch and its texts so that the texts of each slice have at most ``limit`` bytes; a longer text is alone."""
     length = pc.list_value_length if pa.types.is_list(values.type) else pc.binary_length
     sizes = np.asarray(pc.fill_null(length(values), 0), dtype=np.int64)
     ends, start = np.cumsum(sizes), 0
     while start < len(sizes):
         before = int(ends[start - 1]) if start else 0
         stop = max(start + 1, int(np.searchsorted(ends, before + limit, "right")))
-        yield batch.slice(start, stop - start)
+        yield batch.slice(start, stop - start), values.slice(start, stop - start)
         start = stop
 
 
-def annotate(docs: DataFrame, text: str, annotator: Callable[[], Callable[[list], dict]], schema: T.StructType,
-             carry: Sequence[str] | None = None) -> DataFrame:
+def annotate(docs: DataFrame, text: str | Sequence[str], annotator: Callable[[], Callable[[list], dict]],
+             schema: T.StructType, carry: Sequence[str] | None = None) -> DataFrame:
     """Add the columns that a function finds in each document's text.
 
+    ``text`` names the column, or the path to a field of a struct column.
     ``annotator()`` is called once in each task and returns the function, which
     takes a list of texts as UTF-8 bytes (None where null) and returns a list
     or array for each field of ``schema``.  A column of arrays is given as a
     list of numpy arrays instead.  The result has two struct columns:
     ``row`` with the carried columns (default: all), so that no name can
-    clash, and ``found`` with the new ones.  No row moves to another task.
+    clash, and ``found`` with the new ones.  No row moves to another task, and
+    a text that is carried along goes to Python once.
     """
     kept = docs.columns if carry is None else list(carry)
     row = F.struct(*[F.col(f"`{c}`") for c in kept]) if kept else F.struct(F.lit(1).alias("_"))
-    column = F.col(f"`{text}`")
-    if not isinstance(docs.schema[text].dataType, T.ArrayType):
-        column = column.cast("string").cast("binary")
-    packed = docs.select(row.alias("row"), column.alias("text"))
+    path = [text] if isinstance(text, str) else list(text)
+    column, kind, at = F.col(f"`{path[0]}`"), docs.schema[path[0]].dataType, []
+    for name in path[1:]:
+        at.append(kind.fieldNames().index(name))
+        column, kind = column.getField(name), kind[name].dataType
+    carried = path[0] in kept and isinstance(kind, T.StringType)
+    if carried:
+        at.insert(0, kept.index(path[0]))
+        packed = docs.select(row.alias("row"))
+    else:
+        plain = column if isinstance(kind, T.ArrayType) else column.cast("string").cast("binary")
+        packed = docs.select(row.alias("row"), plain.alias("text"))
     names = schema.fieldNames()
 
+    def texts(batch: pa.RecordBatch) -> pa.Array:
+        if not carried:
+            return batch.column("text")
+        values = batch.column("row")
+        for i in at:
+            values = values.field(i)
+        return values.cast(pa.binary())
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         work = annotator()
         for batch in batches:
-            for part in slices(batch, "text"):
-                found = work(_values(part.column("text")))
+            for part, values in slices(batch, texts(batch)):
+                found = work(_values(values))
                 fields = [pa.array(found[n], type=types[n]) for n in names]
                 yield pa.RecordBatch.from_arrays(
                     [part.column("row"), pa.StructArray.from_arrays(fields, names=names)], names=["row", "found"])
