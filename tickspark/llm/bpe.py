@@ -9,6 +9,7 @@ first and last token agree with the tokens already there.
 
 from __future__ import annotations
 
+import copy
 import json
 import re
 from array import array
@@ -26,7 +27,7 @@ from tickspark.llm.rows import annotate
 # How a byte-level vocabulary splits text before merging.
 SPLIT = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 LEAF_BYTES = 4096
-CACHE_UNITS = 400_000
+CACHE_UNITS = 100_000
 _IDS = T.StructType([T.StructField("ids", T.ArrayType(T.IntegerType()))])
 _TEXT = T.StructType([T.StructField("decoded", T.StringType())])
 
@@ -66,6 +67,12 @@ class ByteBpe:
         within = np.arange(len(self.bytes)) - np.repeat(self.first, self.parts)
         self.fill = np.arange(8) < np.clip(np.repeat(sizes, self.parts) - 8 * within, 0, 8)[:, None]
 
+    def for_task(self) -> ByteBpe:
+        """The same vocabulary with its own units, which go when the task drops it."""
+        own = copy.copy(self)
+        own.seen = _Units(self)
+        return own
+
     def encode(self, text: str) -> np.ndarray:
         """Token ids of a whole text."""
         if self.marks is None:
@@ -160,7 +167,7 @@ def encode(docs: DataFrame, path: str, text: str = "text", carry: list[str] | No
     empty and has no ids.  ``path`` must be readable on every executor.
     """
     def annotator():
-        bpe = load(path)
+        bpe = load(path).for_task()
         return lambda texts: {"ids": [bpe.encode((t or b"").decode()) for t in texts]}
     return annotate(docs, text, annotator, _IDS, carry=carry)
 

@@ -115,13 +115,18 @@ def train(contexts: Iterable[str], steps: int = 300) -> Tagger:
 
 def fit(docs: DataFrame, text: str = "text", key: str = "doc_id", max_rows: int = 300,
         max_bytes: int = 20_000) -> Tagger:
-    """Train a tagger; its context comes from at most ``max_rows`` texts of up to ``max_bytes``.
+    """Train a tagger; its context comes from at most ``max_rows`` texts.
 
-    The texts are those with the smallest hashes of their keys.
+    They are those with the smallest hashes of their keys, without texts of
+    over ``max_bytes``.  The hashes are ranked first, so that no other texts
+    leave their tasks.
     """
-    rows = docs.filter(F.octet_length(text) <= max_bytes).select(F.xxhash64(F.lit("context"), key).alias("h"),
-                                                                 F.col(text).alias("text"))
-    return train([r.text for r in rows.orderBy("h", "text").limit(max_rows).collect()])
+    hashed = F.xxhash64(F.lit("context"), key)
+    ranked = docs.select(hashed.alias("h")).orderBy("h").limit(max_rows)
+    last = ranked.agg(F.max("h")).first()[0]
+    rows = docs.filter((hashed <= F.lit(last)) & (F.octet_length(text) <= max_bytes))
+    return train([r.text for r in rows.select(hashed.alias("h"), F.col(text).alias("text"))
+                  .orderBy("h", "text").limit(max_rows).collect()])
 
 
 def tagged_spans(tagger: Tagger, texts: list[str]) -> list[list[Span]]:

@@ -7,11 +7,12 @@ from collections.abc import Callable, Iterator, Sequence
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 BLOCK_BYTES = 4 << 20
+BATCH_BYTES = 8 << 20
 
 
 def slices(batch: pa.RecordBatch, values: pa.Array, limit: int = BLOCK_BYTES) -> Iterator[tuple[pa.RecordBatch, pa.Array]]:
@@ -26,6 +27,11 @@ def slices(batch: pa.RecordBatch, values: pa.Array, limit: int = BLOCK_BYTES) ->
         start = stop
 
 
+def small_batches(spark: SparkSession, limit: int = BATCH_BYTES) -> None:
+    """Let Spark send at most ``limit`` bytes to Python at once; thousands of long texts would fill its memory."""
+    spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", str(limit))
+
+
 def annotate(docs: DataFrame, text: str | Sequence[str], annotator: Callable[[], Callable[[list], dict]],
              schema: T.StructType, carry: Sequence[str] | None = None) -> DataFrame:
     """Add the columns that a function finds in each document's text.
@@ -39,6 +45,7 @@ def annotate(docs: DataFrame, text: str | Sequence[str], annotator: Callable[[],
     clash, and ``found`` with the new ones.  No row moves to another task, and
     a text that is carried along goes to Python once.
     """
+    small_batches(docs.sparkSession)
     kept = docs.columns if carry is None else list(carry)
     row = F.struct(*[F.col(f"`{c}`") for c in kept]) if kept else F.struct(F.lit(1).alias("_"))
     path = [text] if isinstance(text, str) else list(text)
@@ -71,6 +78,7 @@ def annotate(docs: DataFrame, text: str | Sequence[str], annotator: Callable[[],
                 fields = [pa.array(found[n], type=types[n]) for n in names]
                 yield pa.RecordBatch.from_arrays(
                     [part.column("row"), pa.StructArray.from_arrays(fields, names=names)], names=["row", "found"])
+        pa.default_memory_pool().release_unused()
 
     types = {f.name: _arrow(f.dataType) for f in schema}
     return packed.mapInArrow(run, T.StructType([packed.schema["row"], T.StructField("found", schema)]))
