@@ -68,6 +68,22 @@ def test_common_lines_go_and_one_document_keeps_them(spark):
     assert not any("RESERVED" in t for t in texts)
 
 
+def test_equal_shares_of_lines_give_equal_verdicts_at_every_size(spark):
+    body = lambda key: " ".join(f"w{key}x{k}" for k in range(60))
+    menu = " ".join(f"menu{k}" for k in range(400))
+    docs = []
+    for host, n in (("small", 50), ("large", 1500)):
+        for i in range(n):
+            # A tenth of the texts are mostly menu; one in 250 has a line that is too rare to go.
+            extra = f"\n{menu}" if i % 10 == 0 else "\nrare line" if i % 250 == 1 else ""
+            docs += [(i, body(f"{host}{i}") + extra, None, host, "", 0)] * (1 + 9 * (i % 10 == 5))
+    found = quality.judge(spark.createDataFrame(docs, COLUMNS)).select("row.source", "row.doc_id", "found.*").collect()
+    for host, n in (("small", 50), ("large", 1500)):
+        rejected = [r.doc_id for r in found if r.source == host and not r.kept]
+        assert len(rejected) == n // 10 - 1 and all(i % 10 == 0 for i in rejected)
+        assert sorted(rejected) == sorted(r.doc_id for r in found if r.source == host and r.lost_lines)
+
+
 def test_benchmark_windows_equal_brute_force(spark):
     rng = random.Random(4)
     word = lambda: rng.choice(["a", "Be", "sea", "é", "deep", "x9"])

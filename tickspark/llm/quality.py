@@ -11,8 +11,8 @@ from pyspark.sql import functions as F
 
 MIN_WORDS = 50
 MAX_REPEAT_PERCENT = 50
-LINE_DOCUMENTS = 100
-LINE_SHARE = 0.001
+LINE_DOCUMENTS = 4
+LINE_SHARE = 0.01
 DEPLETED_SHARE = 0.2
 # Characters that count as symbols.
 SYMBOLS = r"[#*$%&|<>]+"
@@ -69,11 +69,12 @@ def common_lines(docs: DataFrame, text: str = "text", host: str = "source", docu
                  share: float = LINE_SHARE) -> DataFrame:
     """For each text (``_host``, ``_text``) that loses lines: their hashes and number of words.
 
-    A line is removed if more than ``documents`` different documents of its
-    host have it, and more than ``share`` of all.  Copies of one text count as
-    one document, and one text of the host (that with the smallest hash) keeps
-    the line, so that no content is lost altogether.  Documents without a host
-    share one.
+    A line is removed if more than ``share`` of its host's different texts
+    have it, so that the verdict doesn't depend on the host's size; lines of
+    ``documents`` texts or fewer stay, as they can be chance.  One text of the
+    host (that with the smallest hash) keeps the line, so that no content is
+    lost altogether.  Texts without a line don't count, and documents without
+    a host share one.
     """
     lines = F.filter(F.split(F.coalesce(F.col(text).cast("string"), F.lit("")), "\n"), lambda x: x.rlike(r"[^ \t-\r]"))
     hashed = F.transform(F.transform(lines, normal_line), lambda x: F.struct(
@@ -81,9 +82,10 @@ def common_lines(docs: DataFrame, text: str = "text", host: str = "source", docu
         .alias("words")))
     texts = docs.select(F.coalesce(F.col(host).cast("string"), F.lit("")).alias("_host"), text_key(text).alias("_text"),
                         hashed.alias("lines")).groupBy("_host", "_text").agg(F.any_value("lines").alias("lines"))
-    held = texts.select("_host", "_text", F.explode("lines").alias("l")).groupBy("_host", "_text", "l.line") \
-        .agg(F.sum("l.words").alias("words")).checkpoint()
-    hosts = docs.groupBy(F.coalesce(F.col(host).cast("string"), F.lit("")).alias("_host")).agg(F.count("*").alias("all"))
+    held = texts.select("_host", "_text", F.posexplode("lines").alias("at", "l")).groupBy("_host", "_text", "l.line") \
+        .agg(F.sum("l.words").alias("words"), (F.min("at") == 0).alias("first")).checkpoint()
+    # Every text has one first line.
+    hosts = held.groupBy("_host").agg(F.count_if("first").alias("all"))
     common = held.groupBy("_host", "line").agg(F.count("*").alias("n"), F.min("_text").alias("keeper")) \
         .filter(F.col("n") > documents).join(hosts, "_host").filter(F.col("n") > share * F.col("all"))
     return held.join(common, ["_host", "line"]).filter("_text <> keeper").groupBy("_host", "_text") \
