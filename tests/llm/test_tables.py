@@ -139,6 +139,17 @@ def test_documents_of_token_files(spark, tmp_path):
         assert sorted(map(tuple, found.withColumn("file", file).collect())) == expected
 
 
+def test_token_files_can_be_larger_than_a_row(spark, tmp_path):
+    ends, size = [5, 600_000_000, 1_199_999_999], 1_200_000_000
+    with open(tmp_path / "one file.bin", "wb") as f:  # 2.4 GB with holes, which take no disk
+        for end in ends:
+            f.seek(2 * end)
+            f.write((9).to_bytes(2, "little"))
+    found = token_files.count_documents(spark, str(tmp_path), 9, block_tokens=1 << 24).orderBy("document").collect()
+    assert [(r.start, r.n_tokens, r.ended) for r in found] == [
+        (0, 5, True), (6, ends[1] - 6, True), (ends[1] + 1, size - ends[1] - 2, True)]
+
+
 @pytest.mark.parametrize("per_file", [7, 1000])
 def test_audit_finds_the_changed_records(spark, per_file):
     pages = [(i, f"http://example.com/{i}", None if i == 5 else f"page {i} " * 900) for i in range(300)]

@@ -15,6 +15,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tickspark.session import spread_groups
+
 BLOCK_TOKENS = 1 << 20
 
 
@@ -30,22 +32,37 @@ def count_documents(spark: SparkSession, path: str, separator: int, width: int =
     ``document`` counts from 0 in each file, ``start`` is the place of its
     first token, the separator isn't counted.  Two separators in a row enclose
     an empty document.  Tokens after the last separator are a document that
-    has not ``ended``.  An empty file has no documents.  Files are read with
-    Spark's own file access, which takes files of up to 2 GB.
+    has not ``ended``.  An empty file has no documents.
+
+    In a file system that is mounted on all machines (``file:``), each task
+    reads only the blocks it scans, so files can have any size.  Other stores
+    are read with Spark's own file access, which loads whole files of up to
+    2 GB.
     """
     size = block_tokens * width
     files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(path).filter("length > 0")
-    blocks = files.select(F.col("path").alias("file"), "content", F.explode(F.sequence(
-        F.lit(0).cast("long"), F.floor((F.col("length") - 1) / size))).alias("block")).select(
-        "file", "block", F.substring("content", (F.col("block") * size + 1).cast("int"), F.lit(size)).alias("data"))
+    mounted = all(f.startswith("file:") for f in files.inputFiles())
+    blocks = files.select(F.col("path").alias("file"), *([] if mounted else ["content"]), F.explode(F.sequence(
+        F.lit(0).cast("long"), F.floor((F.col("length") - 1) / size))).alias("block"))
+    if mounted:
+        blocks = spread_groups(blocks, "file", "block")
+    else:
+        blocks = blocks.select("file", "block", F.substring(
+            "content", (F.col("block") * size + 1).cast("int"), F.lit(size)).alias("data"))
+
+    def read(file: str, block: int) -> bytes:
+        with open(file.removeprefix("file:"), "rb") as f:
+            f.seek(block * size)
+            return f.read(size)
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            data = [x.as_py() for x in batch.column("data")]
-            yield pa.RecordBatch.from_arrays([
-                batch.column("file"), batch.column("block"), pa.array([len(x) // width for x in data], pa.int64()),
-                pa.array([separators(x, separator, width) for x in data], pa.list_(pa.int64()))],
-                names=["file", "block", "n", "ends"])
+            for k, (file, block) in enumerate(zip(batch["file"].to_pylist(), batch["block"].to_pylist())):
+                data = read(file, block) if mounted else batch["data"][k].as_py()
+                yield pa.RecordBatch.from_arrays([
+                    pa.array([file]), pa.array([block], pa.int64()), pa.array([len(data) // width], pa.int64()),
+                    pa.array([separators(data, separator, width)], pa.list_(pa.int64()))],
+                    names=["file", "block", "n", "ends"])
 
     found = blocks.mapInArrow(scan, "file string, block long, n long, ends array<long>")
     order = Window.partitionBy("file").orderBy("block")
