@@ -123,6 +123,14 @@ def test_language_on_held_out_documents(spark, odd_docs):
     assert {r.found.lang_pred for r in language.identify(odd_docs, None).collect()} == {"und"}
 
 
+def test_bounded_sample_takes_from_every_language_alike(spark):
+    frequent = spark.range(40_000).selectExpr("id doc_id", "concat('text ', id) text", "concat('l', id % 10) lang")
+    rare = spark.range(40_000, 40_060).selectExpr("id doc_id", "concat('text ', id) text", "'rare' lang")
+    sample = language.training_sample(frequent.union(rare), per_language=50, max_rows=220)
+    counts = {r.lang: r["count"] for r in sample.groupBy("lang").count().collect()}
+    assert sum(counts.values()) == 220 and len(counts) == 11 and min(counts.values()) >= 8
+
+
 def test_rules_find_well_formed_values():
     text = "a.b@c.de 10.0.0.255 10.0.0.256 4111 1111 1111 1111 4111111111111112 +1 (212) 555-0100 x@y a@b@c.de"
     assert [(personal.KINDS[k], text[a:b]) for k, a, b in personal.rule_spans(text)] == [

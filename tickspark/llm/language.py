@@ -134,17 +134,19 @@ def training_sample(labelled: DataFrame, text: str = "text", lang: str = "lang",
                     max_bytes: int = 20_000) -> DataFrame:
     """A bounded sample: about ``per_language`` rows of each of the most frequent languages.
 
-    At most ``max_rows`` rows in all, none over ``max_bytes``.  Rows are
-    chosen by a hash of their key, so the sample is the same in each run.
+    At most ``max_rows`` rows in all, none over ``max_bytes``; where that
+    leaves fewer rows, it takes from every language alike.  Rows are chosen by
+    a hash of their key, so the sample is the same in each run.
     """
     rows = labelled.select(F.col(text).alias("text"), F.col(lang).cast("string").alias("lang"),
                            (F.pmod(F.xxhash64(F.lit("sample"), key), F.lit(1 << 30)) / (1 << 30)).alias("u")) \
         .filter(F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}"))
     seen = labelled.groupBy(F.col(lang).cast("string").alias("lang")).count() \
         .filter("lang is not null").orderBy(F.desc("count"), "lang").limit(max_languages)
-    rate = F.lit(float(per_language)) / F.col("count")
+    # In a language's own order this is about the row's rank, however frequent the language is.
+    rank = F.col("u") * F.col("count")
     return rows.filter(F.octet_length("text") <= max_bytes).join(F.broadcast(seen), "lang") \
-        .filter(F.col("u") < rate).orderBy("u", "text").limit(max_rows).select("text", "lang")
+        .filter(rank < per_language).orderBy(rank, "text").limit(max_rows).select("text", "lang")
 
 
 def fit(labelled: DataFrame, **sample: object) -> LanguageModel | None:
