@@ -199,3 +199,20 @@ def test_models_that_cannot_be_applied_keep_their_rows_and_say_why(spark):
     scored = jobs.score(models, tests, tests.select("symbol", "trading_date", "y")).collect()
     assert all(r.predicted == pytest.approx(r.actual) for r in scored if r.model == "prophet")
     assert [r.predicted for r in scored if r.model == "rnn"] == [None] * 6 and len(scored) == 12
+
+
+def test_intraday_shards_share_one_model(spark):
+    cfg = nets.NetConfig(layers=1, units=12, dense=6, dropout=0.0, lookback=8, epochs=25, batch=16, learning_rate=0.01)
+    wave = lambda i: 50 + 10 * np.sin(i / 2)
+    rows = [(s, i, [float(wave(i + k)) for k in range(8)], float(wave(i + 8)), "train")
+            for s, n in (("LONG", 400), ("TINY", 3)) for i in range(n)]
+    windows = spark.createDataFrame(rows, "symbol string, pos long, x array<double>, y double, split string")
+    models = {r.symbol: r for r in jobs.fit_intraday_network(windows, cfg, shards=4).collect()}
+    assert {r.status for r in models.values()} == {"ok"} and models["TINY"].history[0].val_loss is None
+    model = models["LONG"]
+    lo, hi = np.array(model.scale_min), np.array(model.scale_max)
+    x, y = np.array([r[2] for r in rows[320:400]]), np.array([r[3] for r in rows[320:400]])
+    scaled = nets.predict(cfg, nets.unflatten(cfg, model.weights), (x - lo[:-1]) / (hi - lo)[:-1])
+    errors = scaled - (y - lo[-1]) / (hi - lo)[-1]
+    assert np.mean(errors ** 2) == pytest.approx(min(h.val_loss for h in model.history), rel=1e-3)
+    assert np.mean((errors * (hi - lo)[-1]) ** 2) < 0.5 * np.mean((x[:, -1] - y) ** 2)

@@ -2,16 +2,16 @@
 
 Inputs are built with DataFrame operators (bars, windows, splits, scaling);
 the fit runs in ``applyInPandas`` grouped by symbol, so symbols train in
-parallel across executors.  Intraday windows are additionally cut into
-chunks of at most ``chunk_windows`` training windows: each chunk trains in its
-own task from the same seeded start and the chunk weights are then averaged
-per symbol (weighted by window count), so a busy symbol never has to fit in
-one task.  With a single chunk this is an ordinary fit.
+parallel across executors.  Intraday windows of every symbol are dealt to the
+same number of shards, which train in parallel and average their weights after
+each epoch, so a busy symbol never has to fit in one task.
 """
 
 from __future__ import annotations
 
 import json
+import pickle
+from dataclasses import replace
 
 import numpy as np
 import pandas as pd
@@ -26,13 +26,14 @@ from tickspark.operators.windows import (
     last_sequence, minmax_by_position, minmax_scale, ratio_split, sliding_sequences,
 )
 from tickspark.schemas import MODEL_ORDER, MODELS
-from tickspark.session import balance_groups, materialize, spread_groups
+from tickspark.session import balance_groups, checkpoint_dir, materialize, spread_groups
 
 NETWORKS = ("lstm", "rnn")
 DAILY_NET = nets.NetConfig()
 INTRADAY_NET = nets.NetConfig(cell="lstm", layers=2, lookback=50, epochs=100, batch=64, patience=15)
 ADDITIVE = additive.AdditiveConfig()
 INTRADAY_VALIDATION_SHARE = 0.2
+INTRADAY_SHARDS = 4
 
 SCORED = T.StructType([
     T.StructField("symbol", T.StringType()), T.StructField("model", T.StringType()),
@@ -106,72 +107,126 @@ def fit_daily_network(series: DataFrame, symbols: DataFrame, cell: str = "lstm",
 
 # ---------------------------------------------------------------- intraday network
 
-def _fit_chunk_group(cfg: nets.NetConfig, val_share: float, pdf: pd.DataFrame) -> pd.DataFrame:
-    symbol = pdf["symbol"].iloc[0]
-    lo = [float(v) for v in pdf["lo"].iloc[0]]
-    hi = [float(v) for v in pdf["hi"].iloc[0]]
-    rows = pdf.sort_values("pos")
+_STATE = "symbol string, done boolean, state binary"
+_PART = "symbol string, n long, held long, squares double, loss double, steps long, values binary, error string"
+
+
+def _start_fits(cfg: nets.NetConfig, batches):
+    """The state of each symbol's fit before its first epoch; ``values`` has weights and both Adam moments."""
+    for pdf in batches:
+        states = []
+        for r in pdf.itertuples():
+            weights = nets.flatten(nets.init_params(cfg, np.random.default_rng(nets.seed_for(r.symbol, "lstm"))))
+            values = np.stack([weights, 0 * weights, 0 * weights]).astype(np.float32)
+            states.append(pickle.dumps({
+                "lo": [float(v) for v in r.lo], "hi": [float(v) for v in r.hi], "values": values, "steps": 0,
+                "epoch": 0, "loss": None, "best": None, "history": [], "error": None,
+                "progress": nets.Progress(cfg.learning_rate)}))
+        yield pd.DataFrame({"symbol": pdf["symbol"], "done": False, "state": states})
+
+
+def _train_shard(cfg: nets.NetConfig, key, windows: pd.DataFrame, states: pd.DataFrame) -> pd.DataFrame:
+    """Squared errors of the common weights on the shard's validation windows, then one epoch on its others."""
+    if not len(windows) or not len(states):
+        return pd.DataFrame(columns=[c.split()[0] for c in _PART.split(", ")])
+    symbol, shard = key
+    state = pickle.loads(states["state"].iloc[0])
+    out = {"symbol": symbol, "n": 0, "held": 0, "squares": 0.0, "loss": 0.0, "steps": state["steps"],
+           "values": b"", "error": None}
     try:
-        n_val = int(np.floor(len(rows) * val_share))
-        train, val = rows.iloc[:len(rows) - n_val], rows.iloc[len(rows) - n_val:]
-        if len(train) == 0:
-            raise ValueError("no training windows")
-        weights, history = nets.fit(cfg, _stack(train["xs"]), train["ys"].to_numpy(float),
-                                    _stack(val["xs"]), val["ys"].to_numpy(float),
-                                    seed=nets.seed_for(symbol, "lstm"))
-        out = _model_row(symbol, "lstm", cfg.to_json(), weights, lo, hi, history)
+        params, m, v = ([p.astype(np.float32) for p in nets.unflatten(cfg, part)] for part in state["values"])
+        rows = windows.sort_values("pos")
+        held, train = rows[rows["held"]], rows[~rows["held"]]
+        if len(held):
+            errors = nets.predict(cfg, params, _stack(held["xs"])) - held["ys"].to_numpy(float)
+            out.update(held=len(held), squares=float(np.sum(errors ** 2)))
+        if len(train) and state["epoch"] < cfg.epochs:
+            rng = np.random.default_rng(nets.seed_for(symbol, "lstm", str(shard), str(state["epoch"])))
+            steps, loss = nets.run_epoch(cfg, params, m, v, state["steps"], state["progress"].lr,
+                                         _stack(train["xs"]).astype(np.float32),
+                                         train["ys"].to_numpy(np.float32), rng)
+            values = np.stack([nets.flatten(part) for part in (params, m, v)]).astype(np.float32)
+            out.update(n=len(train), loss=loss, steps=steps, values=values.tobytes())
     except Exception as exc:  # a failing symbol must not stop the others
-        out = _model_row(symbol, "lstm", cfg.to_json(), lo=lo, hi=hi,
-                         error=f"{type(exc).__name__}: {exc}")
-    out["n"] = len(rows)
+        out["error"] = f"{type(exc).__name__}: {exc}"
     return pd.DataFrame([out])
 
 
-def average_chunks(chunk_models: DataFrame) -> DataFrame:
-    """Combine per-chunk fits of one symbol into one model row.
+def _join_shards(cfg: nets.NetConfig, key, parts: pd.DataFrame, states: pd.DataFrame) -> pd.DataFrame:
+    """Judge the epoch before by its validation loss; unless the fit ends there, average the shards' new weights."""
+    if states["done"].iloc[0]:
+        return states
+    state, done = pickle.loads(states["state"].iloc[0]), False
+    try:
+        if parts["error"].notna().any():
+            raise RuntimeError(parts["error"].dropna().iloc[0])
+        if state["epoch"]:
+            held = int(parts["held"].sum())
+            val = float(parts["squares"].sum() / held) if held else None
+            state["history"].append({"epoch": state["epoch"], "loss": state["loss"], "val_loss": val})
+            if state["progress"].follow(cfg, val if held else state["loss"]):
+                state["best"] = state["values"][0]
+            done = state["progress"].stall >= cfg.patience or state["epoch"] >= cfg.epochs
+        if not done:
+            trained = parts[parts["n"] > 0]
+            share = trained["n"].to_numpy(float) / trained["n"].sum()
+            values = [np.frombuffer(b, np.float32).reshape(3, -1) for b in trained["values"]]
+            state.update(values=sum(w * v for w, v in zip(share, values)).astype(np.float32),
+                         loss=float(share @ trained["loss"].to_numpy(float)), steps=int(trained["steps"].max()),
+                         epoch=state["epoch"] + 1)
+    except Exception as exc:  # a failing symbol must not stop the others
+        state["error"], done = f"{type(exc).__name__}: {exc}", True
+    return pd.DataFrame([{"symbol": key[0], "done": done, "state": pickle.dumps(state)}])
+
+
+def _finished_models(cfg: nets.NetConfig, batches):
+    for pdf in batches:
+        states = [pickle.loads(b) for b in pdf["state"]]
+        yield pd.DataFrame([_model_row(symbol, "lstm", cfg.to_json(), None if s["error"] else s["best"], s["lo"],
+                                       s["hi"], s["history"], s["error"]) for symbol, s in zip(pdf["symbol"], states)],
+                           columns=MODELS.fieldNames())
+
+
+def _keep_states(states: DataFrame) -> DataFrame:
+    """Compute the states and cut their lineage, which would grow with each epoch.
 
-    A single chunk passes through unchanged; several ok chunks get weights
-    averaged element-wise in proportion to their window counts and keep the
-    history of their largest chunk.
+    A checkpoint alone keeps its size estimate, the product of all epochs' before it.
     """
-    w = F.col("n").cast("double")
-    ok = chunk_models.filter(F.col("status") == "ok")
-    summary = chunk_models.groupBy("symbol", "model").agg(
-        F.count(F.lit(1)).alias("_chunks"),
-        F.count_if(F.col("status") == "ok").alias("_ok"),
-        F.max_by(F.struct(*[c for c in MODELS.fieldNames() if c not in ("symbol", "model")]),
-                 F.struct((F.col("status") == "ok"), w)).alias("r"))
-    averaged = (ok.select("symbol", "model", w.alias("n"), F.posexplode("weights").alias("i", "v"))
-                .groupBy("symbol", "model", "i")
-                .agg((F.sum(F.col("v") * F.col("n")) / F.sum("n")).alias("v"))
-                .groupBy("symbol", "model")
-                .agg(F.transform(F.sort_array(F.collect_list(F.struct("i", "v"))),
-                                 lambda s: s["v"]).alias("_avg")))
-    joined = summary.join(averaged, ["symbol", "model"], "left")
-    weights = F.when(F.col("_ok") > 1, F.col("_avg")).otherwise(F.col("r.weights"))
-    return joined.select("symbol", "model", "r.config", weights.alias("weights"), "r.scale_min",
-                         "r.scale_max", "r.history", "r.status", "r.error")
+    if checkpoint_dir(states.sparkSession):
+        return states.sparkSession.createDataFrame(states.checkpoint().rdd, _STATE)
+    return states.sparkSession.createDataFrame(states.collect(), _STATE)
 
 
 def fit_intraday_network(split_windows: DataFrame, cfg: nets.NetConfig = INTRADAY_NET,
-                         val_share: float = INTRADAY_VALIDATION_SHARE,
-                         chunk_windows: int = 200_000) -> DataFrame:
+                         val_share: float = INTRADAY_VALIDATION_SHARE, shards: int = INTRADAY_SHARDS) -> DataFrame:
     """One intraday LSTM per symbol on date-split, position-scaled windows.
 
     ``split_windows`` are intraday windows with ``pos``, ``split`` and
-    ``cutoff``.  Validation is the last ``val_share`` of each chunk's training
-    windows.  ``scale_min``/``scale_max`` hold the 50 position bounds followed
-    by the target's.  The chunk fits are computed when this is called.
+    ``cutoff``.  Validation is the last ``val_share`` of all training windows
+    of a symbol.  The others are dealt to ``shards`` tasks, whatever their
+    number; after each epoch the tasks' weights are averaged.  Each takes
+    batches of ``cfg.batch / shards``, so an epoch has as many steps as in one
+    task.  The learning rate follows the validation loss one epoch later.
+    ``scale_min``/``scale_max`` hold the 50 position bounds followed by the
+    target's.  The fits are computed when this is called.
     """
     scaled = minmax_by_position(split_windows).filter(F.col("split") == "train")
-    chunked = scaled.withColumn("_chunk", F.floor(F.col("pos") / chunk_windows))
-    schema = T.StructType(MODELS.fields + [T.StructField("n", T.LongType())])
-    per_chunk = (balance_groups(chunked.select("symbol", "_chunk", "pos", "xs", "ys", "lo", "hi"),
-                                "symbol", "_chunk")
-                 .groupBy("symbol", "_chunk")
-                 .applyInPandas(lambda pdf: _fit_chunk_group(cfg, val_share, pdf), schema))
-    # The chunk fits feed two branches of the averaging; keep them so each trains once.
-    return average_chunks(materialize(per_chunk))
+    symbols = materialize(scaled.groupBy("symbol").agg(
+        F.first("lo").alias("lo"), F.first("hi").alias("hi"), F.min("pos").alias("_from"), F.count("*").alias("_n")))
+    at = F.col("pos") - F.col("_from")
+    windows = materialize(spread_groups(scaled.join(symbols.select("symbol", "_from", "_n"), "symbol").select(
+        "symbol", (at % shards).cast("int").alias("shard"), "pos", "xs", "ys",
+        (at >= F.col("_n") - F.floor(F.col("_n") * val_share)).alias("held")), "symbol", "shard"))
+    part = replace(cfg, batch=max(1, cfg.batch // shards))
+    states = _keep_states(symbols.select("symbol", "lo", "hi").mapInPandas(lambda b: _start_fits(cfg, b), _STATE))
+    while not states.filter("not done").isEmpty():
+        active = states.filter("not done").withColumn("shard", F.explode(F.sequence(F.lit(0), F.lit(shards - 1))))
+        parts = windows.groupBy("symbol", "shard").cogroup(
+            spread_groups(active, "symbol", "shard").groupBy("symbol", "shard")).applyInPandas(
+            lambda key, w, s: _train_shard(part, key, w, s), _PART)
+        states = _keep_states(parts.groupBy("symbol").cogroup(states.groupBy("symbol")).applyInPandas(
+            lambda key, p, s: _join_shards(cfg, key, p, s), _STATE))
+    return states.mapInPandas(lambda b: _finished_models(cfg, b), MODELS)
 
 
 # ---------------------------------------------------------------- additive model
