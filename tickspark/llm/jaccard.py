@@ -14,7 +14,7 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from xxhash import xxh3_128_digest, xxh64_intdigest
@@ -28,6 +28,8 @@ FRAGMENTS = 8
 # N-grams are counted by the first 20 bits of their hash, 2**14 counters to a row.
 BITS, PIECE = 20, 14
 CELL = 256
+# N-grams that at most this many sets share at their heads: those of them that can't overlap enough are left out early.
+FEW = 32
 BROADCAST_PAIRS = 100_000
 _LOWER = bytes(c + 32 if 65 <= c <= 90 else c for c in range(256))
 _LONGS = T.ArrayType(T.LongType())
@@ -60,8 +62,8 @@ def _count(batches: Iterator[pa.RecordBatch], words: int | None) -> Iterator[pa.
         if words is None:
             counts += np.bincount(_slot(np.asarray(values).view(np.uint64)), minlength=1 << BITS)
         else:
-            for text in values:
-                np.add.at(counts, _slot(ngrams(text.as_py(), words)), 1)
+            hashes = [np.zeros(0, np.uint64), *[ngrams(t.as_py(), words) for t in values]]
+            counts += np.bincount(_slot(np.concatenate(hashes)), minlength=1 << BITS)
     pieces = counts.reshape(-1, 1 << PIECE)
     used = np.flatnonzero(pieces.any(axis=1))
     yield pa.RecordBatch.from_arrays([pa.array(used), pa.array([pieces[i].astype("<u4").tobytes() for i in used],
@@ -158,6 +160,27 @@ def _fragments(docs: DataFrame, text: str, key: str, words: int, wanted: DataFra
         .filter(F.size("grams") > 0).checkpoint()
 
 
+def _may_overlap(a: Column, b: Column) -> Column:
+    """Whether two sets can overlap enough if the n-gram they are filed under is the first one they share."""
+    return (a["id"] != b["id"]) & (a["size"] <= b["reach"]) & (b["size"] <= a["reach"])
+
+
+def _filed(rows: DataFrame, percent: int) -> DataFrame:
+    """Sets (id, size, reach) under each n-gram of their heads that they may share with others.
+
+    ``reach`` is the largest size of another set with which the rest of this
+    one, from that n-gram on, can overlap enough.
+    """
+    filed = rows.select("id", "size", F.posexplode("head").alias("at", "gram")).select("gram", "id", "size", F.floor(
+        (100 + percent) * (F.col("size") - F.col("at")) / percent - F.col("size")).alias("reach"))
+    common = filed.groupBy("gram").agg(F.count("*").alias("n"), F.max(F.col("reach") >= F.col("size")).alias("any")) \
+        .filter("n > 1 and any").select("gram", "n")
+    shared = filed.join(common, "gram").checkpoint()
+    few = shared.filter(F.col("n") <= FEW).groupBy("gram").agg(F.collect_list(F.struct("id", "size", "reach")).alias("s"))
+    few = few.select("gram", F.explode(F.filter("s", lambda a: F.exists("s", lambda b: _may_overlap(a, b)))).alias("s"))
+    return shared.filter(F.col("n") > FEW).drop("n").unionByName(few.select("gram", "s.*")).checkpoint()
+
+
 def _linked(pairs: DataFrame, fragments: DataFrame, percent: int) -> DataFrame:
     """The pairs (a, b) of sets that overlap enough; a set a with many partners is compared in cells of some each."""
     pairs = pairs.checkpoint()
@@ -178,7 +201,7 @@ def _linked(pairs: DataFrame, fragments: DataFrame, percent: int) -> DataFrame:
 def _links(shared: DataFrame, fragments: DataFrame, percent: int) -> DataFrame | None:
     """Links that connect all sets which overlap enough, also through others.
 
-    ``shared`` files sets (id, size) under the n-grams of their heads.  Under
+    ``shared`` files sets (id, size, reach) under the n-grams of their heads.  Under
     each n-gram, some sets are compared with all others that no link connects
     them to yet, and are then done there.  Their number grows eightfold each
     time, so a dense group is soon connected by few comparisons, and loosely
@@ -192,17 +215,16 @@ def _links(shared: DataFrame, fragments: DataFrame, percent: int) -> DataFrame |
         if left.isEmpty():
             return links
         chosen = left.groupBy("gram", F.pmod(F.xxhash64("id"), F.lit(pivots)).alias("slot")).agg(
-            F.min_by(F.struct("id", "size", "label"), F.xxhash64("id", F.lit(1))).alias("p")).select("gram", "p").checkpoint()
-        least, most = F.least("size", "p.size"), F.greatest("size", "p.size")
-        pairs = left.join(chosen, "gram").filter(F.col("label") != F.col("p.label")).filter(
-            100 * least >= percent * most).select(F.col("p.id").alias("a"), F.col("id").alias("b"),
-                                                  (F.col("size") + F.col("p.size")).alias("sizes")).distinct()
+            F.min_by(F.struct("id", "size", "reach", "label"), F.xxhash64("id", F.lit(1))).alias("p")).select("gram", "p").checkpoint()
+        pairs = left.withColumn("q", F.struct("id", "size", "reach")).join(chosen, "gram").filter(
+            (F.col("label") != F.col("p.label")) & _may_overlap(F.col("p"), F.col("q"))).select(
+            F.col("p.id").alias("a"), F.col("q.id").alias("b"), (F.col("size") + F.col("p.size")).alias("sizes")).distinct()
         new = _linked(pairs, fragments, percent)
         links = (new if links is None else links.unionByName(new)).checkpoint()
         done = chosen.select("gram", F.col("p.id").alias("id"))
         roots = connect(links).withColumnRenamed("node", "id")
         label = left.drop("label").join(done, ["gram", "id"], "left_anti").join(roots, "id", "left").select(
-            "gram", "id", "size", F.coalesce("root", "id").alias("label"))
+            "gram", "id", "size", "reach", F.coalesce("root", "id").alias("label"))
         pivots *= 8
 
 
@@ -220,9 +242,7 @@ def overlapping_documents(docs: DataFrame, key: str = "doc_id", text: str = "tex
     rows = _heads(docs, text, key, words, percent, order)
     sets = rows.filter("size > 0").groupBy("digest").agg(
         F.min("id").alias("id"), F.min("key").alias("key"), F.min("mark").alias("mark")).checkpoint()
-    filed = rows.join(sets.select("id"), "id", "left_semi").select("id", "size", F.explode("head").alias("gram"))
-    common = filed.groupBy("gram").agg(F.count("*").alias("n")).filter("n > 1").select("gram")
-    shared = filed.join(common, "gram").checkpoint()
+    shared = _filed(rows.join(sets.select("id"), "id", "left_semi"), percent)
     wanted = sets.join(shared.select("id").distinct(), "id").select("id", "digest", "mark")
     links = _links(shared, _fragments(docs, text, key, words, wanted.checkpoint(), order), percent)
     grouped = sets.withColumn("root", F.col("id"))
