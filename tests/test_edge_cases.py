@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tickspark.functions import (
-    change_direction, local_date, market_status, model_confidence, next_weekday, parse_change_pct,
+    change_direction, html_text, local_date, market_status, model_confidence, next_weekday, parse_change_pct,
     parse_price, parse_volume, trading_signal,
 )
 from tickspark.operators import bars as B
@@ -84,7 +84,7 @@ def test_parse_price_and_pct(spark):
     assert got == [(Decimal("5.0000"), "UP"), (Decimal("1.2000"), "DOWN"), (Decimal("-1.2000"), "DOWN"),
                    (None, "NEUTRAL"), (Decimal("0.5000"), "DOWN")]
     raw = one_col(spark, ["&#9660; 0.5%", "&#x25B2; 1%"])
-    assert [r[0] for r in raw.select(change_direction("v")).collect()] == ["DOWN", "UP"]
+    assert [r[0] for r in raw.select(change_direction(html_text("v"))).collect()] == ["DOWN", "UP"]
 
 
 def test_calendar(spark):

@@ -1,4 +1,4 @@
-"""Serving helpers: JSON records and envelopes round-trip; scaling inverts; ordered heads."""
+"""Serving helpers: JSON records round-trip; scaling inverts; ordered heads."""
 
 from __future__ import annotations
 
@@ -10,24 +10,17 @@ from pyspark.sql import functions as F
 from tickspark.operators import market as M
 from tickspark.operators import windows as W
 from tickspark.plans import market
-from tickspark.plans.defaults import AS_OF
 
 
 def _base(name="odd"):
     return os.path.join(os.environ["TEST_DATA_DIR"], name)
 
 
-def test_latest_quotes_envelope_round_trips(spark):
+def test_latest_quotes_records_round_trip(spark):
     quotes = market.latest_quotes(spark, _base())
-    payload = market.latest_quotes_json(spark, _base()).collect()
-    assert len(payload) == 1
-    doc = json.loads(payload[0].payload)
-    rows = quotes.orderBy(F.asc_nulls_first("symbol")).collect()
-    assert doc["count"] == len(rows) == len(doc["data"])
-    assert doc["timestamp"].startswith(AS_OF.strftime("%Y-%m-%dT%H:%M:%S"))
-    parsed = spark.createDataFrame([(json.dumps(r),) for r in doc["data"]], "j string").select(
-        F.from_json("j", quotes.schema).alias("r")).select("r.*")
-    assert parsed.collect() == rows
+    parsed = market.latest_quotes_json(spark, _base()).select(
+        F.from_json("record", quotes.schema).alias("r")).select("r.*")
+    assert sorted(parsed.collect(), key=str) == sorted(quotes.collect(), key=str)
 
 
 def test_json_records_keep_nulls_and_round_trip(spark):

@@ -113,7 +113,7 @@ CHANGE_TOLERANCE = 0.0001    # |change_abs - (latest - prev_close)| allowed
 
 
 def flag_anomalies(ticks: DataFrame, max_jump_pct: float = MAX_JUMP_PCT,
-                   tolerance: float = CHANGE_TOLERANCE, tz: str = EXCHANGE_TZ) -> DataFrame:
+                   tolerance: float = CHANGE_TOLERANCE) -> DataFrame:
     """Flag ticks that fail range, cross-field or price-jump checks.
 
     Range: non-positive price, negative volume.  Cross-field: high below low,
@@ -122,11 +122,7 @@ def flag_anomalies(ticks: DataFrame, max_jump_pct: float = MAX_JUMP_PCT,
     Jump: a move of more than ``max_jump_pct`` % from the symbol's previous
     priced tick.  ``flags`` lists the failed checks in that order.
     """
-    src = ticks.withColumn("_day", local_date("time", tz))
-    priced = (src.filter(F.col("latest_price").isNotNull())
-              .select("seq", "symbol", "time", "_day", "latest_price"))
-    prev = previous_value(priced, ["symbol"], ORDER, time_bucket(), "latest_price", "_prev_price")
-    src = src.join(prev.select("seq", "_prev_price"), "seq", "left")
+    src = last_non_null(ticks, ["symbol"], ORDER, time_bucket(), "latest_price", "_prev_price", before=True)
     lp, hi, lo = F.col("latest_price"), F.col("high"), F.col("low")
     prices_nonpositive = F.exists(F.array(*[F.col(c) for c in PRICE_COLUMNS if c != "change_abs"]),
                                   lambda p: p <= 0)
@@ -172,8 +168,8 @@ def _reasons(checks) -> F.Column:
     return F.array_compact(F.array(*[F.when(cond, F.lit(name)) for name, cond in checks]))
 
 
-def validate_ticks(ticks: DataFrame) -> DataFrame:
-    """Tick-table constraints: one row per tick with ordered reason codes and ``valid``.
+def check_ticks(ticks: DataFrame) -> DataFrame:
+    """Add ``reasons``: codes of the tick table's constraints that a row breaks, in a fixed order.
 
     NULL values pass every check except the two not-null checks.  Lengths
     count Unicode code points.
@@ -191,14 +187,19 @@ def validate_ticks(ticks: DataFrame) -> DataFrame:
         ("negative_volume", F.col("volume") < 0),
     ]
     reasons = _reasons([(n, F.coalesce(c, F.lit(False))) for n, c in checks])
-    return ticks.select("seq", reasons.alias("reasons")).withColumn("valid", F.size("reasons") == 0)
+    return ticks.withColumn("reasons", reasons)
+
+
+def validate_ticks(ticks: DataFrame) -> DataFrame:
+    """One row per tick with the reasons of :func:`check_ticks` and ``valid``."""
+    return check_ticks(ticks).select("seq", "reasons").withColumn("valid", F.size("reasons") == 0)
 
 
 SIGNALS = ["BUY", "SELL", "HOLD"]
 
 
-def validate_predictions(predictions: DataFrame) -> DataFrame:
-    """Prediction-table constraints per row: ordered reason codes and ``valid``."""
+def check_predictions(predictions: DataFrame) -> DataFrame:
+    """Add ``reasons``: codes of the prediction table's constraints that a row breaks, in a fixed order."""
     confs = ["lstm_confidence", "rnn_confidence", "prophet_confidence", "ensemble_confidence"]
     checks = [
         ("symbol_null", F.col("symbol").isNull()),
@@ -212,15 +213,13 @@ def validate_predictions(predictions: DataFrame) -> DataFrame:
     reasons = _reasons([(n, F.coalesce(c, F.lit(False))) for n, c in checks])
     counted = with_group_values(predictions, ["symbol", "trading_date"],
                                 F.count(F.lit(1)).alias("_key_rows"))
-    return (counted.select("symbol", "trading_date", "prediction_time", reasons.alias("reasons"))
-            .withColumn("valid", F.size("reasons") == 0))
+    return counted.withColumn("reasons", reasons).drop("_key_rows")
 
 
-def split_valid(rows: DataFrame, checked: DataFrame, key: list[str]) -> tuple[DataFrame, DataFrame]:
-    """Join check results back to ``rows``: (valid rows, rejects with their reasons)."""
-    joined = rows.join(checked, key)
-    return (joined.filter("valid").drop("reasons", "valid"),
-            joined.filter(~F.col("valid")).drop("valid"))
+def validate_predictions(predictions: DataFrame) -> DataFrame:
+    """One row per prediction with the reasons of :func:`check_predictions` and ``valid``."""
+    return (check_predictions(predictions).select("symbol", "trading_date", "prediction_time", "reasons")
+            .withColumn("valid", F.size("reasons") == 0))
 
 
 def positions(ticks: DataFrame, tz: str = EXCHANGE_TZ) -> DataFrame:

@@ -12,10 +12,11 @@ from __future__ import annotations
 import json
 import pickle
 from dataclasses import replace
+from hashlib import sha256
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -27,6 +28,7 @@ from tickspark.operators.windows import (
 )
 from tickspark.schemas import MODEL_ORDER, MODELS
 from tickspark.session import balance_groups, checkpoint_dir, materialize, spread_groups
+from tickspark.sources.sinks import overwrite_partitions, read_if_stored
 
 NETWORKS = ("lstm", "rnn")
 DAILY_NET = nets.NetConfig()
@@ -187,18 +189,44 @@ def _finished_models(cfg: nets.NetConfig, batches):
                            columns=MODELS.fieldNames())
 
 
-def _keep_states(states: DataFrame) -> DataFrame:
+def _keep_states(states: DataFrame, progress: str | None = None, turn: int = 0) -> DataFrame:
     """Compute the states and cut their lineage, which would grow with each epoch.
 
-    A checkpoint alone keeps its size estimate, the product of all epochs' before it.
+    Stored progress holds the last two epochs, so a stop while one is written
+    leaves the other.  Without it, a checkpoint alone would keep its size
+    estimate, the product of all epochs' before it.
     """
+    if progress:
+        overwrite_partitions(states.select("*", F.lit(turn).alias("turn"), F.lit(turn % 2).alias("slot")), progress,
+                             "slot")
+        return _states_at(states.sparkSession.read.parquet(progress), turn)
     if checkpoint_dir(states.sparkSession):
         return states.sparkSession.createDataFrame(states.checkpoint().rdd, _STATE)
     return states.sparkSession.createDataFrame(states.collect(), _STATE)
 
 
+def _states_at(stored: DataFrame, turn: int) -> DataFrame:
+    return stored.filter((F.col("slot") == turn % 2) & (F.col("turn") == turn)).select("symbol", "done", "state")
+
+
+def _fit_folder(progress: str, cfg: nets.NetConfig, windows: DataFrame, shards: int) -> str:
+    """The folder of a fit's progress, named after its settings and windows: another input starts anew."""
+    rows = windows.agg(F.count("*"), F.bit_xor(F.xxhash64(*windows.columns))).first()
+    return f"{progress}/{sha256(repr((cfg.to_json(), shards, *rows)).encode()).hexdigest()[:16]}"
+
+
+def _newest_states(spark: SparkSession, progress: str | None, symbols: int) -> tuple[DataFrame | None, int]:
+    """The states of the last epoch that was stored for all symbols, and its turn."""
+    stored = read_if_stored(spark, progress) if progress else None
+    if stored is None:
+        return None, 0
+    whole = stored.groupBy("turn").count().filter(F.col("count") == symbols).agg(F.max("turn")).first()[0]
+    return (None, 0) if whole is None else (_states_at(stored, whole), whole)
+
+
 def fit_intraday_network(split_windows: DataFrame, cfg: nets.NetConfig = INTRADAY_NET,
-                         val_share: float = INTRADAY_VALIDATION_SHARE, shards: int = INTRADAY_SHARDS) -> DataFrame:
+                         val_share: float = INTRADAY_VALIDATION_SHARE, shards: int = INTRADAY_SHARDS,
+                         progress: str | None = None) -> DataFrame:
     """One intraday LSTM per symbol on date-split, position-scaled windows.
 
     ``split_windows`` are intraday windows with ``pos``, ``split`` and
@@ -208,9 +236,11 @@ def fit_intraday_network(split_windows: DataFrame, cfg: nets.NetConfig = INTRADA
     batches of ``cfg.batch / shards``, so an epoch has as many steps as in one
     task.  The learning rate follows the validation loss one epoch later.
     ``scale_min``/``scale_max`` hold the 50 position bounds followed by the
-    target's.  The fits are computed when this is called.
+    target's.  The fits are computed when this is called.  Given a folder
+    ``progress``, every epoch is stored there, and a fit of the same windows
+    with the same settings goes on from the last one, to the same model.
     """
-    scaled = minmax_by_position(split_windows).filter(F.col("split") == "train")
+    scaled = minmax_by_position(split_windows, cfg.lookback).filter(F.col("split") == "train")
     symbols = materialize(scaled.groupBy("symbol").agg(
         F.first("lo").alias("lo"), F.first("hi").alias("hi"), F.min("pos").alias("_from"), F.count("*").alias("_n")))
     at = F.col("pos") - F.col("_from")
@@ -218,14 +248,19 @@ def fit_intraday_network(split_windows: DataFrame, cfg: nets.NetConfig = INTRADA
         "symbol", (at % shards).cast("int").alias("shard"), "pos", "xs", "ys",
         (at >= F.col("_n") - F.floor(F.col("_n") * val_share)).alias("held")), "symbol", "shard"))
     part = replace(cfg, batch=max(1, cfg.batch // shards))
-    states = _keep_states(symbols.select("symbol", "lo", "hi").mapInPandas(lambda b: _start_fits(cfg, b), _STATE))
+    folder = progress and _fit_folder(progress, cfg, windows, shards)
+    states, turn = _newest_states(split_windows.sparkSession, folder, symbols.count())
+    if states is None:
+        started = symbols.select("symbol", "lo", "hi").mapInPandas(lambda b: _start_fits(cfg, b), _STATE)
+        states = _keep_states(started, folder)
     while not states.filter("not done").isEmpty():
         active = states.filter("not done").withColumn("shard", F.explode(F.sequence(F.lit(0), F.lit(shards - 1))))
         parts = windows.groupBy("symbol", "shard").cogroup(
             spread_groups(active, "symbol", "shard").groupBy("symbol", "shard")).applyInPandas(
             lambda key, w, s: _train_shard(part, key, w, s), _PART)
+        turn += 1
         states = _keep_states(parts.groupBy("symbol").cogroup(states.groupBy("symbol")).applyInPandas(
-            lambda key, p, s: _join_shards(cfg, key, p, s), _STATE))
+            lambda key, p, s: _join_shards(cfg, key, p, s), _STATE), folder, turn)
     return states.mapInPandas(lambda b: _finished_models(cfg, b), MODELS)
 
 

@@ -149,24 +149,6 @@ def json_records(df: DataFrame) -> DataFrame:
     return df.select(F.to_json(F.struct(*df.columns), JSON_OPTIONS).alias("record"))
 
 
-def json_envelope(df: DataFrame, as_of, order: list[str]) -> DataFrame:
-    """One row whose ``payload`` is ``{"timestamp", "count", "data"}`` with rows in ``order``.
-
-    Folds every row into one value, so it is meant for bounded results such
-    as one row per symbol; unbounded results are served with
-    :func:`json_records`.
-    """
-    keyed = F.struct(*[F.col(c).alias(f"_o{i}") for i, c in enumerate(order)],
-                     F.struct(*df.columns).alias("_row"))
-    folded = df.agg(F.count(F.lit(1)).alias("count"),
-                    F.sort_array(F.collect_list(keyed)).alias("_rows"))
-    payload = F.to_json(
-        F.struct(F.lit(_stamp(as_of)).alias("timestamp"), "count",
-                 F.transform("_rows", lambda r: r["_row"]).alias("data")),
-        JSON_OPTIONS)
-    return folded.select(payload.alias("payload"))
-
-
 def market_session_labels(ticks: DataFrame, tz: str = EXCHANGE_TZ) -> DataFrame:
     """Each tick's exchange-local date and market status (pre-open, open, closed)."""
     return ticks.select("seq", local_date("time", tz).alias("local_date"),

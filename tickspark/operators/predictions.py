@@ -51,24 +51,19 @@ def fresh_predictions(predictions: DataFrame, today, days: int = 7) -> DataFrame
                     display_price("r.predicted_close", "r.ensemble_pred").alias("price"), "r.signal"))
 
 
-def fresh_predictions_as_of(predictions: DataFrame, requests: DataFrame, days: int = 7) -> DataFrame:
-    """Fresh prediction per request row ``(symbol, today)``: like :func:`fresh_predictions` per date.
+def with_fresh_prediction(rows: DataFrame, predictions: DataFrame, symbol: str, today: str, days: int = 7) -> DataFrame:
+    """Add ``prediction`` and ``signal``: what :func:`fresh_predictions` gives for each row's own ``today``.
 
-    Candidates are predictions of the symbol dated in ``[today - days, ...)``;
-    the latest by (trading_date, prediction_time) wins.  The join is on the
-    symbol with a date-range condition; it is bounded because each symbol has
-    one prediction row per date.
+    That is the newest prediction of the row's symbol, unless it is too old by
+    then, so one row per symbol is joined whatever the number of dates.
     """
-    req = requests.select("symbol", "today").distinct()
-    cand = (req.join(predictions.select("symbol", "trading_date", "prediction_time",
-                                        "predicted_close", "ensemble_pred", "signal"), "symbol")
-            .filter(F.col("trading_date") >= F.date_sub("today", days)))
-    return (cand.groupBy("symbol", "today")
-            .agg(F.max_by(F.struct("trading_date", "prediction_time", "predicted_close",
-                                   "ensemble_pred", "signal"),
-                          order_struct("trading_date", "prediction_time")).alias("r"))
-            .select("symbol", "today", "r.trading_date", "r.prediction_time",
-                    display_price("r.predicted_close", "r.ensemble_pred").alias("price"), "r.signal"))
+    newest = (predictions.groupBy(F.col("symbol").alias("_symbol"))
+              .agg(F.max_by(F.struct("trading_date", "predicted_close", "ensemble_pred", "signal"),
+                            order_struct("trading_date", "prediction_time")).alias("_p")))
+    fresh = F.col("_p.trading_date") >= F.date_sub(today, days)
+    return (rows.join(newest, F.col(symbol) == F.col("_symbol"), "left")
+            .withColumn("prediction", F.when(fresh, display_price("_p.predicted_close", "_p.ensemble_pred")))
+            .withColumn("signal", F.when(fresh, F.col("_p.signal"))).drop("_symbol", "_p"))
 
 
 HIGH_CONFIDENCE = 0.7

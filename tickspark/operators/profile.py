@@ -71,6 +71,31 @@ def page_repeats(pages: DataFrame) -> DataFrame:
                        .alias("repeat"))
 
 
+def exact_percentiles(values: DataFrame, value: str, shares: list[float]) -> DataFrame:
+    """One row with the exact percentiles ``p0``, ``p1``, ... of a column, as linear interpolation gives them.
+
+    Equal values are counted first.  The counts are added up within each whole
+    unit of the value and over the units, so no task holds all values.
+    """
+    counts = (values.filter(F.col(value).isNotNull()).groupBy(F.col(value).alias("v")).agg(F.count("*").alias("n"))
+              .withColumn("unit", F.floor("v")))
+    before = Window.orderBy("unit").rowsBetween(Window.unboundedPreceding, -1)
+    units = counts.groupBy("unit").agg(F.sum("n").alias("_n")).select(
+        "unit", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("start"), F.sum("_n").over(Window.partitionBy()).alias("all"))
+    upto = F.sum("n").over(Window.partitionBy("unit").orderBy("v"))
+    placed = counts.withColumn("upto", upto).join(units, "unit").withColumn("upto", F.col("upto") + F.col("start"))
+
+    def at(rank):
+        return F.max(F.when((F.col("upto") > rank) & (F.col("upto") - F.col("n") <= rank), F.col("v")))
+
+    def percentile(share):
+        rank = (F.col("all") - 1) * share
+        part = F.max(rank - F.floor(rank))
+        return F.when(part == 0, at(F.floor(rank))).otherwise((1 - part) * at(F.floor(rank)) + part * at(F.ceil(rank)))
+
+    return placed.agg(*[percentile(s).alias(f"p{i}") for i, s in enumerate(shares)])
+
+
 def collection_quality(capture_log: DataFrame, pages: DataFrame) -> DataFrame:
     """Capture success, failure, rejection and duplicate rates and latency percentiles."""
     repeats = page_repeats(pages)
@@ -83,8 +108,10 @@ def collection_quality(capture_log: DataFrame, pages: DataFrame) -> DataFrame:
         F.count_if(st == "failed").alias("failed"),
         F.count_if(st == "rejected").alias("rejected"),
         F.count_if((st == "ok") & F.coalesce(F.col("repeat"), F.lit(False))).alias("duplicates"),
-        F.avg(latency).alias("latency_mean"),
-        F.percentile(latency, F.array(F.lit(0.5), F.lit(0.95), F.lit(0.99))).alias("_p"))
+        F.avg(latency).alias("latency_mean"))
+    out = out.unionByName(exact_percentiles(capture_log.select(latency.alias("latency")), "latency", [0.5, 0.95, 0.99]),
+                          allowMissingColumns=True)
+    out = out.agg(*[F.max(c).alias(c) for c in out.columns])
     def rate(part, whole):
         return F.try_divide(F.col(part).cast("double"), F.col(whole).cast("double"))
 
@@ -95,8 +122,7 @@ def collection_quality(capture_log: DataFrame, pages: DataFrame) -> DataFrame:
         rate("rejected", "attempts").alias("rejection_rate"),
         rate("duplicates", "ok").alias("duplicate_rate"),
         "latency_mean",
-        F.col("_p")[0].alias("latency_p50"), F.col("_p")[1].alias("latency_p95"),
-        F.col("_p")[2].alias("latency_p99"))
+        F.col("p0").alias("latency_p50"), F.col("p1").alias("latency_p95"), F.col("p2").alias("latency_p99"))
 
 
 def collection_outages(capture_log: DataFrame) -> DataFrame:

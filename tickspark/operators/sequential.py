@@ -78,17 +78,16 @@ def previous_value(df: DataFrame, key: list[str], order: list[str], bucket: str,
 
 
 def last_non_null(df: DataFrame, key: list[str], order: list[str], bucket: str,
-                  value: str, name: str) -> DataFrame:
-    """Add ``name``: the latest non-NULL ``value`` at or before each row within ``key``."""
+                  value: str, name: str, before: bool = False) -> DataFrame:
+    """Add ``name``: the latest non-NULL ``value`` at or before each row within ``key``.
+
+    With ``before``, the row's own value doesn't count.
+    """
     df, bucket, added = _with_bucket(df, bucket)
     w = (Window.partitionBy(*key, bucket).orderBy(*_cols(order))
-         .rowsBetween(Window.unboundedPreceding, 0))
-    order_struct = F.struct(*_cols(order))
-    carry = (df.filter(F.col(value).isNotNull())
-             .groupBy(*key, bucket)
-             .agg(F.max_by(F.col(value), order_struct).alias("__last")))
-    carry = (df.select(*key, bucket).distinct()
-             .join(carry, [*key, bucket], "left")
+         .rowsBetween(Window.unboundedPreceding, -1 if before else 0))
+    known = F.when(F.col(value).isNotNull(), F.struct(*_cols(order)))
+    carry = (df.groupBy(*key, bucket).agg(F.max_by(F.col(value), known).alias("__last"))
              .withColumn("__carry", F.last("__last", ignorenulls=True).over(
                  Window.partitionBy(*key).orderBy(bucket)
                  .rowsBetween(Window.unboundedPreceding, -1)))

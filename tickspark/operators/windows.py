@@ -124,23 +124,15 @@ def minmax_scale(series: DataFrame, value: str = "close") -> DataFrame:
             .withColumn("scaled", (F.col(value) - F.col("lo")) / _safe_range(F.col("lo"), F.col("hi"))))
 
 
-def minmax_by_position(split: DataFrame) -> DataFrame:
+def minmax_by_position(split: DataFrame, lookback: int = INTRADAY_LOOKBACK) -> DataFrame:
     """Scale windows with a min and max per lag position and for the target, from train windows.
 
     Returns the windows with ``xs``, ``ys`` and the bounds ``lo``/``hi`` (one
     value per position, then the target's).  Test values are not clipped.
     """
-    train = split.filter(F.col("split") == "train")
-    per_pos = (train.select("symbol", F.posexplode("x").alias("i", "v"))
-               .groupBy("symbol", "i").agg(F.min("v").alias("lo"), F.max("v").alias("hi")))
-    target = (train.groupBy("symbol")
-              .agg(F.min("y").alias("lo_y"), F.max("y").alias("hi_y")))
-    bounds = (per_pos.groupBy("symbol")
-              .agg(F.sort_array(F.collect_list(F.struct("i", "lo", "hi"))).alias("_b"))
-              .join(target, "symbol")
-              .select("symbol",
-                      F.concat(F.transform("_b", lambda b: b["lo"]), F.array("lo_y")).alias("lo"),
-                      F.concat(F.transform("_b", lambda b: b["hi"]), F.array("hi_y")).alias("hi")))
+    each = [F.get("x", F.lit(i)) for i in range(lookback)] + [F.col("y")]
+    bounds = (split.filter(F.col("split") == "train").groupBy("symbol")
+              .agg(F.array(*[F.min(v) for v in each]).alias("lo"), F.array(*[F.max(v) for v in each]).alias("hi")))
     scaled = split.join(bounds, "symbol")
     xs = F.transform("x", lambda v, i: (v - F.col("lo")[i])
                      / _safe_range(F.col("lo")[i], F.col("hi")[i]))

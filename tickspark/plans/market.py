@@ -93,9 +93,9 @@ def market_overview_json(spark, base, as_of=AS_OF, n=5):
     return M.market_overview_json(M.latest_quotes(ticks(spark, base)), as_of, n)
 
 
-def latest_quotes_json(spark, base, as_of=AS_OF):
-    """The latest quote of every symbol as one JSON envelope, symbols in order."""
-    return M.json_envelope(M.latest_quotes(ticks(spark, base)), as_of, ["symbol"])
+def latest_quotes_json(spark, base):
+    """The latest quote of every symbol, each as a JSON record."""
+    return M.json_records(M.latest_quotes(ticks(spark, base)))
 
 
 def market_session_labels(spark, base):

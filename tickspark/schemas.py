@@ -40,6 +40,14 @@ BOARD_PAGES = T.StructType([
     T.StructField("html", T.StringType(), False),
 ])
 
+# Whole files as Spark reads them.
+SAVED_FILES = T.StructType([
+    T.StructField("path", T.StringType()),
+    T.StructField("modificationTime", T.TimestampType()),
+    T.StructField("length", T.LongType()),
+    T.StructField("content", T.BinaryType()),
+])
+
 TICK_EXPORT_COLUMNS = [
     "time", "symbol", "name", "latest_price", "prev_close", "change_abs", "change_pct",
     "change_direction", "high", "low", "volume", "avg_price", "trade_time",

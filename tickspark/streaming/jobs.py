@@ -1,8 +1,10 @@
 """Streaming versions of the live path.
 
-* :func:`ingest_stream` turns newly arriving board pages into tick rows and
-  appends them to the tick table through the Parquet file sink, whose commit
-  log plus the checkpoint give exactly-once output across restarts.
+* :func:`ingest_stream` appends the rows of newly arriving board pages to the
+  tick table and records what it rejects.  A page is known by what is stored
+  of it, so no state grows with the number of pages.
+* :func:`live_stream` does the same and keeps a snapshot of the market: the
+  newest board row of every symbol beside its current prediction.
 * :func:`market_update_stream` keeps the newest quote per symbol as streaming
   state (one row per symbol, so no watermark is needed and a late, older tick
   can never replace a newer one) and, per micro-batch, joins the newest
@@ -20,9 +22,11 @@ from pyspark.sql.streaming import StreamingQuery
 from tickspark.functions import local_date
 from tickspark.operators import predictions as P
 from tickspark.operators.sequential import order_struct
-from tickspark.schemas import BOARD_PAGES, TICKS
+from tickspark.schemas import BOARD_PAGES, SAVED_FILES, TICKS
 from tickspark.session import EXCHANGE_TZ, use_utc
 from tickspark.sources import board as B
+from tickspark.sources.sinks import overwrite_partitions, read_if_stored
+from tickspark.sources.store import append_new, store_board
 
 DEFAULT_PERIOD = "10 seconds"
 
@@ -40,17 +44,85 @@ def read_page_stream(spark: SparkSession, path: str, max_files_per_trigger: int
     return reader.parquet(path)
 
 
-def ingest_stream(pages: DataFrame, sink: str, checkpoint: str, available_now: bool = False,
+def read_html_stream(spark: SparkSession, path: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    """Board pages saved as HTML files under ``path``, each file whole; a file saved anew is another page."""
+    use_utc(spark)
+    reader = spark.readStream.format("binaryFile").schema(SAVED_FILES)
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    return B.as_pages(reader.load(path))
+
+
+def ingest_stream(pages: DataFrame, root: str, checkpoint: str, available_now: bool = False,
                   period: str = DEFAULT_PERIOD, tz: str = EXCHANGE_TZ) -> StreamingQuery:
-    """Parse streamed pages into tick rows appended to ``sink`` (partitioned by trading date).
+    """Store arriving pages under ``root`` as :func:`tickspark.sources.store.store_board` does.
+
+    Pages without a board are recorded and do not stop the stream.  A batch
+    that is repeated after a stop adds only what is missing.
+    """
+    def take_in(batch: DataFrame, batch_id: int) -> None:
+        parsed = B.sort_out_pages(batch, tz).persist()
+        store_board(parsed, root)
+        parsed.unpersist()
+
+    writer = pages.writeStream.foreachBatch(take_in).option("checkpointLocation", checkpoint)
+    return _trigger(writer, available_now, period).start()
+
 
-    A page id seen again is dropped (its id stays in state); pages without a
-    board yield no rows and do not stop the stream.
+MARKET_ORDER = ["time", "page_id", "row_pos"]
+MARKET_VALUES = ["name", "latest_price", "change_pct", "change_direction", "volume"]
+
+
+def newest_board_rows(rows: DataFrame) -> DataFrame:
+    """The newest board row of every symbol, NULL values included; symbols are trimmed and upper-cased."""
+    cleaned = rows.withColumn("symbol", F.upper(F.trim("symbol"))).filter("symbol <> ''")
+    return (cleaned.groupBy("symbol")
+            .agg(F.max_by(F.struct(*MARKET_ORDER, *MARKET_VALUES), order_struct(*MARKET_ORDER)).alias("r"))
+            .select("symbol", "r.*"))
+
+
+def read_snapshot(spark: SparkSession, root: str) -> DataFrame | None:
+    """The market snapshot under ``root``, or None before the first batch.
+
+    The table holds the last two versions, and each row of the older one is
+    outdone by the newer.
     """
-    rows = B.ingest_board_pages(pages.dropDuplicates(["page_id"]), tz).select(*B.TYPED_COLUMNS)
-    writer = (rows.writeStream.format("parquet").outputMode("append")
-              .option("checkpointLocation", checkpoint).partitionBy("trading_date"))
-    return _trigger(writer, available_now, period).start(sink)
+    stored = read_if_stored(spark, f"{root}/snapshot")
+    if stored is None:
+        return None
+    columns = [c for c in stored.columns if c not in ("symbol", "version")]
+    return (stored.groupBy("symbol")
+            .agg(F.max_by(F.struct(*columns), order_struct(*MARKET_ORDER, "renewed_at")).alias("r"))
+            .select("symbol", "r.*"))
+
+
+def renew_snapshot(rows: DataFrame, predictions: DataFrame, root: str, batch_id: int, tz: str = EXCHANGE_TZ) -> None:
+    """Add newly captured rows to the snapshot and look all its predictions up again.
+
+    Batches take turns in writing two versions, so a stop while one is written
+    leaves the other.  The newest row wins in any order of arrival, and adding
+    a batch twice changes nothing.
+    """
+    before, now = read_snapshot(rows.sparkSession, root), newest_board_rows(rows)
+    if before is not None:
+        now = newest_board_rows(now.unionByName(before.select(*now.columns)))
+    priced = P.with_fresh_prediction(now.withColumn("today", local_date("time", tz)), predictions, "symbol", "today")
+    overwrite_partitions(priced.drop("today").withColumn("renewed_at", F.current_timestamp())
+                         .withColumn("version", F.lit(batch_id % 2)), f"{root}/snapshot", "version")
+
+
+def live_stream(pages: DataFrame, predictions_path: str, root: str, checkpoint: str, available_now: bool = False,
+                period: str = DEFAULT_PERIOD, tz: str = EXCHANGE_TZ) -> StreamingQuery:
+    """The whole live path: store arriving pages and keep the market snapshot under ``root`` current."""
+    def take_in(batch: DataFrame, batch_id: int) -> None:
+        parsed = B.sort_out_pages(batch, tz).persist()
+        store_board(parsed, root)
+        renew_snapshot(parsed.filter("reject_reason IS NULL"), batch.sparkSession.read.parquet(predictions_path),
+                       root, batch_id, tz)
+        parsed.unpersist()
+
+    writer = pages.writeStream.foreachBatch(take_in).option("checkpointLocation", checkpoint)
+    return _trigger(writer, available_now, period).start()
 
 
 QUOTE_FIELDS = ["time", "latest_price", "change_pct", "change_direction", "volume", "seq"]
@@ -102,12 +174,9 @@ def enrich_rows(rows: DataFrame, predictions: DataFrame, days: int = 7,
                         F.when(F.col("row_id") != "", F.col("row_id")).otherwise(F.col("symbol"))
                         .alias("lookup_key"),
                         local_date("captured_at", tz).alias("today"))
-    requests = keyed.select(F.col("lookup_key").alias("symbol"), "today")
-    fresh = P.fresh_predictions_as_of(predictions, requests, days).select(
-        F.col("symbol").alias("lookup_key"), "today", F.col("price").alias("prediction"))
-    return (keyed.join(fresh, ["lookup_key", "today"], "left")
-            .select("page_id", "row_pos", "lookup_key", "prediction",
-                    P.display_text("prediction").alias("prediction_text")))
+    return P.with_fresh_prediction(keyed, predictions, "lookup_key", "today", days).select(
+        "page_id", "row_pos", "lookup_key", "prediction", P.display_text("prediction").alias("prediction_text"),
+        F.col("today").alias("trading_date"))
 
 
 def enriched_stream(pages: DataFrame, predictions_path: str, sink: str, checkpoint: str,
@@ -115,16 +184,17 @@ def enriched_stream(pages: DataFrame, predictions_path: str, sink: str, checkpoi
                     tz: str = EXCHANGE_TZ) -> StreamingQuery:
     """Attach fresh predictions to every newly captured board row.
 
-    Each micro-batch re-reads the prediction table and writes its rows to
-    ``sink/batch_id=N`` with overwrite, so a replayed batch after a restart
-    replaces its own output instead of duplicating it.
+    Each micro-batch re-reads the prediction table and appends the rows that
+    ``sink`` doesn't hold yet on their capture's date, so neither a repeated
+    batch nor a page delivered twice adds a row.
     """
-    rows = B.extract_board_rows(pages.dropDuplicates(["page_id"]))
+    rows = B.extract_board_rows(pages)
 
     def publish(batch: DataFrame, batch_id: int) -> None:
-        preds = batch.sparkSession.read.parquet(predictions_path)
-        (enrich_rows(batch, preds, tz=tz).write.mode("overwrite")
-         .parquet(f"{sink.rstrip('/')}/batch_id={batch_id}"))
+        predictions = batch.sparkSession.read.parquet(predictions_path)
+        dated = enrich_rows(batch, predictions, tz=tz).dropDuplicates(["page_id", "row_pos"]).persist()
+        append_new(dated, sink, ["page_id", "row_pos"], ["page_id", "row_pos"])
+        dated.unpersist()
 
     writer = rows.writeStream.foreachBatch(publish).option("checkpointLocation", checkpoint)
     return _trigger(writer, available_now, period).start()
