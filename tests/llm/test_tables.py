@@ -1,6 +1,7 @@
 """Operators on whole tables against plain rewrites of what they promise.  All texts are made up for the tests."""
 
 import random
+from collections import Counter
 
 import numpy as np
 import pytest
@@ -79,8 +80,13 @@ def test_bins_take_the_tightest_room():
                 fit = (60, len(room) - 1)
             room[fit[1]] -= sizes[i]
             expected[i] = fit[1]
-        assert packing.best_fit_decreasing(sizes, 60) == [expected[i] for i in range(len(sizes))]
-        assert max(packing.into_bins(sizes, 5)) < 5
+        counts = list(Counter(sizes).items())
+        placed = {(r.size, k): r.bin for r in packing.pack_counts(counts, 60) for k in range(r.start, r.stop)}
+        nth = Counter()
+        for i in range(len(sizes)):
+            assert placed[sizes[i], nth[sizes[i]]] == expected[i]
+            nth[sizes[i]] += 1
+        assert max(r.bin for r in packing.into_bins(counts, 5)) < 5
 
 
 def test_shards_keep_equal_texts_and_number_rows(spark):
@@ -96,6 +102,25 @@ def test_shards_keep_equal_texts_and_number_rows(spark):
     assert packing.shard_documents(docs.limit(0), 4).count() == 0
 
 
+def test_shards_of_one_capacity_equal_plain_packing(spark):
+    rng = random.Random(4)
+    sizes = [rng.choice([3, 3, 3, rng.randint(1, 90)]) for _ in range(400)] + [150]
+    rows = spark.createDataFrame(list(enumerate(sizes)), "unit long, size long").repartition(6)
+    found = packing.plan_shards(rows, "unit", "size", capacity=100).collect()
+    room = []
+    for s in sorted(sizes, reverse=True):
+        fit = min(((r, b) for b, r in enumerate(room) if r >= s), default=None)
+        if fit is None:
+            room.append(max(100, s))
+            fit = (0, len(room) - 1)
+        room[fit[1]] -= s
+    loads = Counter()
+    for r in found:
+        loads[r.shard] += sizes[r.unit]
+    assert sorted(r.unit for r in found) == list(range(len(sizes)))
+    assert [loads[b] for b in range(len(room))] == [max(100, 150 if b == 0 else 0) - r for b, r in enumerate(room)]
+
+
 def test_best_path_of_each_reply_tree(spark):
     tree = [("a", 1, None, "user", "hi", 0.0), ("a", 2, 1, "assistant", "no", 0.1), ("a", 3, 1, "assistant", "yes", 0.9),
             ("a", 4, 3, "user", "more", 0.0), ("a", 5, 3, "user", None, 0.5), ("b", 1, 9, None, "orphan", None),
@@ -162,3 +187,16 @@ def test_audit_finds_the_changed_records(spark, per_file):
     assert sorted((r.record_id, r.status) for r in found) == [(0, "changed"), (40, "missing"), (299, "changed")]
     assert {r.status for r in fixity.audit(replica, original).collect()} == {"changed", "added"}
     assert fixity.audit(original.limit(0), original.limit(0)).count() == 0
+
+
+def test_moved_records_are_no_difference(spark):
+    pages = [(i, f"http://example.com/{i}", f"page {i} " * 900) for i in range(300)]
+    pages += [(7, "http://example.com/7", "again"), (None, None, None), (None, None, "x")]
+    df = spark.createDataFrame(pages, "page_id long, url string, html string")
+    original = fixity.warc_records(df)
+    longer = df.withColumn("html", F.when(F.col("page_id") == 20, F.concat("html", F.lit("!"))).otherwise(F.col("html")))
+    found = fixity.audit(original, fixity.warc_records(longer.filter("page_id IS NULL OR page_id <> 150"))).collect()
+    assert sorted((r.record_id, r.status) for r in found) == [(20, "changed"), (150, "missing")]
+    fewer = df.filter("html IS NULL OR html <> 'again' AND html <> 'x'")
+    assert sorted((str(r.record_id), r.status) for r in fixity.audit(original, fixity.warc_records(fewer)).collect()) == [
+        ("7", "missing"), ("None", "missing")]

@@ -41,16 +41,16 @@ def hash_tree(records: DataFrame, height: int) -> HashTree:
     """Tree over the records of each file.
 
     Leaves hash the records that start in an offset range of ``RANGE_BYTES``,
-    in order; a node hashes up to ``FANOUT`` neighbours below.  Ranges stay
-    where they are if a record is lost, so replicas stay comparable.
+    in order; a node hashes up to ``FANOUT`` neighbours below.  Each level is
+    kept and built from the one below.
     """
     hashes = records.withColumn("node", F.floor(F.col("offset") / RANGE_BYTES))
     together = lambda *parts: F.sha2(F.to_json(F.sort_array(F.collect_list(F.struct(*parts)))), 256).alias("hash")
-    level = hashes.groupBy("file", "node").agg(together("offset", "hash"))
+    level = hashes.groupBy("file", "node").agg(together("offset", "hash")).checkpoint()
     levels = [level]
     for _ in range(height):
         level = level.groupBy("file", F.floor(F.col("node") / FANOUT).alias("node")).agg(together(
-            F.col("node").alias("below"), "hash"))
+            F.col("node").alias("below"), "hash")).checkpoint()
         levels.append(level)
     return HashTree(hashes, levels)
 
@@ -60,13 +60,24 @@ def _differing(a: DataFrame, b: DataFrame, keys: list[str]) -> DataFrame:
     return a.join(b, keys, "full").filter(~F.col("expected").eqNullSafe(F.col("found")))
 
 
+def _unmatched(records: DataFrame, others: DataFrame) -> DataFrame:
+    """Records without an equal one, wherever it stands in the file; the rest are numbered within their id."""
+    same = ["file", "name", "hash", "copy"]
+    within = Window.partitionBy("file", "name").orderBy("offset")
+    return records.join(others.select(*same), same, "left_anti").withColumn("nth", F.row_number().over(within))
+
+
 def audit(original: DataFrame, replica: DataFrame) -> DataFrame:
     """Records in which a replica differs: (file, offset, record_id, status, expected, found).
 
-    ``status`` is changed, missing or added.  Both tables have file, offset,
-    record_id and hash; a record is known by its file and offset.  The roots
-    of all files are compared first, then only the nodes below those that
-    differ, down to the records.  Equal replicas give no rows.
+    ``status`` is changed, missing or added; ``offset`` is that in the
+    original, or in the replica for added records.  Both tables have file,
+    offset, record_id and hash.  The roots of all files are compared first,
+    then only the nodes below those that differ, down to the records.  A
+    record that was lost or has another length moves those after it, so
+    records of differing ranges are matched by id and hash: one that only
+    moved is no difference.  Repeated ids are matched copy by copy, and null
+    ids count as one id.  Equal replicas give no rows.
     """
     original, replica = original.checkpoint(), replica.checkpoint()
     top = max(t.agg(F.max("offset")).first()[0] or 0 for t in (original, replica)) // RANGE_BYTES
@@ -80,8 +91,12 @@ def audit(original: DataFrame, replica: DataFrame) -> DataFrame:
         below = [t.withColumn("above", F.floor(F.col("node") / FANOUT)).join(wanted, ["file", "above"], "left_semi")
                  .select("file", "node", "hash") for t in (left, right)]
         suspects = _differing(*below, ["file", "node"]).select("file", "node")
-    records = [t.records.join(suspects, ["file", "node"], "left_semi").select(
-        "file", "offset", F.col("record_id").alias(f"id{k}"), "hash") for k, t in enumerate((a, b))]
+    copies = Window.partitionBy("file", "name", "hash").orderBy("offset")
+    left, right = (t.records.join(suspects, ["file", "node"], "left_semi")
+                   .withColumn("name", F.to_json(F.struct("record_id")))
+                   .withColumn("copy", F.row_number().over(copies)).checkpoint() for t in (a, b))
+    only = [_unmatched(x, y).select("file", "name", "nth", F.struct("offset", "record_id").alias(f"at{k}"), "hash")
+            for k, (x, y) in enumerate([(left, right), (right, left)])]
     status = F.when(F.col("found").isNull(), "missing").when(F.col("expected").isNull(), "added").otherwise("changed")
-    return _differing(*records, ["file", "offset"]).select(
-        "file", "offset", F.coalesce("id0", "id1").alias("record_id"), status.alias("status"), "expected", "found")
+    return _differing(*only, ["file", "name", "nth"]).withColumn("at", F.coalesce("at0", "at1")).select(
+        "file", "at.offset", "at.record_id", status.alias("status"), "expected", "found")

@@ -16,11 +16,11 @@ from hashlib import sha256
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tickspark.llm.rows import small_batches
+from tickspark.llm.rows import numbered, small_batches
 
 STEP = 8
 _PROOF = T.ArrayType(T.StructType([T.StructField("before", T.StringType()), T.StructField("after", T.StringType())]))
@@ -51,24 +51,6 @@ class Manifest:
     groups: Tree
 
 
-def _numbered(leaves: DataFrame, order: Sequence[str]) -> DataFrame:
-    """Add each leaf's position ``pos`` in its group and the group's size ``n``.
-
-    Leaves are range-partitioned, so a group of any size lies in neighbouring
-    parts; each part counts its own and starts after those before it.
-    """
-    keys = ["grp", *order, "hash"]
-    placed = leaves.repartitionByRange(*keys).sortWithinPartitions(*keys).withColumn(
-        "at", F.monotonically_increasing_id()).checkpoint().withColumn("part", F.shiftright("at", 33))
-    group = Window.partitionBy("grp")
-    before = group.orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
-    parts = placed.groupBy("grp", "part").agg(F.count("*").alias("rows"), F.min("at").alias("first")).select(
-        "grp", "part", "first", F.sum("rows").over(group).alias("n"),
-        F.coalesce(F.sum("rows").over(before), F.lit(0)).alias("start"))
-    return placed.join(parts, ["grp", "part"]).select(
-        "grp", "n", (F.col("start") + F.col("at") - F.col("first")).alias("pos"), "hash", "row")
-
-
 def _above(nodes: list[str], n: int, step: int) -> list[list[str]]:
     """A block's nodes and the levels above them, up to the next stored one or the group's root.
 
@@ -129,10 +111,10 @@ def build(rows: DataFrame, group: str, order: Sequence[str], leaf: str, carry: S
     keys = [f"o{i}" for i in range(len(order))]
     leaves = rows.select(name.alias("grp"), *[F.col(f"`{c}`").alias(k) for c, k in zip(order, keys)],
                          F.col(f"`{leaf}`").alias("hash"), F.struct(*[F.col(f"`{c}`") for c in carry]).alias("row"))
-    below = _tree(_numbered(leaves.checkpoint(), keys), step)
+    below = _tree(numbered(leaves.checkpoint(), "grp", [*keys, "hash"]), step)
     tops = below.roots.select(F.lit("").alias("grp"), F.col("grp").alias("o0"), "hash",
                               F.struct("grp", "level", "hash").alias("row"))
-    return Manifest(below, _tree(_numbered(tops.checkpoint(), ["o0"]), step))
+    return Manifest(below, _tree(numbered(tops.checkpoint(), "grp", ["o0"]), step))
 
 
 def _siblings(levels: list[list[str]], above: list[dict]) -> pa.ListArray:

@@ -6,11 +6,10 @@ import random
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-# Groups of at least 1/LARGE of a shard are placed one by one, the others in BUNDLES bundles a shard.
-LARGE, BUNDLES = 64, 256
+from tickspark.llm.rows import numbered
 
 
 class _Node:
@@ -62,73 +61,69 @@ class RoomTree:
         return high
 
 
-def best_fit_decreasing(sizes: Sequence[int], capacity: int) -> list[int]:
-    """Bin of each item: from the largest down, each enters the fullest bin that has room, else a new one.
+@dataclass(frozen=True)
+class Run:
+    """Groups of one size that go to the same bin: those numbered from ``start`` to before ``stop``."""
+
+    size: int
+    start: int
+    stop: int
+    bin: int
 
-    An item larger than the capacity fills a bin of its own.
-    """
-    tree, bins, out = RoomTree(), 0, [0] * len(sizes)
-    for i in sorted(range(len(sizes)), key=lambda i: (-sizes[i], i)):
-        found = tree.take(sizes[i])
-        room, out[i] = found or (max(capacity, sizes[i]), bins)
-        bins += found is None
-        tree.add(room - sizes[i], out[i])
-    return out
 
+def pack_counts(counts: Sequence[tuple[int, int]], capacity: int) -> list[Run]:
+    """Pack groups given as (size, number of groups), from the largest size down.
 
-def into_bins(sizes: Sequence[int], bins: int) -> list[int]:
+    Each group enters the fullest bin that has room, else a new one; one larger
+    than the capacity fills a bin of its own.  A bin that took a group stays
+    the fullest with room for the next of that size as long as it has any, so
+    it takes as many as fit at once.
+    """
+    tree, bins, runs = RoomTree(), 0, []
+    for size, count in sorted(counts, reverse=True):
+        start = 0
+        while start < count:
+            found = tree.take(size)
+            room, bin = found or (max(capacity, size), bins)
+            bins += found is None
+            stop = min(count, start + room // size) if size else count
+            runs.append(Run(size, start, stop, bin))
+            tree.add(room - size * (stop - start), bin)
+            start = stop
+    return runs
+
+
+def into_bins(counts: Sequence[tuple[int, int]], bins: int) -> list[Run]:
     """Pack into at most ``bins`` bins of the smallest capacity for which that succeeds, within a ten-thousandth."""
-    low = max(-(-sum(sizes) // bins), max(sizes, default=0))
-    high, best = low, best_fit_decreasing(sizes, low)
-    while max(best, default=0) >= bins:
+    used = lambda runs: max((r.bin for r in runs), default=-1) + 1
+    low = max(-(-sum(s * n for s, n in counts) // bins), max((s for s, _ in counts), default=0))
+    high, best = low, pack_counts(counts, low)
+    while used(best) > bins:
         low, high = high + 1, high + max(1, high // 8)
-        best = best_fit_decreasing(sizes, high)
+        best = pack_counts(counts, high)
     while high - low > high // 10_000:
         middle = (low + high) // 2
-        tried = best_fit_decreasing(sizes, middle)
-        low, high, best = (low, middle, tried) if max(tried) < bins else (middle + 1, high, best)
+        tried = pack_counts(counts, middle)
+        low, high, best = (low, middle, tried) if used(tried) <= bins else (middle + 1, high, best)
     return best
 
 
-@dataclass
-class ShardPlan:
-    """Shard of each large group and of each bundle of small groups; both tables are small."""
-
-    large: DataFrame
-    bundles: DataFrame
-    n_bundles: int
-    shards: int
-
-    def place(self, rows: DataFrame, group: str) -> DataFrame:
-        """Add the column ``shard`` to rows with the group's number in ``group``.  No row is shuffled."""
-        own = self.large.select(F.col("unit").alias("_own"), F.col("shard").alias("_s"))
-        shared = self.bundles.select(F.col("unit").alias("_bundle"), F.col("shard").alias("_t"))
-        return rows.join(F.broadcast(own), F.col(group) == F.col("_own"), "left") \
-            .join(F.broadcast(shared), F.pmod(F.col(group), F.lit(self.n_bundles)) == F.col("_bundle"), "left") \
-            .withColumn("shard", F.coalesce("_s", "_t")).drop("_own", "_s", "_bundle", "_t")
-
-
 def plan_shards(rows: DataFrame, group: str, size: str, shards: int | None = None,
-                capacity: int | None = None) -> ShardPlan:
+                capacity: int | None = None) -> DataFrame:
     """Pack whole groups into ``shards`` shards of near equal size, or into as few of ``capacity`` as possible.
 
-    Groups are numbered by a 64-bit hash.  At most ``LARGE`` groups for each
-    shard can have a ``LARGE``-th of its size; these are packed one by one.  All
-    others are packed in bundles, so that what the driver packs grows with the
-    number of shards and not with the rows.
+    Returns the shard of every group.  The driver packs the number of groups of
+    each size; a table of ``b`` bytes has at most the square root of ``2 b``
+    different sizes.  Groups then take their places by their number within
+    their size.
     """
-    groups = rows.groupBy(F.col(group).alias("unit")).agg(F.sum(size).alias("size")).checkpoint()
-    total = groups.agg(F.sum("size")).first()[0] or 0
-    shards = shards or max(1, -(-total // capacity))
-    n, least = shards * BUNDLES, max(1, total // (shards * LARGE))
-    large = [tuple(r) for r in groups.filter(F.col("size") >= least).orderBy("unit").collect()]
-    small = [tuple(r) for r in groups.filter(F.col("size") < least).groupBy(
-        F.pmod("unit", F.lit(n)).alias("unit")).agg(F.sum("size")).orderBy("unit").collect()]
-    sizes = [s for _, s in large + small]
-    bins = best_fit_decreasing(sizes, capacity) if capacity else into_bins(sizes, shards)
-    table = lambda units, of: rows.sparkSession.createDataFrame(
-        [(u, b) for (u, _), b in zip(units, of)], "unit long, shard int")
-    return ShardPlan(table(large, bins), table(small, bins[len(large):]), n, max(bins, default=-1) + 1)
+    groups = rows.groupBy(group).agg(F.sum(size).alias("_size")).checkpoint()
+    counts = [tuple(r) for r in groups.groupBy("_size").count().collect()]
+    runs = pack_counts(counts, capacity) if capacity else into_bins(counts, shards)
+    places = rows.sparkSession.createDataFrame([(r.size, r.start, r.stop, r.bin) for r in runs],
+                                               "_size long, _start long, _stop long, shard int")
+    return numbered(groups, "_size", [group]).join(places, "_size").filter(
+        (F.col("pos") >= F.col("_start")) & (F.col("pos") < F.col("_stop"))).select(group, "shard")
 
 
 def sizes_of(docs: DataFrame, text: str = "text", key: str = "doc_id") -> DataFrame:
@@ -161,11 +156,4 @@ def with_slots(placed: DataFrame) -> DataFrame:
 def shard_documents(docs: DataFrame, shards: int, text: str = "text", key: str = "doc_id") -> DataFrame:
     """Shard and slot of every document: equal texts stay together, shards are near equal in bytes."""
     rows = sizes_of(docs, text, key)
-    return with_slots(plan_shards(rows, "group", "size", shards).place(rows, "group")).drop("group", "at")
-
-
-def write_shards(docs: DataFrame, plan: ShardPlan, path: str, text: str = "text") -> None:
-    """Write the documents as Parquet, one folder for each shard."""
-    group: Column = F.xxhash64(F.col(text).cast("string"))
-    plan.place(docs.withColumn("_group", group), "_group").drop("_group") \
-        .write.partitionBy("shard").mode("errorifexists").parquet(path)
+    return with_slots(rows.join(plan_shards(rows, "group", "size", shards), "group")).drop("group", "at")

@@ -7,7 +7,7 @@ from collections.abc import Callable, Iterator, Sequence
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -27,6 +27,25 @@ def slices(batch: pa.RecordBatch, values: pa.Array, limit: int = BLOCK_BYTES) ->
         start = stop
 
 
+def numbered(rows: DataFrame, group: str, order: Sequence[str]) -> DataFrame:
+    """Add each row's position ``pos`` in its group, from 0, and the group's size ``n``.
+
+    Rows are range-partitioned, so a group of any size lies in neighbouring
+    parts; each part counts its own and starts after those before it.  The
+    group must not be null.
+    """
+    keys = [group, *order]
+    placed = rows.repartitionByRange(*keys).sortWithinPartitions(*keys).withColumn(
+        "_at", F.monotonically_increasing_id()).checkpoint().withColumn("_part", F.shiftright("_at", 33))
+    whole = Window.partitionBy(group)
+    before = whole.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    parts = placed.groupBy(group, "_part").agg(F.count("*").alias("_rows"), F.min("_at").alias("_first")).select(
+        group, "_part", F.sum("_rows").over(whole).alias("n"),
+        (F.coalesce(F.sum("_rows").over(before), F.lit(0)) - F.col("_first")).alias("_shift"))
+    return placed.join(parts, [group, "_part"]).withColumn("pos", F.col("_at") + F.col("_shift")).drop(
+        "_at", "_part", "_shift")
+
+
 def small_batches(spark: SparkSession, limit: int = BATCH_BYTES) -> None:
     """Let Spark send at most ``limit`` bytes to Python at once; thousands of long texts would fill its memory."""
     spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", str(limit))
