@@ -188,3 +188,18 @@ def test_long_undivided_text_is_joined_exactly():
         assert own.encode(text).tolist() == library.encode(text, add_special_tokens=False).ids
         assert own.decode(own.encode(text)).decode() == text
     assert own.decode(np.array([-1, 10**6])) == b""
+
+
+def test_pieces_of_long_texts_join_to_the_whole_encoding(spark):
+    """Made-up texts cut every few characters, within words, white space, special tokens and letters of many bytes."""
+    rng, path = random.Random(8), vocabulary()
+    library = Tokenizer.from_file(path)
+    library.no_truncation(), library.no_padding()
+    bits = ["word", " ", "  ", "\n", "don't", "ж", " привет", "漢字", "　", "\xa0", "😀", "<|endoftext|>", "123", ".", "' s", "é", "x" * 40]
+    texts = ["".join(rng.choice(bits) for _ in range(rng.randint(1, 120))) for _ in range(300)] + ["y" * 500, " " * 300, "", None]
+    docs = spark.createDataFrame([(i % 290, t, "kept") for i, t in enumerate(texts)], "id int, text string, found string")
+    for piece in (7, 64):
+        done = bpe.encode(docs, path, piece=piece).collect()
+        got = sorted((str(r.row.text), tuple(r.found.ids)) for r in done)
+        assert got == sorted((str(t), tuple(library.encode(t or "", add_special_tokens=False).ids)) for t in texts)
+        assert {r.row.found for r in done} == {"kept"}
