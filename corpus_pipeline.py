@@ -27,14 +27,21 @@ def drop_low_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one document of each group of near duplicates: that with the smallest id.
+    """Keep one row of each group of near duplicates: that with the smallest id, of equal ones the first stored.
 
-    Of several rows with that id, all stay if the id is what names the group;
-    documents without an id stay only if their group has no id at all.
+    Rows without an id stay only if their group has no id at all.  ``docs`` is
+    read from Parquet, so that each row has a lasting place: its file and its
+    position there.
     """
-    groups = simhash.near_duplicates(docs)
-    kept = groups.filter(F.col("doc_id").eqNullSafe(F.col("component_id"))).select("doc_id").distinct()
-    return docs.alias("d").join(kept.alias("k"), F.col("d.doc_id").eqNullSafe(F.col("k.doc_id")), "left_semi")
+    place = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", F.xxhash64("_metadata.file_path").alias("file"),
+                     F.col("_metadata.row_index").alias("at"))
+    name = "place"
+    while name in docs.columns:
+        name += "_"
+    placed = docs.withColumn(name, place)
+    groups = simhash.near_duplicates(placed, key=name)
+    kept = groups.filter(F.col(name) == F.col("component_id")).select(name)
+    return placed.join(kept, name, "left_semi").select(*[F.col(f"`{c}`") for c in docs.columns])
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -66,6 +73,8 @@ STAGES = [
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply all stages to ``documents``; each stage's rows are kept as Parquet in the shared checkpoint folder."""
+    if not checkpoint_dir(spark):
+        raise ValueError("set a checkpoint folder: spark.checkpoint.dir or SparkContext.setCheckpointDir")
     docs, folder = read_table(spark, sf_dir, "documents"), f"{checkpoint_dir(spark)}/corpus-{uuid.uuid4().hex}"
     for k, (_, stage) in enumerate(STAGES):
         stage(spark, docs, sf_dir).write.parquet(f"{folder}/{k}")
