@@ -20,7 +20,7 @@ from pyspark.sql import types as T
 from xxhash import xxh3_128_digest, xxh64_intdigest
 
 from tickspark.llm.components import connect
-from tickspark.llm.rows import annotate, small_batches
+from tickspark.llm.rows import annotate, small_batches, stored
 
 WORDS = 5
 PERCENT = 80
@@ -30,6 +30,8 @@ BITS, PIECE = 20, 14
 CELL = 256
 # N-grams that at most this many sets share at their heads: those of them that can't overlap enough are left out early.
 FEW = 32
+# Rounds at most in which each set is compared with one other, before all that remain are.
+SEARCHES = 4
 BROADCAST_PAIRS = 100_000
 _LOWER = bytes(c + 32 if 65 <= c <= 90 else c for c in range(256))
 _LONGS = T.ArrayType(T.LongType())
@@ -155,9 +157,9 @@ def _fragments(docs: DataFrame, text: str, key: str, words: int, wanted: DataFra
 
     texts = docs.select(F.xxhash64(F.col(f"`{key}`")).alias("mark"),
                         F.col(f"`{text}`").cast("string").cast("binary").alias("text"))
-    return texts.mapInArrow(cut, "mark long, digest binary, parts array<array<long>>") \
+    return stored(texts.mapInArrow(cut, "mark long, digest binary, parts array<array<long>>") \
         .join(wanted, ["mark", "digest"]).select("id", F.posexplode("parts").alias("fragment", "grams")) \
-        .filter(F.size("grams") > 0).checkpoint()
+        .filter(F.size("grams") > 0))
 
 
 def _may_overlap(a: Column, b: Column) -> Column:
@@ -175,57 +177,72 @@ def _filed(rows: DataFrame, percent: int) -> DataFrame:
         (100 + percent) * (F.col("size") - F.col("at")) / percent - F.col("size")).alias("reach"))
     common = filed.groupBy("gram").agg(F.count("*").alias("n"), F.max(F.col("reach") >= F.col("size")).alias("any")) \
         .filter("n > 1 and any").select("gram", "n")
-    shared = filed.join(common, "gram").checkpoint()
+    shared = stored(filed.join(common, "gram"))
     few = shared.filter(F.col("n") <= FEW).groupBy("gram").agg(F.collect_list(F.struct("id", "size", "reach")).alias("s"))
     few = few.select("gram", F.explode(F.filter("s", lambda a: F.exists("s", lambda b: _may_overlap(a, b)))).alias("s"))
-    return shared.filter(F.col("n") > FEW).drop("n").unionByName(few.select("gram", "s.*")).checkpoint()
+    return stored(shared.filter(F.col("n") > FEW).drop("n").unionByName(few.select("gram", "s.*")))
 
 
 def _linked(pairs: DataFrame, fragments: DataFrame, percent: int) -> DataFrame:
     """The pairs (a, b) of sets that overlap enough; a set a with many partners is compared in cells of some each."""
-    pairs = pairs.checkpoint()
+    pairs = stored(pairs)
     many = pairs.groupBy("a").agg(F.ceil(F.count("*") / CELL).alias("cells"))
-    pairs = pairs.join(many, "a").withColumn("cell", F.pmod(F.xxhash64("b"), "cells")).drop("cells").checkpoint()
+    pairs = stored(pairs.join(many, "a").withColumn("cell", F.pmod(F.xxhash64("b"), "cells")).drop("cells"))
+    # What the first fragment leaves possible: its overlap and all of the smaller rest.
+    first = _common(pairs, fragments.filter("fragment = 0"))
+    most = F.col("common") + F.least(F.col("a_size") - F.col("own"), F.col("size") - F.col("others"))
+    hopeless = first.filter(100 * most < percent * (F.col("a_size") + F.col("size") - most)).select("a", "b")
+    kept = stored(pairs.join(hopeless, ["a", "b"], "left_anti"))
+    both = F.sum("common")
+    return _common(kept, fragments).groupBy("a", "b", "a_size", "size").agg(both.alias("n")).filter(
+        100 * F.col("n") >= percent * (F.col("a_size") + F.col("size") - F.col("n"))).select("a", "b")
+
+
+def _common(pairs: DataFrame, fragments: DataFrame) -> DataFrame:
+    """Overlap of each pair in each fragment in which both have n-grams, with how many each has there."""
     small = pairs.count() <= BROADCAST_PAIRS
     sided = (lambda t: F.broadcast(t)) if small else (lambda t: t)
     members = fragments.withColumnRenamed("id", "b").join(sided(pairs), "b")
     hubs = fragments.select(F.col("id").alias("a"), "fragment", F.col("grams").alias("own")).join(
         sided(pairs.select("a", "cell").distinct()), "a")
-    common = members.join(hubs, ["a", "cell", "fragment"]).groupBy("a", "b", "sizes", "fragment").agg(
-        F.max(F.size(F.array_intersect("own", "grams"))).alias("common"))
-    both = F.sum("common")
-    return common.groupBy("a", "b", "sizes").agg(both.alias("n")).filter(
-        100 * F.col("n") >= percent * (F.col("sizes") - F.col("n"))).select("a", "b")
+    return members.join(hubs, ["a", "cell", "fragment"]).groupBy("a", "b", "a_size", "size", "fragment").agg(
+        F.max(F.size(F.array_intersect("own", "grams"))).alias("common"), F.max(F.size("own")).alias("own"),
+        F.max(F.size("grams")).alias("others"))
 
 
 def _links(shared: DataFrame, fragments: DataFrame, percent: int) -> DataFrame | None:
     """Links that connect all sets which overlap enough, also through others.
 
-    ``shared`` files sets (id, size, reach) under the n-grams of their heads.  Under
-    each n-gram, some sets are compared with all others that no link connects
-    them to yet, and are then done there.  Their number grows eightfold each
-    time, so a dense group is soon connected by few comparisons, and loosely
-    related sets are compared pair by pair within few rounds.
+    ``shared`` files sets (id, size, reach) under the n-grams of their heads.  At
+    first each set is compared with one other at a time, always with one that
+    many choose, which connects dense groups by few comparisons.  Then what no
+    link connects yet is compared to the end: under each n-gram, some sets
+    meet all others there and are done; their number grows eightfold each time.
     """
-    links, pivots = None, 1
+    links, pivots, turn, searching = None, 1, 0, True
     label = shared.withColumn("label", F.col("id"))
     while True:
         mixed = label.groupBy("gram").agg(F.min("label").alias("l"), F.max("label").alias("h")).filter("l < h")
-        left = label.join(mixed.select("gram"), "gram", "left_semi").checkpoint()
+        left = stored(label.join(mixed.select("gram"), "gram", "left_semi"))
         if left.isEmpty():
             return links
-        chosen = left.groupBy("gram", F.pmod(F.xxhash64("id"), F.lit(pivots)).alias("slot")).agg(
-            F.min_by(F.struct("id", "size", "reach", "label"), F.xxhash64("id", F.lit(1))).alias("p")).select("gram", "p").checkpoint()
+        order = lambda id: F.xxhash64(id, F.lit(turn))
+        chosen = stored(left.groupBy("gram", F.pmod(F.xxhash64("id"), F.lit(pivots)).alias("slot")).agg(
+            F.min_by(F.struct("id", "size", "reach", "label"), order("id")).alias("p")).select("gram", "p"))
         pairs = left.withColumn("q", F.struct("id", "size", "reach")).join(chosen, "gram").filter(
             (F.col("label") != F.col("p.label")) & _may_overlap(F.col("p"), F.col("q"))).select(
-            F.col("p.id").alias("a"), F.col("q.id").alias("b"), (F.col("size") + F.col("p.size")).alias("sizes")).distinct()
-        new = _linked(pairs, fragments, percent)
-        links = (new if links is None else links.unionByName(new)).checkpoint()
-        done = chosen.select("gram", F.col("p.id").alias("id"))
+            F.col("p.id").alias("a"), F.col("q.id").alias("b"), F.col("p.size").alias("a_size"), "size")
+        one = F.min_by(F.struct("a", "a_size", "size"), order("a")).alias("p")
+        pairs = pairs.groupBy("b").agg(one).select("b", "p.*") if searching else pairs.distinct()
+        new = stored(_linked(pairs, fragments, percent))
+        links = new if links is None else stored(links.unionByName(new))
         roots = connect(links).withColumnRenamed("node", "id")
-        label = left.drop("label").join(done, ["gram", "id"], "left_anti").join(roots, "id", "left").select(
-            "gram", "id", "size", "reach", F.coalesce("root", "id").alias("label"))
-        pivots *= 8
+        label = left.drop("label")
+        if not searching:
+            label, pivots = label.join(chosen.select("gram", F.col("p.id").alias("id")), ["gram", "id"], "left_anti"), 8 * pivots
+        label = label.join(stored(roots), "id", "left").withColumn("label", F.coalesce("root", "id")).drop("root")
+        turn += 1
+        searching = searching and turn < SEARCHES and not new.isEmpty()
 
 
 def overlapping_documents(docs: DataFrame, key: str = "doc_id", text: str = "text", words: int = WORDS,

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Callable, Iterator, Sequence
 
 import numpy as np
@@ -11,6 +12,8 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from tickspark.session import checkpoint_dir
+
 BLOCK_BYTES = 4 << 20
 BATCH_BYTES = 8 << 20
 
@@ -46,6 +49,17 @@ def numbered(rows: DataFrame, group: str, order: Sequence[str]) -> DataFrame:
         "_at", "_part", "_shift")
 
 
+def stored(table: DataFrame) -> DataFrame:
+    """Write a table into the shared checkpoint folder and read it back.
+
+    Unlike a checkpoint, which keeps the estimate of its plan, the result has
+    its true size; in loops of joins the estimates would grow without end.
+    """
+    path = f"{checkpoint_dir(table.sparkSession)}/table-{uuid.uuid4().hex}"
+    table.write.parquet(path)
+    return table.sparkSession.read.parquet(path)
+
+
 def small_batches(spark: SparkSession, limit: int = BATCH_BYTES) -> None:
     """Let Spark send at most ``limit`` bytes to Python at once; thousands of long texts would fill its memory."""
     spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", str(limit))
