@@ -5,7 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tickspark.operators import bars as B
+from tickspark.operators import candles as K
 from tickspark.operators import market as M
+from tickspark.operators import spillovers as S
 from tickspark.plans.defaults import AS_OF, DAYS_BACK, SERVED_SYMBOL
 from tickspark.sources.tables import read_table
 
@@ -103,6 +105,16 @@ def market_session_labels(spark, base):
     return M.market_session_labels(ticks(spark, base))
 
 
+def price_candles(spark, base):
+    """Five-minute price candles of all stored ticks, with the volume traded in each."""
+    return K.candles(K.candle_parts(ticks(spark, base)))
+
+
+def price_spillovers(spark, base):
+    """Correlation of every two shares' daily returns, on the same day and one trading day apart."""
+    return S.price_spillovers(S.daily_returns(bars_of(spark, base), read_table(spark, base, "holidays")))
+
+
 # Reference SQL (DuckDB dialect, UTC session) stating what the jobs above return
 # over tables registered under their names.  Tests compare each job with it.
 
@@ -214,3 +226,34 @@ SELECT seq, CAST(time AT TIME ZONE 'Africa/Nairobi' AS DATE) AS local_date,
        ELSE 'closed' END AS status
 FROM ticks
 """
+
+PRICE_CANDLES_SQL = f"""
+WITH t AS (SELECT *, {_LOCAL} AS day, time_bucket(INTERVAL 5 MINUTE, time) AS interval_start FROM ticks),
+c AS (SELECT symbol, day, interval_start,
+             arg_min(latest_price, (time, seq)) FILTER (latest_price IS NOT NULL) AS open,
+             max(latest_price) AS high, min(latest_price) AS low,
+             arg_max(latest_price, (time, seq)) FILTER (latest_price IS NOT NULL) AS close, max(volume) AS v
+      FROM t GROUP BY ALL),
+w AS (SELECT *, greatest(0, max(v) OVER (PARTITION BY symbol, day ORDER BY interval_start)) AS upto,
+             greatest(0, max(v) OVER (PARTITION BY symbol, day ORDER BY interval_start
+                                      ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)) AS before
+      FROM c)
+SELECT symbol, interval_start, open, high, low, close, upto - before AS volume FROM w WHERE open IS NOT NULL
+"""
+
+PRICE_SPILLOVERS_SQL = f"""
+WITH c AS (SELECT symbol, trading_date, CAST(close_price AS DOUBLE) AS close FROM ({DAILY_BARS_SQL})
+           WHERE close_price > 0 AND isodow(trading_date) < 6
+             AND trading_date NOT IN (SELECT holiday_date FROM holidays)),
+d AS (SELECT trading_date, row_number() OVER (ORDER BY trading_date) AS day FROM (SELECT DISTINCT trading_date FROM c)),
+n AS (SELECT symbol, day, close FROM c JOIN d USING (trading_date)),
+r AS (SELECT b.symbol, b.day, b.close / a.close - 1 AS ret FROM n a JOIN n b ON a.symbol = b.symbol AND b.day = a.day + 1),
+s AS (SELECT a.symbol AS leader, b.symbol AS follower, count(*) AS same_days,
+             CASE WHEN min(a.ret) < max(a.ret) AND min(b.ret) < max(b.ret) THEN corr(a.ret, b.ret) END AS same_day_corr
+      FROM r a JOIN r b ON a.day = b.day AND a.symbol <> b.symbol GROUP BY ALL HAVING count(*) >= 2),
+l AS (SELECT a.symbol AS leader, b.symbol AS follower, count(*) AS next_days,
+             CASE WHEN min(a.ret) < max(a.ret) AND min(b.ret) < max(b.ret) THEN corr(a.ret, b.ret) END AS next_day_corr
+      FROM r a JOIN r b ON b.day = a.day + 1 AND a.symbol <> b.symbol GROUP BY ALL)
+SELECT leader, follower, same_days, same_day_corr, coalesce(next_days, 0) AS next_days, next_day_corr
+FROM s LEFT JOIN l USING (leader, follower)
+"""

@@ -83,6 +83,16 @@ def signal_backtest(spark, base):
     return O.signal_backtest(stored(spark, base), bars_of(spark, base))
 
 
+def forecast_ranges(spark, base):
+    """A 95 percent price range around every published forecast and whether it held."""
+    return O.forecast_ranges(stored(spark, base), bars_of(spark, base))
+
+
+def forecast_range_coverage(spark, base):
+    """Share of each symbol's outcomes that fell inside their forecast's range."""
+    return O.range_coverage(forecast_ranges(spark, base))
+
+
 # Reference SQL (DuckDB dialect) for the jobs above; tests compare them.
 
 
@@ -238,3 +248,26 @@ SELECT symbol, first_date, last_date, count(bought) AS trades, count(*) FILTER (
        coalesce(product(sold / bought), 1) - 1 AS strategy_return, any_value(l.l / l.f) - 1 AS buy_hold_return
 FROM l LEFT JOIN h USING (symbol) GROUP BY ALL
 """
+
+FORECAST_RANGES_SQL = f"""
+WITH c AS ({_WEEKDAY_CLOSES}),
+p AS (SELECT DISTINCT ON (symbol, trading_date) symbol, trading_date,
+             CAST(coalesce(nullif(predicted_close, 0), nullif(ensemble_pred, 0)) AS DOUBLE) AS forecast
+      FROM predictions),
+d AS (SELECT p.*, (SELECT min(c.trading_date) FROM c WHERE c.symbol = p.symbol AND c.trading_date > p.trading_date) AS od
+      FROM p WHERE forecast IS NOT NULL),
+o AS (SELECT d.*, c.close AS outcome, abs(c.close - forecast) / abs(forecast) AS miss
+      FROM d LEFT JOIN c ON c.symbol = d.symbol AND c.trading_date = d.od),
+k AS (SELECT o.*, (SELECT list_sort(list(e.miss)) FROM o e WHERE e.symbol = o.symbol AND e.od <= o.trading_date) AS misses
+      FROM o),
+m AS (SELECT *, coalesce(len(misses), 0) AS known, (19 * (coalesce(len(misses), 0) + 1) + 19) // 20 AS rank FROM k),
+n AS (SELECT *, CASE WHEN rank <= known THEN misses[rank] END AS margin FROM m)
+SELECT symbol, trading_date, forecast, known, margin, forecast - margin * abs(forecast) AS low,
+       forecast + margin * abs(forecast) AS high, outcome, miss <= margin AS inside
+FROM n
+"""
+
+FORECAST_RANGE_COVERAGE_SQL = f"""
+SELECT symbol, count(*) AS forecasts, count(inside) AS tested, avg(CAST(inside AS INT)) AS share_inside
+FROM ({FORECAST_RANGES_SQL}) GROUP BY symbol
+"""

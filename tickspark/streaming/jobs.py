@@ -9,6 +9,8 @@
   state (one row per symbol, so no watermark is needed and a late, older tick
   can never replace a newer one) and, per micro-batch, joins the newest
   prediction re-read from the prediction table and rewrites a snapshot table.
+* :func:`candle_stream` keeps five-minute price candles; late ticks correct the
+  candles stored before.
 * :func:`enriched_stream` attaches the fresh prediction of each board row's
   symbol as of the capture's local date, re-reading predictions every batch.
 """
@@ -20,6 +22,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tickspark.functions import local_date
+from tickspark.operators import candles as K
 from tickspark.operators import predictions as P
 from tickspark.operators.sequential import order_struct
 from tickspark.schemas import BOARD_PAGES, SAVED_FILES, TICKS
@@ -164,6 +167,40 @@ def market_update_stream(ticks: DataFrame, predictions_path: str, snapshot_path:
     return _trigger(writer, available_now, period).start()
 
 
+def read_candles(spark: SparkSession, path: str) -> DataFrame | None:
+    """The candles stored by :func:`candle_stream`, or None before the first batch."""
+    stored = read_if_stored(spark, path)
+    return None if stored is None else K.candles(K.merge_parts(stored, "trading_date"))
+
+
+def renew_candles(ticks: DataFrame, path: str, batch_id: int, tz: str = EXCHANGE_TZ) -> None:
+    """Merge new ticks into the stored candle parts of their days.
+
+    A day is written beside its newest version, in place of an older one, so a
+    stop while it is written loses nothing.  Readers merge both versions.
+    """
+    new, stored = K.candle_parts(ticks, tz).persist(), read_if_stored(ticks.sparkSession, path)
+    merged = new.withColumn("version", F.lit(0))
+    if stored is not None:
+        held = stored.join(new.select("trading_date").distinct(), "trading_date", "left_semi")
+        newest = held.groupBy("trading_date").agg(F.max_by("version", "batch_id").alias("newest"))
+        merged = (K.merge_parts(new.unionByName(held.select(*new.columns)), "trading_date")
+                  .join(newest, "trading_date", "left")
+                  .withColumn("version", F.coalesce(1 - F.col("newest"), F.lit(0))).drop("newest"))
+    (merged.withColumn("batch_id", F.lit(batch_id)).hint("rebalance", "trading_date")
+     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy("trading_date", "version").parquet(path))
+    new.unpersist()
+
+
+def candle_stream(ticks: DataFrame, path: str, checkpoint: str, available_now: bool = False,
+                  period: str = DEFAULT_PERIOD, tz: str = EXCHANGE_TZ) -> StreamingQuery:
+    """Keep five-minute candles under ``path`` current as ticks stream in, however late or often they arrive."""
+    writer = (ticks.writeStream.foreachBatch(lambda batch, batch_id: renew_candles(batch, path, batch_id, tz))
+              .option("checkpointLocation", checkpoint))
+    return _trigger(writer, available_now, period).start()
+
+
 ENRICHED_COLUMNS = ["page_id", "row_pos", "lookup_key", "prediction", "prediction_text"]
 
 
