@@ -14,6 +14,7 @@ from tickspark.operators import evaluate as E
 from tickspark.operators import predictions as P
 from tickspark.operators import windows as W
 from tickspark.operators.forecast import jobs as J
+from tickspark.operators.forecast import refresh as N
 from tickspark.operators.forecast import replay as R
 from tickspark.plans import market as market_sql
 from tickspark.plans.defaults import AS_OF, DAYS_BACK, RUN_DATE
@@ -156,6 +157,33 @@ def run_walk_forward(spark: SparkSession, base: str, out: str) -> None:
      .write.parquet(f"{out}/failed_fits"))
 
 
+def refresh(spark: SparkSession, base: str, models: DataFrame) -> tuple[DataFrame, DataFrame]:
+    series = close_series_of(spark, base).join(eligible_of(spark, base), "symbol", "left_semi")
+    return N.refresh(models, series)
+
+
+def refresh_models(spark, base):
+    """Stored daily forecasters that have aged, each beside a successor fitted on newer closes."""
+    return refresh(spark, base, loadable(spark, base))[0]
+
+
+def run_refresh(spark: SparkSession, base: str, out: str) -> None:
+    """Store each successor that does better in the model table under ``out``, which starts as a copy of ``model_store``.
+
+    The newest model of a symbol and kind is the one in use; other models stay
+    as they are.  Failed fits are recorded with their error.
+    """
+    path = f"{out}/models"
+    if sinks.read_if_stored(spark, path) is None:
+        read_table(spark, base, "model_store").write.parquet(path)
+    report, successors = refresh(spark, base, sinks.newest_models(spark.read.parquet(path)))
+    report = materialize(report)
+    sinks.save_models(successors.join(report.filter("replaced"), ["symbol", "model"], "left_semi"), path)
+    report.write.mode("append").parquet(f"{out}/refreshes")
+    (successors.filter(F.col("status") == "failed").select("symbol", "model", "error")
+     .write.mode("append").parquet(f"{out}/failed_refreshes"))
+
+
 def models_to_train(spark, base, retrain=False):
     return J.models_to_train(eligible_of(spark, base), stored(spark, base), retrain)
 

@@ -118,4 +118,5 @@ JOBS = {
     "intraday-models": intraday_models,
     "catch-up": forecasting.run_catch_up,
     "walk-forward": forecasting.run_walk_forward,
+    "refresh-models": forecasting.run_refresh,
 }
