@@ -20,6 +20,7 @@ from tickspark.sources import board as B
 from tickspark.sources import exports as X
 from tickspark.sources import history as H
 from tickspark.sources import sinks
+from tickspark.sources.compaction import compact
 from tickspark.sources.store import append_new, started_table, store_board
 from tickspark.sources.tables import read_table
 
@@ -106,6 +107,11 @@ def intraday_models(spark: SparkSession, base: str, out: str, **settings) -> Non
     _store_models(J.fit_intraday_network(split_windows(spark, base), progress=f"{out}/progress", **settings), out)
 
 
+def compact_ticks(spark: SparkSession, base: str, out: str) -> None:
+    """Copy the tick table in the folder ``base/ticks``, loaded in many small files, to few large ones."""
+    compact(spark, f"{base}/ticks", f"{out}/compact_ticks")
+
+
 JOBS = {
     "pages": board_pages,
     "saved-pages": saved_pages,
@@ -118,5 +124,6 @@ JOBS = {
     "intraday-models": intraday_models,
     "catch-up": forecasting.run_catch_up,
     "walk-forward": forecasting.run_walk_forward,
+    "compact-ticks": compact_ticks,
     "refresh-models": forecasting.run_refresh,
 }
