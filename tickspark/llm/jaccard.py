@@ -31,7 +31,9 @@ CELL = 256
 # N-grams that at most this many sets share at their heads: those of them that can't overlap enough are left out early.
 FEW = 32
 # Rounds at most in which each set is compared with one other, before all that remain are.
-SEARCHES = 4
+SEARCHES = 2
+# How many times as many sets meet all others under their n-gram in each round after that.
+GROWTH = 32
 BROADCAST_PAIRS = 100_000
 _LOWER = bytes(c + 32 if 65 <= c <= 90 else c for c in range(256))
 _LONGS = T.ArrayType(T.LongType())
@@ -188,26 +190,16 @@ def _linked(pairs: DataFrame, fragments: DataFrame, percent: int) -> DataFrame:
     pairs = stored(pairs)
     many = pairs.groupBy("a").agg(F.ceil(F.count("*") / CELL).alias("cells"))
     pairs = stored(pairs.join(many, "a").withColumn("cell", F.pmod(F.xxhash64("b"), "cells")).drop("cells"))
-    # What the first fragment leaves possible: its overlap and all of the smaller rest.
-    first = _common(pairs, fragments.filter("fragment = 0"))
-    most = F.col("common") + F.least(F.col("a_size") - F.col("own"), F.col("size") - F.col("others"))
-    hopeless = first.filter(100 * most < percent * (F.col("a_size") + F.col("size") - most)).select("a", "b")
-    kept = stored(pairs.join(hopeless, ["a", "b"], "left_anti"))
-    both = F.sum("common")
-    return _common(kept, fragments).groupBy("a", "b", "a_size", "size").agg(both.alias("n")).filter(
-        100 * F.col("n") >= percent * (F.col("a_size") + F.col("size") - F.col("n"))).select("a", "b")
-
-
-def _common(pairs: DataFrame, fragments: DataFrame) -> DataFrame:
-    """Overlap of each pair in each fragment in which both have n-grams, with how many each has there."""
-    small = pairs.count() <= BROADCAST_PAIRS
-    sided = (lambda t: F.broadcast(t)) if small else (lambda t: t)
+    sided = F.broadcast if pairs.count() <= BROADCAST_PAIRS else (lambda t: t)
     members = fragments.withColumnRenamed("id", "b").join(sided(pairs), "b")
     hubs = fragments.select(F.col("id").alias("a"), "fragment", F.col("grams").alias("own")).join(
         sided(pairs.select("a", "cell").distinct()), "a")
-    return members.join(hubs, ["a", "cell", "fragment"]).groupBy("a", "b", "a_size", "size", "fragment").agg(
-        F.max(F.size(F.array_intersect("own", "grams"))).alias("common"), F.max(F.size("own")).alias("own"),
-        F.max(F.size("grams")).alias("others"))
+    common = F.size(F.array_intersect("own", "grams"))
+    # A repeated document has its fragments twice; each fragment counts once.
+    parts = [F.coalesce(F.max(F.when(F.col("fragment") == f, common)), F.lit(0)) for f in range(FRAGMENTS)]
+    return members.join(hubs, ["a", "cell", "fragment"]).groupBy("a", "b", "a_size", "size").agg(
+        sum(parts[1:], parts[0]).alias("n")).filter(
+        100 * F.col("n") >= percent * (F.col("a_size") + F.col("size") - F.col("n"))).select("a", "b")
 
 
 def _links(shared: DataFrame, fragments: DataFrame, percent: int) -> DataFrame | None:
@@ -217,32 +209,39 @@ def _links(shared: DataFrame, fragments: DataFrame, percent: int) -> DataFrame |
     first each set is compared with one other at a time, always with one that
     many choose, which connects dense groups by few comparisons.  Then what no
     link connects yet is compared to the end: under each n-gram, some sets
-    meet all others there and are done; their number grows eightfold each time.
+    meet all others there and are done; their number grows ``GROWTH``-fold each time.
     """
-    links, pivots, turn, searching = None, 1, 0, True
+    links, roots, pivots, turn, searching = None, None, 1, 0, True
     label = shared.withColumn("label", F.col("id"))
     while True:
-        mixed = label.groupBy("gram").agg(F.min("label").alias("l"), F.max("label").alias("h")).filter("l < h")
-        left = stored(label.join(mixed.select("gram"), "gram", "left_semi"))
+        mixed = label.groupBy("gram").agg(F.min("label").alias("l"), F.max("label").alias("h"),
+                                          (F.count("*") <= pivots).alias("all")).filter("l < h")
+        left = stored(label.join(mixed.select("gram", "all"), "gram"))
         if left.isEmpty():
             return links
         order = lambda id: F.xxhash64(id, F.lit(turn))
-        chosen = stored(left.groupBy("gram", F.pmod(F.xxhash64("id"), F.lit(pivots)).alias("slot")).agg(
+        slot = F.when(F.col("all"), F.col("id")).otherwise(F.pmod(F.xxhash64("id"), F.lit(pivots)))
+        chosen = stored(left.groupBy("gram", slot.alias("slot")).agg(
             F.min_by(F.struct("id", "size", "reach", "label"), order("id")).alias("p")).select("gram", "p"))
+        # Where all sets are chosen, each pair is needed in one direction only.
         pairs = left.withColumn("q", F.struct("id", "size", "reach")).join(chosen, "gram").filter(
-            (F.col("label") != F.col("p.label")) & _may_overlap(F.col("p"), F.col("q"))).select(
+            (F.col("label") != F.col("p.label")) & _may_overlap(F.col("p"), F.col("q"))
+            & (~F.col("all") | (F.col("p.id") < F.col("id")))).select(
             F.col("p.id").alias("a"), F.col("q.id").alias("b"), F.col("p.size").alias("a_size"), "size")
         one = F.min_by(F.struct("a", "a_size", "size"), order("a")).alias("p")
         pairs = pairs.groupBy("b").agg(one).select("b", "p.*") if searching else pairs.distinct()
         new = stored(_linked(pairs, fragments, percent))
-        links = new if links is None else stored(links.unionByName(new))
-        roots = connect(links).withColumnRenamed("node", "id")
-        label = left.drop("label")
+        found = not new.isEmpty()
+        if found or links is None:
+            links = new if links is None else stored(links.unionByName(new))
+            roots = stored(connect(links).withColumnRenamed("node", "id"))
+        label = left.drop("label", "all")
         if not searching:
-            label, pivots = label.join(chosen.select("gram", F.col("p.id").alias("id")), ["gram", "id"], "left_anti"), 8 * pivots
-        label = label.join(stored(roots), "id", "left").withColumn("label", F.coalesce("root", "id")).drop("root")
+            label = label.join(chosen.select("gram", F.col("p.id").alias("id")), ["gram", "id"], "left_anti")
+        label = label.join(roots, "id", "left").withColumn("label", F.coalesce("root", "id")).drop("root")
         turn += 1
-        searching = searching and turn < SEARCHES and not new.isEmpty()
+        searching = searching and turn < SEARCHES and found
+        pivots = pivots if searching else GROWTH * pivots
 
 
 def overlapping_documents(docs: DataFrame, key: str = "doc_id", text: str = "text", words: int = WORDS,
