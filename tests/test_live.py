@@ -99,3 +99,9 @@ def test_prediction_for_each_day_equals_that_days_fresh_ones(spark, sf01):
     expected = [(r.symbol, day, r.price, r.signal) for day in days
                 for r in P.fresh_predictions(known, day).filter("price IS NOT NULL").collect()]
     assert sorted(map(tuple, got.select("symbol", "today", "prediction", "signal").collect()), key=str) == sorted(expected, key=str)
+
+
+def test_rows_of_a_page_are_searched_once(spark):
+    """Not once more for each row, which takes a time that grows with the square of a page's length."""
+    plan = board.sort_out_pages(spark.createDataFrame(PAGES, BOARD_PAGES))._jdf.queryExecution().optimizedPlan()
+    assert plan.toString().count("(?:(?!<tr") == 1
