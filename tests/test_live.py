@@ -105,3 +105,12 @@ def test_rows_of_a_page_are_searched_once(spark):
     """Not once more for each row, which takes a time that grows with the square of a page's length."""
     plan = board.sort_out_pages(spark.createDataFrame(PAGES, BOARD_PAGES))._jdf.queryExecution().optimizedPlan()
     assert plan.toString().count("(?:(?!<tr") == 1
+
+
+def test_pages_of_one_file_are_parsed_by_several_tasks(spark, tmp_path, monkeypatch):
+    tasks = []
+    monkeypatch.setattr(S, "store_board", lambda parsed, root: tasks.append(parsed.rdd.getNumPartitions()))
+    spark.createDataFrame(PAGES, BOARD_PAGES).coalesce(1).write.parquet(str(tmp_path / "in/0"))
+    S.ingest_stream(S.read_page_stream(spark, str(tmp_path / "in/*")), str(tmp_path), str(tmp_path / "checkpoint"),
+                    available_now=True).awaitTermination()
+    assert tasks and min(tasks) >= spark.sparkContext.defaultParallelism

@@ -26,7 +26,7 @@ from tickspark.operators import candles as K
 from tickspark.operators import predictions as P
 from tickspark.operators.sequential import order_struct
 from tickspark.schemas import BOARD_PAGES, SAVED_FILES, TICKS
-from tickspark.session import EXCHANGE_TZ, use_utc
+from tickspark.session import EXCHANGE_TZ, spread_groups, use_utc
 from tickspark.sources import board as B
 from tickspark.sources.sinks import overwrite_partitions, read_if_stored
 from tickspark.sources.store import append_new, store_board
@@ -64,7 +64,7 @@ def ingest_stream(pages: DataFrame, root: str, checkpoint: str, available_now: b
     that is repeated after a stop adds only what is missing.
     """
     def take_in(batch: DataFrame, batch_id: int) -> None:
-        parsed = B.sort_out_pages(batch, tz).persist()
+        parsed = B.sort_out_pages(spread_groups(batch, "page_id"), tz).persist()
         store_board(parsed, root)
         parsed.unpersist()
 
@@ -118,7 +118,7 @@ def live_stream(pages: DataFrame, predictions_path: str, root: str, checkpoint:
                 period: str = DEFAULT_PERIOD, tz: str = EXCHANGE_TZ) -> StreamingQuery:
     """The whole live path: store arriving pages and keep the market snapshot under ``root`` current."""
     def take_in(batch: DataFrame, batch_id: int) -> None:
-        parsed = B.sort_out_pages(batch, tz).persist()
+        parsed = B.sort_out_pages(spread_groups(batch, "page_id"), tz).persist()
         store_board(parsed, root)
         renew_snapshot(parsed.filter("reject_reason IS NULL"), batch.sparkSession.read.parquet(predictions_path),
                        root, batch_id, tz)
@@ -225,7 +225,7 @@ def enriched_stream(pages: DataFrame, predictions_path: str, sink: str, checkpoi
     ``sink`` doesn't hold yet on their capture's date, so neither a repeated
     batch nor a page delivered twice adds a row.
     """
-    rows = B.extract_board_rows(pages)
+    rows = B.extract_board_rows(spread_groups(pages, "page_id"))
 
     def publish(batch: DataFrame, batch_id: int) -> None:
         predictions = batch.sparkSession.read.parquet(predictions_path)
