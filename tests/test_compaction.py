@@ -37,3 +37,19 @@ def test_no_row_changes_and_only_new_dates_are_written(spark, odd, tmp_path):
     changed = set(files(out).items()) ^ set(before.items())
     assert changed and all(f"trading_date={day}" in name for name, _ in changed)
     assert table(out).count() == ticks.count() + 1
+
+
+def test_files_are_counted_in_one_grouping_by_date(spark, tmp_path):
+    path = str(tmp_path / "ticks")
+    for rows in (5, 3000):
+        spark.range(rows, numPartitions=2).selectExpr("id", "date'2025-02-03' + CAST(id % 2 AS INT) AS trading_date") \
+            .write.mode("append").partitionBy("trading_date").parquet(path)
+    found = compaction.files_by_date(spark.read.parquet(path))
+    for r in found.collect():
+        stats = [os.stat(f) for f in files(f"{path}/trading_date={r.trading_date}")]
+        times = [s.st_mtime_ns // 10**6 for s in stats]
+        assert (r.files, r.bytes) == (len(stats), sum(s.st_size for s in stats))
+        assert [round(t.timestamp() * 1000) for t in (r.oldest, r.newest)] == [min(times), max(times)]
+    assert sum(r.rows for r in found.collect()) == 3005
+    plan = found._jdf.queryExecution().sparkPlan().toString()
+    assert "file_path" not in plan and plan.count("HashAggregate") == 2

@@ -15,13 +15,15 @@ FILE_BYTES = 128 << 20
 
 
 def files_by_date(table: DataFrame) -> DataFrame:
-    """Data files, bytes, rows, and the oldest and newest file of each ``trading_date``; no data column is read."""
-    m = "_metadata.file_"
-    files = table.groupBy("trading_date", F.col(f"{m}path"), F.col(f"{m}size"), F.col(f"{m}modification_time")).agg(
-        F.count(F.lit(1)).alias("rows"))
-    return files.groupBy("trading_date").agg(
-        F.count(F.lit(1)).alias("files"), F.sum("file_size").alias("bytes"), F.sum("rows").alias("rows"),
-        F.min("file_modification_time").alias("oldest"), F.max("file_modification_time").alias("newest"))
+    """Data files, bytes, rows, and the oldest and newest file of each ``trading_date``; no data column is read.
+
+    A file is counted at its first row, so rows are grouped by date only, not by the path of their file.
+    """
+    first, m = F.col("_metadata.row_index") == 0, "_metadata.file_"
+    return table.groupBy("trading_date").agg(
+        F.count_if(first).alias("files"), F.sum(F.when(first, F.col(f"{m}size"))).alias("bytes"),
+        F.count(F.lit(1)).alias("rows"), F.min(F.when(first, F.col(f"{m}modification_time"))).alias("oldest"),
+        F.max(F.when(first, F.col(f"{m}modification_time"))).alias("newest"))
 
 
 def outdated(loaded: DataFrame, compact: DataFrame | None) -> DataFrame:
