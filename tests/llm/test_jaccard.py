@@ -60,3 +60,14 @@ def test_groups_equal_brute_force(spark, seed, words, percent):
 
 def test_empty_table(spark):
     assert jaccard.overlapping_documents(spark.createDataFrame([], "doc_id long, text string")).count() == 0
+
+
+def test_sets_that_differ_too_much_are_not_compared(spark, monkeypatch):
+    # Made-up passages in a ring: each text shares one half with the text before it and one with the next.
+    rnd = random.Random(3)
+    halves = [" ".join("w%d" % rnd.randrange(10**6) for _ in range(60)) for _ in range(24)]
+    table = spark.createDataFrame([(i, f"{halves[i - 1]} {halves[i]}") for i in range(24)], "doc_id long, text string")
+    compared, linked = [], jaccard._linked
+    monkeypatch.setattr(jaccard, "_linked", lambda pairs, *rest: compared.extend(pairs.collect()) or linked(pairs, *rest))
+    got = jaccard.overlapping_documents(table, words=3, percent=90).collect()
+    assert not compared and all(r.component_id == r.doc_id for r in got)

@@ -2,7 +2,8 @@
 
 All n-grams stand in one global order, roughly from rare to common.  Two sets
 that overlap enough share an n-gram among the first few of each, so only sets
-that meet there are compared.  To compare them, the order is cut into
+that meet there can be linked.  Short sketches of the sets tell most of the
+others apart.  To compare what is left, the order is cut into
 fragments: the overlaps within each fragment are counted apart, also those of
 one pair in different tasks, and summed for each pair.
 """
@@ -27,6 +28,8 @@ PERCENT = 80
 FRAGMENTS = 8
 # N-grams are counted by the first 20 bits of their hash, 2**14 counters to a row.
 BITS, PIECE = 20, 14
+# Length of a set's sketch in 64-bit words.
+SKETCH = 8
 CELL = 256
 # N-grams that at most this many sets share at their heads: those of them that can't overlap enough are left out early.
 FEW = 32
@@ -38,7 +41,7 @@ BROADCAST_PAIRS = 100_000
 _LOWER = bytes(c + 32 if 65 <= c <= 90 else c for c in range(256))
 _LONGS = T.ArrayType(T.LongType())
 _HEAD = T.StructType([T.StructField("size", T.LongType()), T.StructField("digest", T.BinaryType()),
-                      T.StructField("head", _LONGS)])
+                      T.StructField("head", _LONGS), T.StructField("sketch", _LONGS)])
 
 
 def ngrams(text: bytes | None, words: int) -> np.ndarray:
@@ -54,6 +57,15 @@ def ngrams(text: bytes | None, words: int) -> np.ndarray:
     return np.unique(np.fromiter(map(xxh64_intdigest, grams), np.uint64, max(1, len(w) - words + 1)))
 
 
+def sketch(hashes: np.ndarray) -> np.ndarray:
+    """Whether an odd number of a set's n-grams falls on each bit, as 64-bit words.
+
+    Two sets differ in at least as many n-grams as their sketches do in bits.
+    """
+    odd = np.bincount((hashes % np.uint64(64 * SKETCH)).astype(np.int64), minlength=64 * SKETCH) & 1
+    return np.packbits(odd.astype(np.uint8)).view(np.int64)
+
+
 def _slot(hashes: np.ndarray) -> np.ndarray:
     return (hashes >> np.uint64(64 - BITS)).astype(np.int64)
 
@@ -132,7 +144,8 @@ def _heads(docs: DataFrame, text: str, key: str, words: int, percent: int, order
         def work(texts):
             sets = [ngrams(t, words) for t in texts]
             return {"size": [len(s) for s in sets], "digest": [xxh3_128_digest(s) for s in sets],
-                    "head": [order.head(s, percent).view(np.int64) for s in sets]}
+                    "head": [order.head(s, percent).view(np.int64) for s in sets],
+                    "sketch": [sketch(s) for s in sets]}
         return work
     found = annotate(docs, text, annotator, _HEAD, carry=[key])
     return found.select(F.monotonically_increasing_id().alias("id"), F.col(f"row.`{key}`").alias("key"),
@@ -164,25 +177,32 @@ def _fragments(docs: DataFrame, text: str, key: str, words: int, wanted: DataFra
         .filter(F.size("grams") > 0))
 
 
-def _may_overlap(a: Column, b: Column) -> Column:
-    """Whether two sets can overlap enough if the n-gram they are filed under is the first one they share."""
-    return (a["id"] != b["id"]) & (a["size"] <= b["reach"]) & (b["size"] <= a["reach"])
+def _may_overlap(a: Column, b: Column, percent: int) -> Column:
+    """Whether two sets can overlap enough, by their sketches and if the n-gram they are filed under is the first they share."""
+    differ = sum((F.bit_count(a["sketch"][i].bitwiseXOR(b["sketch"][i])) for i in range(SKETCH)), F.lit(0))
+    return (a["id"] != b["id"]) & (a["size"] <= b["reach"]) & (b["size"] <= a["reach"]) & (
+        (100 + percent) * differ <= (100 - percent) * (a["size"] + b["size"]))
 
 
 def _filed(rows: DataFrame, percent: int) -> DataFrame:
-    """Sets (id, size, reach) under each n-gram of their heads that they may share with others.
+    """Sets (id, size, reach, sketch) under each n-gram of their heads that they may share with others.
 
     ``reach`` is the largest size of another set with which the rest of this
     one, from that n-gram on, can overlap enough.
     """
     filed = rows.select("id", "size", F.posexplode("head").alias("at", "gram")).select("gram", "id", "size", F.floor(
-        (100 + percent) * (F.col("size") - F.col("at")) / percent - F.col("size")).alias("reach"))
-    common = filed.groupBy("gram").agg(F.count("*").alias("n"), F.max(F.col("reach") >= F.col("size")).alias("any")) \
-        .filter("n > 1 and any").select("gram", "n")
-    shared = stored(filed.join(common, "gram"))
-    few = shared.filter(F.col("n") <= FEW).groupBy("gram").agg(F.collect_list(F.struct("id", "size", "reach")).alias("s"))
-    few = few.select("gram", F.explode(F.filter("s", lambda a: F.exists("s", lambda b: _may_overlap(a, b)))).alias("s"))
-    return stored(shared.filter(F.col("n") > FEW).drop("n").unionByName(few.select("gram", "s.*")))
+        (100 + percent) * (F.col("size") - F.col("at")) / percent - F.col("size")).alias("reach")).repartition("gram")
+    # Counted from the same columns as are joined, so that the sets move to their n-grams once.
+    common = filed.groupBy("gram").agg(F.count("*").alias("n"), F.min("id").alias("l"), F.max("id").alias("h"),
+                                       F.max(F.col("reach") >= F.col("size")).alias("any")) \
+        .filter("l < h and any").select("gram", "n")
+    shared = stored(stored(filed.join(common, "gram")).join(rows.select("id", "sketch"), "id"))
+    few = shared.filter(F.col("n") <= FEW).groupBy("gram").agg(
+        F.collect_list(F.struct("id", "size", "reach", "sketch")).alias("s"))
+    few = few.select("gram", F.explode(F.filter("s", lambda a: F.exists(
+        "s", lambda b: _may_overlap(a, b, percent)))).alias("s"))
+    return stored(shared.filter(F.col("n") > FEW).select("gram", "id", "size", "reach", "sketch").unionByName(
+        few.select("gram", "s.*")))
 
 
 def _linked(pairs: DataFrame, fragments: DataFrame, percent: int) -> DataFrame:
@@ -205,7 +225,7 @@ def _linked(pairs: DataFrame, fragments: DataFrame, percent: int) -> DataFrame:
 def _links(shared: DataFrame, fragments: DataFrame, percent: int) -> DataFrame | None:
     """Links that connect all sets which overlap enough, also through others.
 
-    ``shared`` files sets (id, size, reach) under the n-grams of their heads.  At
+    ``shared`` files sets (id, size, reach, sketch) under the n-grams of their heads.  At
     first each set is compared with one other at a time, always with one that
     many choose, which connects dense groups by few comparisons.  Then what no
     link connects yet is compared to the end: under each n-gram, some sets
@@ -222,10 +242,10 @@ def _links(shared: DataFrame, fragments: DataFrame, percent: int) -> DataFrame |
         order = lambda id: F.xxhash64(id, F.lit(turn))
         slot = F.when(F.col("all"), F.col("id")).otherwise(F.pmod(F.xxhash64("id"), F.lit(pivots)))
         chosen = stored(left.groupBy("gram", slot.alias("slot")).agg(
-            F.min_by(F.struct("id", "size", "reach", "label"), order("id")).alias("p")).select("gram", "p"))
+            F.min_by(F.struct("id", "size", "reach", "sketch", "label"), order("id")).alias("p")).select("gram", "p"))
         # Where all sets are chosen, each pair is needed in one direction only.
-        pairs = left.withColumn("q", F.struct("id", "size", "reach")).join(chosen, "gram").filter(
-            (F.col("label") != F.col("p.label")) & _may_overlap(F.col("p"), F.col("q"))
+        pairs = left.withColumn("q", F.struct("id", "size", "reach", "sketch")).join(chosen, "gram").filter(
+            (F.col("label") != F.col("p.label")) & _may_overlap(F.col("p"), F.col("q"), percent)
             & (~F.col("all") | (F.col("p.id") < F.col("id")))).select(
             F.col("p.id").alias("a"), F.col("q.id").alias("b"), F.col("p.size").alias("a_size"), "size")
         one = F.min_by(F.struct("a", "a_size", "size"), order("a")).alias("p")
