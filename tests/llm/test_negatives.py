@@ -6,6 +6,8 @@ import random
 import numpy as np
 import pytest
 
+from pyspark.sql import functions as F
+
 from tickspark.llm import negatives
 
 SCHEMA = "vec_id long, embedding array<float>, label int"
@@ -40,6 +42,16 @@ def test_equals_plain_search(spark, monkeypatch, dims, count):
     assert sorted(map(tuple, got.collect())) == brute(rows, 50)
 
 
+def test_tasks_search_equally_many_rows(spark, monkeypatch):
+    monkeypatch.setattr(negatives, "BLOCK", 100)
+    rows = spark.range(4000).select("id", F.when(F.col("id") < 1000, 1).otherwise(F.col("id") % 9).cast("long").alias("label"),
+                                    F.array(F.col("id") % 7, F.lit(1)).alias("vector"))
+    anchors = rows.filter("id % 100 = 0").withColumn("windows", F.lit(None).cast("array<int>"))
+    met = negatives._meet(negatives.index(rows), anchors)
+    shares = [r[1] for r in met.groupBy(F.spark_partition_id()).agg(F.sum(F.length("ids") / 8)).collect()]
+    assert len(shares) == 8 and sum(shares) == 4000 and max(shares) < 1.5 * min(shares)
+
+
 def test_tiles_keep_every_row():
     vectors = np.random.default_rng(1).integers(-9, 9, (1001, 5))
     assert sorted(negatives.tiles(vectors)) == list(range(1001))

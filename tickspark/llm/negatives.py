op13_hard_negatives: deal blocks of the index out evenly

Symptom: in the vector search a few tasks ran several times as long as the rest, while others had nothing to do.
Evidence: blocks and anchors were paired by two hashes in a row; with only a few dozen pairs, some tasks got several blocks and others none. On 51,282 vectors the longest search task took 12 s and the median one 2.5 s.
Fix: the blocks of one range partition stay together, and these equally large shares are dealt out to tasks in turn instead of by hash; spread_groups can now do this for numbered groups.
Effect: at 0.6 GB of input CPU 485 -> 496 s, shuffle 0.18 -> 0.23 GB, spill 0.00 -> 0.00 GB, read 0.03 -> 0.03 GB, longest task 7 -> 3 s, peak JVM execution memory of a task 109 -> 102 MB; at 6 GB of input CPU 12923 -> 13351 s, shuffle 4.93 -> 4.31 GB, spill 0.00 -> 0.00 GB, read 0.26 -> 0.26 GB, longest task 142 -> 81 s, peak JVM execution memory of a task 369 -> 369 MB; with hot keys, at 0.6 GB of input CPU 417 -> 472 s, shuffle 0.15 -> 0.18 GB, spill 0.00 -> 0.00 GB, read 0.02 -> 0.02 GB, longest task 5 -> 3 s, peak JVM execution memory of a task 105 -> 102 MB.

@@ -146,16 +146,17 @@ def _block(table: pa.Table) -> pa.RecordBatch:
 
 
 def index(rows: DataFrame) -> DataFrame:
-    """Blocks of packed rows: (block, ids, labels, vectors).
+    """Blocks of packed rows: (slot, ids, labels, vectors).
 
     Rows are range-partitioned by label, first coordinate and id, so a common
-    label or vector is spread over several blocks.
+    label or vector is spread over several blocks.  The blocks of one
+    partition share a slot, so all slots have about equally many rows.
     """
     small_batches(rows.sparkSession)
     keyed = rows.withColumn("x", F.get("vector", F.lit(0)))
     blocks = balance_groups(keyed, "label", "x", "id").select("id", "label", "vector").mapInArrow(
         _pack, "ids binary, labels binary, vectors binary")
-    return blocks.withColumn("block", F.monotonically_increasing_id()).checkpoint()
+    return blocks.withColumn("slot", F.spark_partition_id()).checkpoint()
 
 
 def _search(batches: Iterator[pa.RecordBatch], k: int, same: bool) -> Iterator[pa.RecordBatch]:
@@ -173,19 +174,24 @@ def _search(batches: Iterator[pa.RecordBatch], k: int, same: bool) -> Iterator[p
                                              names=["anchor_id", "positive_id", "positive_score", "score", "found"])
 
 
-def _best(blocks: DataFrame, anchors: DataFrame, k: int, same: bool) -> DataFrame:
-    """The ``k`` best rows for each anchor and window over all blocks, ranked from 1.
+def _meet(blocks: DataFrame, anchors: DataFrame) -> DataFrame:
+    """Each block beside all anchors, about ``QUERIES`` at a time.
 
-    Anchors go to every block, about ``QUERIES`` at a time.
+    Slots are dealt out to tasks in turn, as each takes about equally long.
     """
-    parts, slots = max(1, -(-anchors.count() // QUERIES)), max(1, blocks.count())
+    parts, slots = max(1, -(-anchors.count() // QUERIES)), (blocks.agg(F.max("slot")).first()[0] or 0) + 1
+    every = lambda n: F.explode(F.sequence(F.lit(0), F.lit(n - 1)))
+    pair = (F.col("part") * slots + F.col("slot")).cast("int").alias("pair")
     asked = anchors.groupBy(F.pmod(F.xxhash64("id"), F.lit(parts)).alias("part")).agg(
-        F.collect_list(F.struct("id", "label", "vector", "windows")).alias("asked")).withColumn(
-        "slot", F.explode(F.sequence(F.lit(0).cast("long"), F.lit(slots - 1).cast("long"))))
-    placed = blocks.withColumn("slot", F.pmod(F.xxhash64("block"), F.lit(slots))).withColumn(
-        "part", F.explode(F.sequence(F.lit(0).cast("long"), F.lit(parts - 1).cast("long"))))
-    met = spread_groups(placed, "slot", "part").join(spread_groups(asked, "slot", "part"), ["slot", "part"])
-    found = met.select("ids", "labels", "vectors", "asked").mapInArrow(
+        F.collect_list(F.struct("id", "label", "vector", "windows")).alias("asked")).withColumn("slot", every(slots))
+    placed = blocks.withColumn("part", every(parts)).select(pair, "ids", "labels", "vectors")
+    return spread_groups(placed, "pair", numbered=True).join(
+        spread_groups(asked.select(pair, "asked"), "pair", numbered=True), "pair").drop("pair")
+
+
+def _best(blocks: DataFrame, anchors: DataFrame, k: int, same: bool) -> DataFrame:
+    """The ``k`` best rows for each anchor and window over all blocks, ranked from 1."""
+    found = _meet(blocks, anchors).mapInArrow(
         partial(_search, k=k, same=same),
         "anchor_id long, positive_id long, positive_score long, score long, found long")
     order = Window.partitionBy("anchor_id", "positive_id").orderBy(F.desc("score"), "found")

@@ -66,7 +66,7 @@ def _group_tasks(spark: SparkSession) -> int:
                int(spark.conf.get("spark.sql.shuffle.partitions")))
 
 
-def spread_groups(df: DataFrame, *keys: str) -> DataFrame:
+def spread_groups(df: DataFrame, *keys: str, numbered: bool = False) -> DataFrame:
     """Hash-partition ``df`` on ``keys`` into at least one partition per core.
 
     Grouped Python work (model fits, scoring) is heavy per group but small in
@@ -75,8 +75,13 @@ def spread_groups(df: DataFrame, *keys: str) -> DataFrame:
     an explicit count is left as it is, and the grouped operator reuses its
     partitioning without another shuffle.  Both sides of a cogroup use this,
     so they stay co-partitioned.
+
+    Hashing leaves some partitions with several of a few heavy groups and
+    others with none.  If the only key is an integer that numbers the groups
+    from 0, ``numbered`` deals them out in turn instead.
     """
-    return df.repartition(_group_tasks(df.sparkSession), *keys)
+    tasks = _group_tasks(df.sparkSession)
+    return df.repartitionById(tasks, *keys) if numbered else df.repartition(tasks, *keys)
 
 
 def balance_groups(df: DataFrame, *keys: str) -> DataFrame:
