@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import os
 
 from pyspark.sql import functions as F
@@ -39,6 +40,16 @@ def test_no_row_changes_and_only_new_dates_are_written(spark, odd, tmp_path):
     assert table(out).count() == ticks.count() + 1
 
 
+def test_each_file_is_sorted_by_a_task_of_its_own(spark):
+    days = [dt.date(2025, 2, 3) + dt.timedelta(days=d) for d in range(12)]
+    rows = spark.range(2400).selectExpr("id AS seq", "concat('S', id % 97) AS symbol", "timestamp'2025-02-03' AS time",
+                                        "date'2025-02-03' + CAST(id % 12 AS INT) AS trading_date")
+    placed = compaction.one_file_each(rows, {day: 3 if day == days[5] else 1 for day in days[:11]})
+    tasks = placed.groupBy(F.spark_partition_id()).agg(F.collect_set("trading_date"), F.count("*")).collect()
+    assert len(tasks) == 13 and all(len(dates) == 1 for _, dates, _ in tasks)
+    assert sum(n for *_, n in tasks) == 2200
+
+
 def test_files_are_counted_in_one_grouping_by_date(spark, tmp_path):
     path = str(tmp_path / "ticks")
     for rows in (5, 3000):

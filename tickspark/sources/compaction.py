@@ -6,6 +6,9 @@ taken away from the first, so a run may stop at any point and be repeated.
 
 from __future__ import annotations
 
+from datetime import date
+from itertools import accumulate
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -37,6 +40,19 @@ def outdated(loaded: DataFrame, compact: DataFrame | None) -> DataFrame:
     return dates.select("trading_date", "pieces")
 
 
+def one_file_each(rows: DataFrame, pieces: dict[date, int]) -> DataFrame:
+    """The rows of the given dates, each date's in as many partitions of its own as it has ``pieces``.
+
+    Files are numbered over all dates, so that no task gets, and has to sort, the rows of two.
+    """
+    first = dict(zip(pieces, accumulate(pieces.values(), initial=0)))
+    of_date = lambda numbers: F.create_map(*[F.lit(v) for day in numbers.items() for v in day])[F.col("trading_date")]
+    # A busy symbol's hours spread over the pieces of its date.
+    piece = F.pmod(F.xxhash64("symbol", F.date_trunc("hour", "time")), of_date(pieces))
+    return rows.filter(F.col("trading_date").isin(list(pieces))).repartitionById(
+        sum(pieces.values()), (of_date(first) + piece).cast("int"))
+
+
 def compact(spark: SparkSession, loaded: str, out: str) -> None:
     """Bring the compact copy under ``out`` of the table under ``loaded`` up to date.
 
@@ -48,11 +64,7 @@ def compact(spark: SparkSession, loaded: str, out: str) -> None:
     due = {r.trading_date: r.pieces for r in outdated(table, read_if_stored(spark, out)).collect()}
     if not due:
         return
-    pieces = F.create_map(*[F.lit(v) for day in due.items() for v in day])[F.col("trading_date")]
-    # A busy symbol's hours spread over the pieces of its date.
-    piece = F.pmod(F.xxhash64("symbol", F.date_trunc("hour", "time")), pieces)
-    rows = (table.filter(F.col("trading_date").isin(list(due)))
-            .repartition(sum(due.values()), "trading_date", piece).sortWithinPartitions("trading_date", "symbol", "time"))
+    rows = one_file_each(table, due).sortWithinPartitions("trading_date", "symbol", "time")
     (rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("trading_date").parquet(out))
 
 
