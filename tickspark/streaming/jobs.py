@@ -177,12 +177,15 @@ def renew_candles(ticks: DataFrame, path: str, batch_id: int, tz: str = EXCHANGE
     """Merge new ticks into the stored candle parts of their days.
 
     A day is written beside its newest version, in place of an older one, so a
-    stop while it is written loses nothing.  Readers merge both versions.
+    stop while it is written loses nothing.  Readers merge both versions.  Only
+    the days of the new ticks are read.  Their list goes through the driver: it
+    has one entry for each calendar day.
     """
     new, stored = K.candle_parts(ticks, tz).persist(), read_if_stored(ticks.sparkSession, path)
     merged = new.withColumn("version", F.lit(0))
     if stored is not None:
-        held = stored.join(new.select("trading_date").distinct(), "trading_date", "left_semi")
+        days = [r[0] for r in new.select("trading_date").distinct().dropna().collect()]
+        held = stored.filter(F.col("trading_date").isin(days))
         newest = held.groupBy("trading_date").agg(F.max_by("version", "batch_id").alias("newest"))
         merged = (K.merge_parts(new.unionByName(held.select(*new.columns)), "trading_date")
                   .join(newest, "trading_date", "left")
